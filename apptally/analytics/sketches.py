@@ -11,8 +11,8 @@ QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 
 # 2^14 registers give a standard error of 0.8%.
 _REGISTER_BITS = 14
-# A quantile's rank is off by at most the number of values divided by this.
-_QUANTILE_ACCURACY = 2_000
+# A KLL sketch of this size misplaces a quantile by under 0.07% of the values, 99 times in 100.
+_KLL_SIZE = 4_500
 
 
 def approx_apps_covered(metrics: DataFrame) -> DataFrame:
@@ -41,25 +41,19 @@ def approx_apps_covered(metrics: DataFrame) -> DataFrame:
 
 
 def approx_count_quantiles(metrics: DataFrame) -> DataFrame:
-    """For every date and count, the number of apps that have it and its `QUANTILES`."""
-    levels = list(QUANTILES.values())
-    summaries = (
-        F.struct(
-            F.count(name).alias("apps"),
-            F.percentile_approx(name, levels, _QUANTILE_ACCURACY).alias("quantiles"),
-        ).alias(name)
-        for name in COUNTS
-    )
+    """For every date and count, the number of apps that have it and its `QUANTILES`.
+
+    Each is one of the counts exactly; `percentile_approx` would pass them through doubles.
+    """
+    sketches = (F.kll_sketch_agg_bigint(name, _KLL_SIZE).alias(name) for name in COUNTS)
+    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit(list(QUANTILES.values())))
     return (
         daily_rows(metrics)
         .groupBy("scrape_date")
-        .agg(*summaries)
-        .unpivot("scrape_date", list(COUNTS), "field", "summary")
-        .where(F.col("summary.apps") > 0)
-        .select(
-            "scrape_date",
-            "field",
-            "summary.apps",
-            *(F.col("summary.quantiles")[place].alias(name) for place, name in enumerate(QUANTILES)),
-        )
+        .agg(*sketches)
+        .unpivot("scrape_date", list(COUNTS), "field", "sketch")
+        .withColumn("apps", F.kll_sketch_get_n_bigint("sketch"))
+        .where(F.col("apps") > 0)
+        .withColumns({name: quantiles[place] for place, name in enumerate(QUANTILES)})
+        .drop("sketch")
     )

@@ -5,6 +5,7 @@ can follow. Everything else, from choosing pages to reading numbers, is in `page
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Callable, Iterator
 from html import unescape
 
@@ -18,16 +19,18 @@ _VALUE = r""""[^"]*+"|'[^']*+'|[^\s>]*+"""
 _ATTRIBUTES = rf"[^>=]*+(?:=\s*+(?:{_VALUE})[^>=]*+)*+"
 _MARKUP = re.compile(
     rf"""<(?:
-        (?i:script)(?=[\s/>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/(?i:script)[\s/>]))*+[^>]*+
-      | (?i:style)(?=[\s/>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/(?i:style)[\s/>]))*+[^>]*+
-      | (/?[a-zA-Z][^\s/>]*+)({_ATTRIBUTES})
+        [sS](?i:cript)(?=[\s/>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/(?i:script)[\s/>]))*+[^>]*+
+      | [sS](?i:tyle)(?=[\s/>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/(?i:style)[\s/>]))*+[^>]*+
+      | (/?+[a-zA-Z][^\s/>]*+)(?:(?=>)|({_ATTRIBUTES}))
       | !--.*?(?:--(?=>)|\Z)
       | [!?/][^>]*+
-    )(?:>|\Z)""",
+    )>?+""",
     re.VERBOSE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+=\s*+({_VALUE}))?")
 _PAGE = 0
+_HIDDEN = "!"
+_EMPTY = VOID_ELEMENTS | {_HIDDEN}
 
 
 class Outline:
@@ -39,49 +42,40 @@ class Outline:
 
     def __init__(self, html: str):
         parts = [None, None, *_MARKUP.split(html)]
-        self._names = names = [name.lower() if name else "!" for name in parts[0::3]]
+        self._names = names = [name.lower() if name else _HIDDEN for name in parts[0::3]]
         self._attributes = attributes = parts[1::3]
-        self._texts_after = texts = parts[2::3]
-        self._ends = ends = [len(names)] * len(names)
+        self._texts_after = parts[2::3]
+        self.ends = ends = [len(names)] * len(names)
         self.parents = parents = [_PAGE] * len(names)
-        self._children = children = {_PAGE: []}
-        still_open: dict[str, int] = {}
+        still_open: dict[str, int] = defaultdict(int)
         current = _PAGE
-        for tag in range(1, len(names)):
-            name = names[tag]
+        for tag, name in enumerate(names[1:], start=1):
             if name[0] == "/":
-                name = name[1:]
-                closed = None if still_open.get(name) else name
-                while closed != name:
+                name, closed = name[1:], None
+                while closed != name and still_open[name]:
                     closed = names[current]
                     still_open[closed] -= 1
                     ends[current] = tag
                     current = parents[current]
+            elif name in _EMPTY or (attributes[tag] and _closes_itself(attributes[tag])):
+                parents[tag], ends[tag] = current, tag
             else:
-                parents[tag] = current
-                children[current].append(tag)
-                children[tag] = []
-                if name == "!" or name in VOID_ELEMENTS or _closes_itself(attributes[tag]):
-                    ends[tag] = tag
-                else:
-                    still_open[name] = still_open.get(name, 0) + 1
-                    current = tag
-            if texts[tag]:
-                children[current].append(texts[tag])
+                parents[tag], current = current, tag
+                still_open[name] += 1
 
     def find(self, name: str, inside: int = _PAGE, after: int = _PAGE) -> Iterator[int]:
         """The elements called `name` at any depth `inside` another, in document order."""
         element = max(inside, after)
         while True:
             try:
-                element = self._names.index(name, element + 1, self._ends[inside])
+                element = self._names.index(name, element + 1, self.ends[inside])
             except ValueError:
                 return
             yield element
 
     def next_sibling(self, element: int, name: str) -> int | None:
         parent = self.parents[element]
-        later = self.find(name, inside=parent, after=element)
+        later = self.find(name, inside=parent, after=max(element, self.ends[element] - 1))
         return next((other for other in later if self.parents[other] == parent), None)
 
     def label(self, name: str, wanted: Callable[[str], bool]) -> int | None:
@@ -90,19 +84,30 @@ class Outline:
         for element in self.find(name):
             node = element if element > innermost else None
             while isinstance(node, int):
-                innermost, content = node, self._children[node]
-                node = content[0] if len(content) == 1 else None
+                innermost, node = node, self._only_child(node)
             if node and wanted(unescape(node)):
                 return element
         return None
 
+    def _only_child(self, element: int) -> int | str | None:
+        children: list[int | str] = []
+        tag, end = element, self.ends[element]
+        while tag < end and len(children) < 2:
+            if self._texts_after[tag]:
+                children.append(self._texts_after[tag])
+            tag += 1
+            if tag < end and self._names[tag][0] != "/":
+                children.append(tag)
+                tag = self.ends[tag]
+        return children[0] if len(children) == 1 else None
+
     def attribute(self, element: int, name: str) -> str:
-        found = _ATTRIBUTE.findall(self._attributes[element])
+        found = _ATTRIBUTE.findall(self._attributes[element] or "")
         value = {key.lower(): value for key, value in found}.get(name, "")
         return unescape(value[1:-1] if value.startswith(("'", '"')) else value)
 
     def text_nodes(self, element: int) -> list[str]:
-        return [unescape(text) for text in self._texts_after[element : self._ends[element]] if text]
+        return [unescape(text) for text in self._texts_after[element : self.ends[element]] if text]
 
     def text(self, element: int | None, separator: str = "") -> str | None:
         """The element's text nodes, each stripped, joined; None without an element."""
@@ -122,19 +127,29 @@ def title_text(page: Outline) -> str | None:
     return page.text(next(named, None))
 
 
+def _is_store_data(text: str) -> bool:
+    return "store data" in text.lower()
+
+
+def _mixed_headings(page: Outline) -> Iterator[int]:
+    ruled_out_until = _PAGE
+    for h3 in page.find("h3"):
+        if h3 < ruled_out_until:
+            continue
+        if _is_store_data("".join(page.text_nodes(h3))):
+            yield h3
+        else:
+            ruled_out_until = page.ends[h3]
+
+
 def followers_text(page: Outline) -> str | None:
     """The first item of the list that follows the "store data" heading.
 
     A heading that holds nothing but its text is final, even without a list. Headings mixed with
     other markup are tried only if there is no such heading.
     """
-
-    def is_store_data(text: str) -> bool:
-        return "store data" in text.lower()
-
-    plain = page.label("h3", is_store_data)
-    mixed = (h3 for h3 in page.find("h3") if is_store_data("".join(page.text_nodes(h3))))
-    lists = (page.next_sibling(h3, "ul") for h3 in ([plain] if plain else mixed))
+    plain = page.label("h3", _is_store_data)
+    lists = (page.next_sibling(h3, "ul") for h3 in ([plain] if plain else _mixed_headings(page)))
     return page.text(next((li for ul in lists if ul for li in page.find("li", inside=ul)), None))
 
 

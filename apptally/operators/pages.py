@@ -46,7 +46,9 @@ def has_html() -> Column:
 
 def is_challenge() -> Column:
     """True if the page mentions a bot-check phrase anywhere, in any case; never null."""
-    return F.coalesce(F.lower("html").rlike("|".join(CHALLENGE_PHRASES)), F.lit(False))
+    mentions = (F.lower("html").contains(phrase) for phrase in CHALLENGE_PHRASES)
+    # Unlike a chain of ORs, `greatest` lets Spark lower-case the page only once.
+    return F.greatest(*mentions, F.lit(False))
 
 
 def fetch_error() -> Column:

@@ -14,7 +14,13 @@ from apptally.schema import METRIC_COLUMNS, METRICS, columns
 # A file with quoted line breaks cannot be split, so its size bounds the task that loads it.
 ROWS_PER_FILE = 1_000_000
 
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+_DIALECT = {
+    "header": True,
+    "encoding": "UTF-8",
+    "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
+    "lineSep": "\n",
+}
 
 
 def write_staging_csv(metrics: DataFrame, path: str) -> None:

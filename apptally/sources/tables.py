@@ -84,7 +84,7 @@ class StoredTable:
         return self
 
     def replace(self, rows: DataFrame) -> "StoredTable":
-        """Create the table from `rows`. Nothing of an earlier table of that name remains."""
+        """Create the table from `rows`, a scan or checkpoint. Nothing of an earlier one remains."""
         writer = self._clustered(rows).write.format("parquet").mode("overwrite")
         if self._external_location:
             writer = writer.option("path", self._external_location)
@@ -186,7 +186,8 @@ class StoredTable:
         """Arrange `rows` so that each file holds one sorted range of the cluster columns.
 
         Ordering partitions by their hash mixes small ones among large ones, so that no task is
-        left with all the small files. The origin splits even rows that are equal in all else.
+        left with all the small files. A row's place in the input, which a file scan repeats on a
+        retry, splits even rows that are equal in all else.
         """
         layout = self.layout
         rows = rows.select(*(F.col(c.name).cast(c.dataType) for c in layout.schema))
@@ -198,7 +199,7 @@ class StoredTable:
         tasks = max(1, busy_cores, math.ceil(size / ROWS_PER_FILE))
         order = (layout.partition_by, *layout.cluster_by)
         return (
-            rows.withColumn("origin", F.spark_partition_id())
+            rows.withColumn("origin", F.monotonically_increasing_id())
             .repartitionByRange(tasks, F.hash(layout.partition_by), *order, "origin")
             .drop("origin")
             .sortWithinPartitions(*order)
