@@ -1,7 +1,7 @@
 """Groups of pages with similar markup, in which new layouts and unknown block pages stand out.
 
-A page is reduced to a skeleton: which tags follow which, its class names, and its labels, the
-words in front of its values. Equal skeletons are counted once. MinHash buckets then bring similar
+A page is reduced to a skeleton: which kinds of element stand in which, and its labels, the words
+in front of its values. Equal skeletons are counted once. MinHash buckets then bring similar
 skeletons together, each is compared only with the commonest of every bucket it is in, and follows
 the most similar of those. As a skeleton follows only one other, and only a commoner one, a rare
 page halfway between two layouts cannot fuse them.
@@ -11,116 +11,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptally.functions.evaluation import once
+from apptally.functions.times import utc_date
+from apptally.operators import markup
 from apptally.operators.components import component_roots
 from apptally.operators.pages import extract_fields, has_html, is_challenge, is_http_ok
 from apptally.operators.skew import is_crowded, lookup_join
 from apptally.schema import COUNTS
 from apptally.scratch import checkpoint
 
+# Skeletons that share 70% of their features meet in a bucket 99 times in 100.
 _BANDS = 12
 _HASHES_PER_BAND = 3
-
-_HIDDEN = r"(?s)<!--.*?(?:-->|\z)|(?<=<script|<style)\b.*?(?=</script|</style|\z)"
-_TAG = r"<([a-z][a-z0-9]*+)"
-_NAME = r"""\s(?:class|id|itemprop)=["']?+([a-z][a-z_-]*+)"""
-_LABEL = r"<(?:h[2-6]|strong|th|dt|tr\b[^<>]*+>\s*+<td)\b[^<>]*+>(?:<[^<>]*+>|\s)*+([^<0-9]++)<"
-
-
-def _jaccard(left: str, right: str) -> Column:
-    shared, either = F.array_intersect(left, right), F.array_union(left, right)
-    return F.coalesce(F.try_divide(F.array_size(shared), F.array_size(either)), F.lit(1.0))
-
-
-def _skeletons(pages: DataFrame) -> DataFrame:
-    """Each page with content: its `structure`, `labels`, `missing_counts` and their joint hash."""
-
-    def matches(pattern: str) -> Column:
-        return F.regexp_extract_all("visible", F.lit(pattern))
-
-    def as_set(items: Column) -> Column:
-        return F.sort_array(F.array_distinct(items))
-
-    pairs = F.zip_with("tags", F.array_prepend("tags", ""), lambda tag, before: F.hash(before, tag))
-    names = F.transform(matches(_NAME), lambda name: F.hash(name))
-    described = (
-        pages.where(has_html())
-        .withColumn("visible", once(F.regexp_replace(F.lower("html"), _HIDDEN, "")))
-        .withColumn("tags", matches(_TAG))
-        .withColumns(
-            {
-                "structure": as_set(F.concat(pairs, names)),
-                "labels": as_set(matches(_LABEL)),
-                "is_challenge": is_challenge(),
-            }
-        )
-        .drop("visible", "tags")
-    )
-    missing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in COUNTS))
-    return (
-        extract_fields(described, COUNTS)
-        .withColumn("missing_counts", missing)
-        .withColumn("skeleton", F.xxhash64("structure", "labels", "missing_counts"))
-        .drop(*COUNTS)
-    )
-
-
-def _follow_links(skeletons: DataFrame, min_similarity: float) -> DataFrame:
-    """Pairs of a skeleton and the commoner one that it follows."""
-
-    def min_hash(number: int) -> Column:
-        return F.array_min(F.transform("features", lambda item: F.hash(item, F.lit(number))))
-
-    bands = (
-        F.xxhash64("missing_counts", *map(min_hash, range(first, first + _HASHES_PER_BAND)))
-        for first in range(0, _BANDS * _HASHES_PER_BAND, _HASHES_PER_BAND)
-    )
-    same_labels = F.xxhash64("missing_counts", "labels")
-    features = F.concat("structure", F.transform("labels", lambda label: F.hash(label)))
-    bucketed = checkpoint(
-        skeletons.withColumn("features", features).select(
-            F.struct("count", "skeleton", "structure", "labels").alias("own"),
-            F.array(same_labels, *bands).alias("buckets"),
-        )
-    ).select("own", F.explode("buckets").alias("bucket"))
-    leaders = bucketed.groupBy("bucket").agg(F.max("own").alias("leader"))
-    # A changed label breaks a rule more often than a changed tag, so labels weigh double.
-    similarity = _jaccard("own.structure", "leader.structure") * F.pow(
-        _jaccard("own.labels", "leader.labels"), 2
-    )
-    return (
-        lookup_join(bucketed, leaders, ["bucket"], "inner", is_crowded(bucketed, "bucket"))
-        .where(F.col("own.skeleton") != F.col("leader.skeleton"))
-        .withColumn("similarity", once(similarity))
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("own.skeleton")
-        .agg(F.max(F.struct("similarity", "leader.skeleton"))["skeleton"].alias("leader"))
-    )
+# A layout's usual period leaves out this share of its pages at either end.
+_STRAGGLERS = 0.02
 
 
 def page_layouts(pages: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     """Every page that has content, with its `layout_id`.
 
     Pages of one layout are alike in markup and lack the same counts, named in `missing_counts`.
+    Those with the layout's commonest skeleton are marked `is_typical`.
     """
-    described = checkpoint(_skeletons(pages))
+    described = checkpoint(_with_skeleton(pages.where(has_html())))
     skeletons = described.groupBy("skeleton", "structure", "labels", "missing_counts").count()
     roots = component_roots(_follow_links(skeletons, min_similarity)).toDF("skeleton", "root")
     placed = lookup_join(described, roots, ["skeleton"], "left", is_crowded(described, "skeleton"))
     return placed.select(
         *pages.drop("html").columns,
         F.coalesce("root", "skeleton").alias("layout_id"),
+        F.col("root").isNull().alias("is_typical"),
         "is_challenge",
         "missing_counts",
-        F.array_join("labels", " | ").alias("labels"),
+        "labels",
     )
 
 
 def layout_summary(layouts: DataFrame) -> DataFrame:
-    """One row per layout of `page_layouts`: its size, period, an example page and a `verdict`.
+    """One row per layout of `page_layouts`: its size, usual period, an example and a `verdict`.
 
-    The verdict is `error_page` or `known_block` if most pages failed or mention a bot check and
-    show no count, `unknown_page` for other layouts without any count, `missing_counts` if only
-    some counts are found, and `understood` otherwise.
+    A layout that shows no count is an `error_page` or a `known_block` if most of its pages failed
+    or mention a bot check, and otherwise an `unknown_page`. One that shows some counts has
+    `missing_counts`, and one that shows all is `understood`.
     """
     shows_nothing = F.col("missing_counts") == ",".join(COUNTS)
     verdict = (
@@ -130,16 +61,70 @@ def layout_summary(layouts: DataFrame) -> DataFrame:
         .when(F.col("missing_counts") != "", "missing_counts")
         .otherwise("understood")
     )
+    fetch_date = utc_date(F.col("fetched_at"))
+    example = F.when(F.col("is_typical"), F.col("snapshot_id"))
     return (
         layouts.groupBy("layout_id", "missing_counts")
         .agg(
             F.count("*").alias("pages"),
             F.count_if(~is_http_ok()).alias("http_failures"),
             F.count_if("is_challenge").alias("challenges"),
-            F.min("fetched_at").alias("first_seen"),
-            F.max("fetched_at").alias("last_seen"),
-            F.min("snapshot_id").alias("example_snapshot_id"),
-            F.min_by("labels", "snapshot_id").alias("example_labels"),
+            F.percentile_approx(fetch_date, _STRAGGLERS).alias("usual_from"),
+            F.percentile_approx(fetch_date, 1 - _STRAGGLERS).alias("usual_until"),
+            F.min(example).alias("example_snapshot_id"),
+            F.min_by("labels", example).alias("labels"),
         )
         .withColumn("verdict", verdict)
     )
+
+
+def _with_skeleton(pages: DataFrame) -> DataFrame:
+    """Replace `html` by `structure`, `labels`, `missing_counts` and their joint hash."""
+    flagged = pages.withColumn("is_challenge", is_challenge())
+    missing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in COUNTS))
+    return (
+        extract_fields(flagged, COUNTS, extra_rules=[markup.structure, markup.labels])
+        .withColumn("missing_counts", missing)
+        .fillna("", ["structure", "labels"])
+        .withColumn("skeleton", F.xxhash64("structure", "labels", "missing_counts"))
+        .drop(*COUNTS)
+    )
+
+
+def _jaccard(left: str, right: str) -> Column:
+    return F.array_size(F.array_intersect(left, right)) / F.array_size(F.array_union(left, right))
+
+
+def _follow_links(skeletons: DataFrame, min_similarity: float) -> DataFrame:
+    """Pairs of a skeleton and the commoner one that it follows."""
+
+    def numbers(count: int) -> Column:
+        return F.sequence(F.lit(1), F.lit(count))
+
+    def bucket(band: Column) -> Column:
+        def min_hash(number: Column) -> Column:
+            features = F.concat("structure", "labels")
+            return F.array_min(F.transform(features, lambda item: F.hash(band, number, item)))
+
+        return F.xxhash64("missing_counts", F.transform(numbers(_HASHES_PER_BAND), min_hash))
+
+    same_labels = F.xxhash64("missing_counts", "labels")
+    as_sets = {name: F.split(name, r"\|") for name in ("structure", "labels")}
+    bucketed = checkpoint(
+        skeletons.withColumns(as_sets).select(
+            F.struct("count", "skeleton", "structure", "labels").alias("own"),
+            F.array_append(F.transform(numbers(_BANDS), bucket), same_labels).alias("buckets"),
+        )
+    ).select("own", F.explode("buckets").alias("bucket"))
+    leaders = bucketed.groupBy("bucket").agg(F.max("own").alias("leader"))
+    # A changed label breaks a rule more often than a changed element, so labels weigh double.
+    labels_alike = _jaccard("own.labels", "leader.labels")
+    similarity = _jaccard("own.structure", "leader.structure") * F.pow(labels_alike, 2)
+    return (
+        lookup_join(bucketed, leaders, ["bucket"], "inner", is_crowded(bucketed, "bucket"))
+        .where(F.col("own.skeleton") != F.col("leader.skeleton"))
+        .withColumn("similarity", once(similarity))
+        .where(F.col("similarity") >= min_similarity)
+        .groupBy("own.skeleton")
+        .agg(F.max(F.struct("similarity", "leader.skeleton"))["skeleton"].alias("leader"))
+    )

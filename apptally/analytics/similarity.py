@@ -27,6 +27,7 @@ from apptally.scratch import checkpoint, checkpoint_measured
 _APPS_PER_CELL = 32
 _MAX_CELLS = 16_384
 _BLOCK_ROWS = 1_024
+_APPS_PER_TASK = 200_000
 
 
 def similar_growth_apps(
@@ -46,7 +47,10 @@ def similar_growth_apps(
     )
     anchors = _anchors(min(1 + totals["apps"] // _APPS_PER_CELL, _MAX_CELLS), days)
     placed = shapes.withColumn("cell", _cells_in_reach(anchors, F.lit(None).cast("double"))[0])
-    tried = checkpoint(_match_within_blocks(placed, matches))
+    # The work per byte is high, so Spark must not choose the number of tasks by size.
+    cores = metrics.sparkSession.sparkContext.defaultParallelism
+    tasks = max(1 + totals["apps"] // _APPS_PER_TASK, min(cores, totals["apps"] // _BLOCK_ROWS))
+    tried = checkpoint(_match_within_blocks(placed, matches, tasks))
 
     bar = F.coalesce(F.get("near", matches - 1)["correlation"] + tolerance, F.lit(-2.0))
     tried = tried.withColumn("bar", bar)
@@ -118,7 +122,7 @@ def _cells_in_reach(anchors: np.ndarray, bar: Column) -> Column:
     return cells("shape", bar)
 
 
-def _match_within_blocks(placed: DataFrame, matches: int) -> DataFrame:
+def _match_within_blocks(placed: DataFrame, matches: int, tasks: int) -> DataFrame:
     """Add `near`: the app's best matches among its neighbours in sort order, best first."""
     block_rows = _BLOCK_ROWS
 
@@ -144,7 +148,7 @@ def _match_within_blocks(placed: DataFrame, matches: int) -> DataFrame:
     # The id is part of the order so that a crowd of equal shapes is split among tasks.
     order = ("cell", "shape", "app_id")
     near = "near array<struct<similar_app_id: bigint, correlation: double>>"
-    ordered = placed.select(*order).repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered = placed.select(*order).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     return ordered.mapInArrow(match, f"cell int, shape array<double>, app_id bigint, {near}")
 
 

@@ -2,7 +2,8 @@
 
 Each row compares the mean pace of the steps before it with that of the steps after it, as in
 Eichinger and Kirch, "A MOSUM procedure for the estimation of multiple random change points"
-(2018). All windows share one partitioning by app, so they cost a single shuffle.
+(2018). A short comparison finds sharp changes, and a long one finds mild but lasting ones in
+between. All windows share one partitioning by app, so they cost a single shuffle.
 """
 
 import math
@@ -18,39 +19,97 @@ _ROWS_AROUND = 3
 
 
 def follower_trend_breaks(
-    metrics: DataFrame, steps: int = 7, min_score: float = 5.0, min_change: float = 0.25
+    metrics: DataFrame,
+    short_steps: int = 7,
+    long_steps: int = 21,
+    min_score: float = 5.0,
+    min_change: float = 0.25,
 ) -> DataFrame:
     """One row per stretch of steady growth. Every stretch but an app's first starts at a break.
 
-    Pace is compound growth in percent per day. A row is a break if the paces of the `steps` steps
-    on either side differ by `min_score` standard errors and by the share `min_change`, and no row
-    within `steps` scores higher. A break's row ends one stretch and starts the next.
+    Pace is compound growth in percent per day. A row is a break if the paces on either side
+    differ by `min_score` standard errors and by the share `min_change`, and no row nearby scores
+    higher. A break's row ends one stretch and starts the next.
     """
     history = app_history()
-    series = _scored(_believable_series(metrics), steps, min_change)
-    score = F.col("score")
-    best_before = F.max(score).over(history.rowsBetween(-steps, -1))
-    best_after = F.max(score).over(history.rowsBetween(1, steps))
-    is_break = (score >= min_score) & (score > best_before) & (score >= best_after)
+    series = _with_running_sums(_believable_series(metrics))
+    for name, steps in ("sharp", short_steps), ("mild", long_steps):
+        series = series.withColumn(name, _score(steps, min_change))
+    sharp = _peak("sharp", short_steps, min_score)
+    is_calm = F.max("sharp").over(history.rowsBetween(-long_steps, long_steps)) < min_score
+    break_score = F.when(is_calm, _peak("mild", long_steps, min_score)).otherwise(sharp)
     is_end = F.lag("level").over(history).isNull() | F.lead("level").over(history).isNull()
-    corners = series.withColumns({"break_score": F.when(is_break, score), "is_end": is_end}).where(
-        F.col("is_end") | F.col("break_score").isNotNull()
+    marked = series.withColumns({"break_score": break_score, "is_end": is_end})
+    return _stretches(marked.where(F.col("is_end") | F.col("break_score").isNotNull()))
+
+
+def _believable_series(metrics: DataFrame) -> DataFrame:
+    """Daily rows with the logarithm of their followers as `level`, less zeros and misreadings."""
+    offsets = range(-_ROWS_AROUND, _ROWS_AROUND + 1)
+    around = F.array(*(F.lag("level", offset).over(app_history()) for offset in offsets))
+    median = F.get("around", ((F.array_size("around") - 1) / 2).cast("int"))
+    return (
+        daily_followers(metrics)
+        .where(F.col("current_followers") > 0)
+        .withColumn("level", F.log("current_followers"))
+        .withColumn("around", F.sort_array(F.array_compact(around)))
+        .where(F.abs(F.col("level") - median) < math.log(MISREAD_FACTOR))
+        .drop("around")
+    )
+
+
+def _with_running_sums(series: DataFrame) -> DataFrame:
+    """Add the running `total` of the steps' paces and that of their `squares`."""
+    history = app_history()
+    days = F.datediff("scrape_date", F.lag("scrape_date").over(history))
+    step = F.zeroifnull((F.col("level") - F.lag("level").over(history)) / days)
+    sums = {"total": F.sum("step"), "squares": F.sum(F.col("step") * F.col("step"))}
+    return series.withColumn("step", step).withColumns(
+        {name: running.over(history) for name, running in sums.items()}
     )
 
+
+def _score(steps: int, min_change: float) -> Column:
+    """The change of pace at the row in standard errors; 0 if it is small or a side is short."""
+
+    def means(name: str) -> tuple[Column, Column]:
+        earlier, later = (F.lag(name, offset).over(app_history()) for offset in (steps, -steps))
+        return (F.col(name) - earlier) / steps, (later - F.col(name)) / steps
+
+    before, after = means("total")
+    # Followers are whole numbers, so even a series without noise is uncertain by about one.
+    resolution = F.pow("current_followers", -2) / 2
+    variance = F.abs(sum(means("squares")) - before * before - after * after) + resolution
+    change = F.abs(after - before)
+    matters = change >= min_change * F.greatest(F.abs(before), F.abs(after))
+    return F.when(matters, change / F.sqrt(variance / (steps - 1))).otherwise(0.0)
+
+
+def _peak(name: str, steps: int, min_score: float) -> Column:
+    """The score in column `name` where it is high enough and the highest within `steps` rows."""
+    score = F.col(name)
+    best_before = F.max(score).over(app_history().rowsBetween(-steps, -1))
+    best_after = F.max(score).over(app_history().rowsBetween(1, steps))
+    return F.when((score >= min_score) & (score > best_before) & (score >= best_after), score)
+
+
+def _stretches(corners: DataFrame) -> DataFrame:
+    """A row for each span from one of an app's corners, its ends and breaks, to the next."""
+    history = app_history()
+
     def at_end(name: str) -> Column:
         return F.coalesce(F.lead(name).over(history), name)
 
     days = F.datediff(at_end("scrape_date"), "scrape_date")
-    pace = F.expm1(F.try_divide(at_end("level") - F.col("level"), days)) * 100
-    stretches = corners.withColumns(
+    spans = corners.withColumns(
         {
             "stretch_no": F.row_number().over(history),
             "end_date": at_end("scrape_date"),
             "end_followers": at_end("current_followers"),
-            "pace": pace,
+            "pace": F.expm1(F.try_divide(at_end("level") - F.col("level"), days)) * 100,
         }
     )
-    return stretches.where(F.col("pace").isNotNull() | (F.col("stretch_no") == 1)).select(
+    return spans.where(F.col("pace").isNotNull() | (F.col("stretch_no") == 1)).select(
         "app_id",
         "stretch_no",
         F.col("scrape_date").alias("start_date"),
@@ -61,35 +120,3 @@ def follower_trend_breaks(
         F.lag("pace").over(history).alias("previous_pace"),
         "break_score",
     )
-
-
-def _believable_series(metrics: DataFrame) -> DataFrame:
-    """Daily rows with the logarithm of their followers as `level`, less zeros and misreadings."""
-    around = app_history().rowsBetween(-_ROWS_AROUND, _ROWS_AROUND)
-    median = F.get(F.sort_array("around"), ((F.array_size("around") - 1) / 2).cast("int"))
-    return (
-        daily_followers(metrics)
-        .where(F.col("current_followers") > 0)
-        .withColumn("level", F.log("current_followers"))
-        .withColumn("around", F.collect_list("level").over(around))
-        .where(F.abs(F.col("level") - median) < math.log(MISREAD_FACTOR))
-        .drop("around")
-    )
-
-
-def _scored(series: DataFrame, steps: int, min_change: float) -> DataFrame:
-    """Add `score`: the change of pace at the row in standard errors, 0 where it does not count."""
-    history = app_history()
-    days = F.datediff("scrape_date", F.lag("scrape_date").over(history))
-    stepped = series.withColumn("step", (F.col("level") - F.lag("level").over(history)) / days)
-
-    sides = history.rowsBetween(1 - steps, 0), history.rowsBetween(1, steps)
-    before, after = (F.avg("step").over(side) for side in sides)
-    is_full = sum(F.count("step").over(side) for side in sides) == 2 * steps
-    # Followers are whole numbers, so even a series without noise is uncertain by about one.
-    resolution = F.pow("current_followers", -2) / 2
-    variance = sum(F.var_samp("step").over(side) for side in sides) + resolution
-    change = F.abs(after - before)
-    matters = change >= min_change * F.greatest(F.abs(before), F.abs(after))
-    score = F.when(is_full & matters, change / F.sqrt(variance / steps)).otherwise(0.0)
-    return stepped.withColumn("score", score).drop("step")

@@ -2,50 +2,79 @@
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). The number of steps
 grows with the logarithm of a component's size, not with the length of its chains, and the number
-of links never grows.
+of links never grows. Between steps every task also shortens the chains among its own links.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptally.operators.skew import is_crowded, lookup_join
 from apptally.scratch import checkpoint
 
 
-def _with_least(neighbours: DataFrame, crowded) -> DataFrame:
-    """Add `least`, the smallest of each `node` and its `other` ends."""
-    least = neighbours.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
-    return lookup_join(neighbours, least, ["node"], "inner", crowded)
+def component_roots(pairs: DataFrame) -> DataFrame:
+    """`node` and `root`, the least node of its component, for every node that is not a root.
+
+    `pairs` has two columns of non-null node ids; direction, repeats and loops do not matter.
+    """
+    links = pairs.toDF("node", "other")
+    while True:
+        links = checkpoint(_shorten_chains(links.distinct()))
+        if _is_settled(links):
+            return links.withColumnRenamed("other", "root")
+        links = _star_steps(links)
+
+
+def _shorten_chains(links: DataFrame) -> DataFrame:
+    """Within each batch of links, link every node straight to the least one it leads to."""
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents: dict[int, int] = {}
+
+        def root(node: int) -> int:
+            while node in parents:
+                parent = parents[node]
+                parents[node] = parents.get(parent, parent)
+                node = parent
+            return node
+
+        for batch in batches:
+            parents.clear()
+            for ends in zip(*(column.to_pylist() for column in batch.columns)):
+                least, greatest = sorted(map(root, ends))
+                if least != greatest:
+                    parents[greatest] = least
+            stars = {"node": list(parents), "other": list(map(root, parents))}
+            yield pa.RecordBatch.from_pydict(stars, batch.schema)
+
+    return links.mapInArrow(shorten, links.schema)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
     return links.union(links.select("other", "node"))
 
 
-def _step(links: DataFrame) -> DataFrame:
+def _is_settled(links: DataFrame) -> bool:
+    """True once every node is either the root of a star or one of its leaves."""
+    has_smaller = F.min("other") < F.col("node")
+    nodes = _both_ways(links).groupBy("node").agg((has_smaller & (F.count("*") > 1)).alias("open"))
+    return nodes.where("open").isEmpty()
+
+
+def _with_least(links: DataFrame, crowded: Column) -> DataFrame:
+    """Add `least`, the smallest of each `node` and its `other` ends."""
+    least = links.groupBy("node").agg(F.least("node", F.min("other")).alias("least"))
+    return lookup_join(links, least, ["node"], "inner", crowded)
+
+
+def _star_steps(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours, then its smaller ones, to its least neighbour."""
     neighbours = _both_ways(links)
     crowded = is_crowded(neighbours, "node")
     large = _with_least(neighbours, crowded).where(F.col("other") > F.col("node"))
     small = _with_least(large.select("other", "least").toDF("node", "other"), crowded)
     moved = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    return small.select(moved, "least").toDF("node", "other").distinct()
-
-
-def _is_settled(links: DataFrame) -> bool:
-    """True once every node is either the root of a star or one of its leaves."""
-    nodes = _both_ways(links).groupBy("node").agg(F.min("other").alias("least"), F.count("*").alias("n"))
-    return nodes.where((F.col("least") < F.col("node")) & (F.col("n") > 1)).isEmpty()
-
-
-def component_roots(pairs: DataFrame) -> DataFrame:
-    """`node` and `root`, the least node of its component, for every node that is not a root.
-
-    `pairs` has two columns of non-null node ids; direction, repeats and loops do not matter.
-    """
-    ends = pairs.columns
-    links = pairs.select(F.greatest(*ends).alias("node"), F.least(*ends).alias("other"))
-    links = checkpoint(links.where(F.col("node") != F.col("other")).distinct())
-    while not _is_settled(links):
-        links = checkpoint(_step(links))
-    return links.withColumnRenamed("other", "root")
+    return small.select(moved, "least").toDF("node", "other")

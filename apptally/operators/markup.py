@@ -31,6 +31,8 @@ _ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+=\s*+({_VALUE}))?")
 _PAGE = 0
 _HIDDEN = "!"
 _EMPTY = VOID_ELEMENTS | {_HIDDEN}
+# An element that spans more tags than this is a container, perhaps unclosed, and not a label.
+_TAGS_IN_A_LABEL = 6
 
 
 class Outline:
@@ -42,7 +44,7 @@ class Outline:
 
     def __init__(self, html: str):
         parts = [None, None, *_MARKUP.split(html)]
-        self._names = names = [name.lower() if name else _HIDDEN for name in parts[0::3]]
+        self.names = names = [name.lower() if name else _HIDDEN for name in parts[0::3]]
         self._attributes = attributes = parts[1::3]
         self._texts_after = parts[2::3]
         self.ends = ends = [len(names)] * len(names)
@@ -68,7 +70,7 @@ class Outline:
         element = max(inside, after)
         while True:
             try:
-                element = self._names.index(name, element + 1, self.ends[inside])
+                element = self.names.index(name, element + 1, self.ends[inside])
             except ValueError:
                 return
             yield element
@@ -96,7 +98,7 @@ class Outline:
             if self._texts_after[tag]:
                 children.append(self._texts_after[tag])
             tag += 1
-            if tag < end and self._names[tag][0] != "/":
+            if tag < end and self.names[tag][0] != "/":
                 children.append(tag)
                 tag = self.ends[tag]
         return children[0] if len(children) == 1 else None
@@ -167,6 +169,21 @@ def owners_text(page: Outline) -> str | None:
     return page.text(page.next_sibling(label, "td") if label else None)
 
 
+def structure(page: Outline) -> str:
+    """Which kinds of element stand directly in which, such as `body>div|div>h3`."""
+    pairs = {(page.names[parent], name) for parent, name in zip(page.parents, page.names)}
+    return "|".join(sorted(f"{outer}>{inner}" for outer, inner in pairs if inner[0].isalpha()))
+
+
+def labels(page: Outline) -> str:
+    """The different headings, bold texts and first cells of table rows that hold no number."""
+    elements = [label for name in ("h2", "h3", "strong", "th", "dt") for label in page.find(name)]
+    elements += [cell for cell in page.find("td") if page.parents[cell] == cell - 1]
+    short = (element for element in elements if page.ends[element] - element <= _TAGS_IN_A_LABEL)
+    texts = {page.text(element, " ").lower() for element in short}
+    return "|".join(sorted(text for text in texts if re.fullmatch(r"\D+", text)))
+
+
 Rule = Callable[[Outline], str | None]
 
 

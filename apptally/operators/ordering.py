@@ -12,14 +12,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from apptally.operators.skew import is_crowded, lookup_join
 from apptally.scratch import checkpoint
 
 # A band spans 1/128 of a natural logarithm, under 1% of its values.
 _BANDS_PER_LOG = 128
 # Keeps the logarithm of even the smallest double positive.
 _LOG_SHIFT = 800
-# The number of tasks among which rows of one value are shared.
-_TIE_SHARDS = 64
 # `monotonically_increasing_id` counts rows in its low bits and holds the partition above them.
 _ROW_BITS = 33
 
@@ -27,7 +26,7 @@ _ROW_BITS = 33
 def _band(value: Column) -> Column:
     """A whole number that never falls as `value` rises."""
     magnitude = F.floor((F.log(F.abs(value.cast("double"))) + _LOG_SHIFT) * _BANDS_PER_LOG)
-    return F.when(value > 0, magnitude).when(value < 0, -magnitude).otherwise(0)
+    return F.zeroifnull(F.when(value < 0, -magnitude).otherwise(magnitude))
 
 
 def _bands(counted: DataFrame) -> DataFrame:
@@ -53,14 +52,16 @@ def with_descending_rank(rows: DataFrame, group: str, value: str, name: str) ->
 
     Neither `group` nor `value` may be null.
     """
-    shard = F.pmod(F.xxhash64(*rows.columns), F.lit(_TIE_SHARDS))
-    keys = {"group": F.col(group), "value": F.col(value), "shard": shard}
-    keyed = rows.withColumns(keys)
-    ties = keyed.groupBy(*keys).count().withColumn("band", _band(F.col("value")))
+    rows = checkpoint(rows)
+    ties = rows.groupBy(group, value).count().toDF("group", "value", "count")
+    ties = ties.withColumn("band", _band(F.col("value")))
     ranks = ties.join(_bands(ties), ["group", "band"]).select(
-        *keys, (F.col("total") - _at_most() + 1).alias(name)
+        "group", "value", F.col("total") - _at_most() + 1
     )
-    return keyed.join(ranks, list(keys)).drop(*keys)
+    ranked = lookup_join(
+        rows, ranks.toDF(group, value, name), [group, value], "inner", is_crowded(rows, value)
+    )
+    return ranked.select(*rows.columns, name)
 
 
 def medians(rows: DataFrame, group: Sequence[str], value: str, name: str) -> DataFrame:

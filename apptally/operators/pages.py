@@ -92,16 +92,22 @@ def _field_value(field: str) -> Column:
 
 
 def extract_fields(
-    pages: DataFrame, fields: Sequence[str] = FIELDS, only: Column | None = None
+    pages: DataFrame,
+    fields: Sequence[str] = FIELDS,
+    only: Column | None = None,
+    extra_rules: Sequence[markup.Rule] = (),
 ) -> DataFrame:
     """Replace `html` by the `fields` that it shows, parsing each page once.
 
     Pages that fail the test `only` are not parsed, and come out like pages that show nothing.
+    Each of the `extra_rules` adds a text column named after it.
     """
     html = F.col("html") if only is None else F.when(only, F.col("html"))
-    rules = list(dict.fromkeys(_RULE_OF_FIELD[field] for field in fields))
+    rules = [*dict.fromkeys(_RULE_OF_FIELD[field] for field in fields), *extra_rules]
     return _with_rule_texts(pages, html, rules).select(
-        *pages.drop("html").columns, *(_field_value(field).alias(field) for field in fields)
+        *pages.drop("html").columns,
+        *(_field_value(field).alias(field) for field in fields),
+        *(rule.__name__ for rule in extra_rules),
     )
 
 

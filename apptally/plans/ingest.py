@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from apptally.operators.catalog import catalog_head, valid_entries
 from apptally.operators.daily import daily_rows
 from apptally.operators.merge import rows_per_key
-from apptally.operators.pages import fetch_error, metric_rows, observe_apps, rejected
+from apptally.operators.pages import metric_rows, observe_apps, rejected
 from apptally.operators.skew import IdSet
 from apptally.plans.collect import PageCounts, keep_observations
 from apptally.plans.upsert import MergeCounts, upsert, upsert_through_csv
@@ -61,8 +61,8 @@ def ingest_batch(
         return IngestReport()
     apps = listed if ids is None else IdSet.of(ids)
     observations, counts = keep_observations(observe_apps(pages, apps, drop_blocked))
-    nameless = pages.where(F.col("app_id").isNull()).withColumn("error", fetch_error()).drop("html")
-    rejects = write_output(rejected(observations).unionByName(nameless), rejects_path)
+    nameless = pages.where(F.col("app_id").isNull()).withColumn("error", F.lit("missing_id"))
+    rejects = write_output(rejected(observations).unionByName(nameless.drop("html")), rejects_path)
     merged = upsert(table, daily_rows(metric_rows(observations)))
     report = IngestReport(listed.listed, PageCounts(counts.accepted, rejects), merged)
     log.info("%s", report)

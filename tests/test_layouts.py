@@ -49,7 +49,7 @@ def test_a_layout_that_breaks_a_rule_for_some_days_stands_out(spark, data_root):
         lost = sum(row.pages * row.baseline_rate - row.filled for row in rows)
         assert any(
             group.missing_counts == field
-            and (group.first_seen.date(), group.last_seen.date()) == period
+            and (group.usual_from, group.usual_until) == period
             and group.pages > 0.7 * lost
             for group in summary
         )
