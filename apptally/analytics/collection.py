@@ -22,7 +22,8 @@ def _with_fetch_date(pages: DataFrame) -> DataFrame:
 def run_summary(docs: DataFrame, watchlist: DataFrame, pages: DataFrame) -> DataFrame:
     """One row: valid catalog ids, watchlist entries, those with an accepted page, and the pages."""
     requests = watchlist.groupBy("app_id").agg(F.count("*").alias("requested"))
-    answers = pages.where(fetch_error().isNull()).groupBy("app_id").agg(F.count("*").alias("records"))
+    accepted_pages = pages.where(fetch_error().isNull())
+    answers = accepted_pages.groupBy("app_id").agg(F.count("*").alias("records"))
     per_app = requests.join(answers, "app_id", "left").withColumn(
         "succeeded", F.when(F.col("records").isNotNull(), F.col("requested"))
     )
@@ -72,7 +73,9 @@ def refetch_queue(pages: DataFrame) -> DataFrame:
             "app_id",
             "fetch_date",
             "attempts",
-            *(F.col("last")[name].alias(f"last_{name}") for name in ("fetched_at", "status", "error")),
+            F.col("last.fetched_at").alias("last_fetched_at"),
+            F.col("last.status").alias("last_status"),
+            F.col("last.error").alias("last_error"),
         )
     )
 
@@ -92,7 +95,9 @@ def field_fill_drift(
         .unpivot(["fetch_date", "pages"], list(COUNTS), "field", "filled")
     )
     days_before = (
-        Window.partitionBy("field").orderBy(F.unix_date("fetch_date")).rangeBetween(-baseline_days, -1)
+        Window.partitionBy("field")
+        .orderBy(F.unix_date("fetch_date"))
+        .rangeBetween(-baseline_days, -1)
     )
     pages_before, filled_before = (F.sum(name).over(days_before) for name in ("pages", "filled"))
     # The shares are compared by exact cross products, which can exceed 64 bits.

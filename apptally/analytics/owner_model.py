@@ -41,7 +41,8 @@ def _fit(examples: DataFrame, weight: Column) -> np.ndarray:
         for right in (*features, F.col("label"))
     ]
     coefficients = np.zeros((FOLDS, len(features)))
-    for model, *totals in examples.withColumn("weight", weight).groupBy("model").agg(*sums).collect():
+    per_model = examples.withColumn("weight", weight).groupBy("model").agg(*sums)
+    for model, *totals in per_model.collect():
         equations = np.reshape(totals, (len(features), -1))
         coefficients[model] = np.linalg.lstsq(equations[:, :-1], equations[:, -1], rcond=1e-10)[0]
     return coefficients

@@ -49,7 +49,7 @@ def create_latest_view(spark: SparkSession, source: str, name: str) -> DataFrame
     """
     kind = "TEMPORARY VIEW" if spark.catalog.getTable(quoted_name(source)).isTemporary else "VIEW"
     key = ", ".join(KEY)
-    columns = ", ".join(column if column in KEY else f"newest.{column}" for column in METRIC_COLUMNS)
+    columns = ", ".join(part if part in KEY else f"newest.{part}" for part in METRIC_COLUMNS)
     spark.sql(
         f"""
         CREATE OR REPLACE {kind} {quoted_name(name)} AS

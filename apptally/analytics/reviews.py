@@ -26,7 +26,8 @@ def recent_review_rate(metrics: DataFrame, days: int = 30) -> DataFrame:
         .rangeBetween(Window.unboundedPreceding, -days)
     )
     positive, negative = F.col("new_positive"), F.col("new_negative")
-    recent_rate = F.when(F.least(positive, negative) >= 0, percentage(positive, positive + negative))
+    none_withdrawn = (positive >= 0) & (negative >= 0)
+    recent_rate = F.when(none_withdrawn, percentage(positive, positive + negative))
     return (
         _daily_reviews(metrics)
         .withColumn("base", F.last(F.struct("scrape_date", *_REVIEWS)).over(old_enough))

@@ -33,8 +33,9 @@ def app_segments(metrics: DataFrame, segments: int = 6, seed: int = 0) -> DataFr
     """
     reviews = F.col("positive_reviews").cast("double") + F.col("negative_reviews")
     values = (F.log1p("current_followers"), F.log(reviews), F.col("positive_reviews") / reviews)
+    latest = latest_complete_rows(metrics, min_reviews=1)
     apps, spreads = checkpoint_measured(
-        latest_complete_rows(metrics, min_reviews=1).select("app_id", *values).toDF("app_id", *FEATURES),
+        latest.select("app_id", *values).toDF("app_id", *FEATURES),
         **{name: F.array(F.min(name), F.max(name), F.stddev_pop(name)) for name in FEATURES},
     )
     axes, spans = {}, {}

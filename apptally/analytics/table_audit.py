@@ -24,7 +24,8 @@ def quality_audit(metrics: DataFrame) -> DataFrame:
         "some_counts": has_any_count() & F.greatest(*map(F.isnull, COUNTS)),
     }
     per_key = metrics.groupBy(*KEY).agg(
-        F.count("*").alias("rows"), *(F.count_if(test).alias(name) for name, test in defects.items())
+        F.count("*").alias("rows"),
+        *(F.count_if(test).alias(name) for name, test in defects.items()),
     )
     return per_key.groupBy("scrape_date").agg(
         F.sum("rows").alias("row_count"),

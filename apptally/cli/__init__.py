@@ -18,6 +18,10 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _as_json(value: object) -> object:
+    return asdict(value) if is_dataclass(value) else str(value)
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="apptally", description=__doc__)
     parser.add_argument(
@@ -37,4 +41,4 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("apptally").setLevel(logging.INFO)
     outcome = args.action(Invocation(build_session(dict(args.conf or ())), args))
-    print(json.dumps(outcome, default=lambda part: asdict(part) if is_dataclass(part) else str(part)))
+    print(json.dumps(outcome, default=_as_json))

@@ -38,7 +38,9 @@ class Documents:
         either = parser.add_mutually_exclusive_group(required=True)
         names = ", ".join(self.schema.fieldNames())
         either.add_argument(f"--{self.name}", metavar="PATH", help=f"Parquet table of {names}")
-        either.add_argument(f"--{self.name}-folder", metavar="PATH", help=f"folder of {self.file_kind}")
+        either.add_argument(
+            f"--{self.name}-folder", metavar="PATH", help=f"folder of {self.file_kind}"
+        )
 
 
 CATALOG = Documents("catalog", schema.CATALOG_DOCS, "*.json files", raw_files.read_catalog_files)

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from apptally.operators.daily import has_key
-from apptally.operators.merge import apply_updates, row_values, rows_per_key, rows_with_values
+from apptally.operators.merge import merge_rows, row_values, rows_per_key, rows_with_values
 from apptally.operators.skew import is_crowded, lookup_join
 from apptally.schema import KEY
 from apptally.scratch import checkpoint
@@ -103,7 +103,7 @@ class BatchSequence:
         values = F.when(is_overwritten, F.col("last.values")).otherwise(row_values())
         inserted = F.lit("inserted")
         return (
-            apply_updates(stored, updates)
+            merge_rows(stored, updates)
             .unionByName(rows_with_values(founding, values, inserted))
             .unionByName(rows_with_values(rows.where(~has_key()), row_values(), inserted))
         )

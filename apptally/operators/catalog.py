@@ -50,7 +50,7 @@ def catalog_entries(docs: DataFrame) -> DataFrame:
 
     An entry is valid if its id is a JSON integer within 64 bits and its name a non-blank string.
     """
-    entries = _with_entries(docs).select("doc_id", "fetched_at", F.explode("entries").alias("entry"))
+    entries = _with_entries(docs).withColumn("entry", F.explode("entries"))
     return entries.select(
         "doc_id", "fetched_at", "entry.*", _is_valid(F.col("entry")).alias("is_valid")
     )

@@ -24,33 +24,21 @@ def rows_per_key(stored: DataFrame) -> DataFrame:
     return stored.where(has_key()).groupBy(*KEY).agg(F.count("*").alias("stored_rows"))
 
 
-def apply_updates(stored: DataFrame, updates: DataFrame, only_if_newer: bool = False) -> DataFrame:
-    """Every stored row, `updated` from the one row of `updates` with its key, or else `kept`.
-
-    An update is taken whole, so its nulls overwrite stored values.
-    """
-    lookup = updates.select(*KEY, row_values().alias("update"))
-    joined = lookup_join(stored, lookup, KEY, "left", is_crowded(stored, "app_id"))
-    update = F.col("update")
-    applies = update > row_values() if only_if_newer else update.isNotNull()
-    return rows_with_values(
-        joined,
-        F.when(applies, update).otherwise(row_values()),
-        F.when(applies, "updated").otherwise("kept"),
-    )
-
-
 def merge_rows(stored: DataFrame, incoming: DataFrame, only_if_newer: bool = False) -> DataFrame:
     """The stored rows after the upsert, each with its `merge_action`: kept, updated or inserted.
 
-    `incoming` must not repeat a key; see `batches` for input that may. A null key matches
-    nothing, so such rows are inserted. No stored row is ever removed.
+    An update is taken whole, so its nulls overwrite stored values, and no stored row is ever
+    removed. A null key matches nothing, so such rows are inserted. `incoming` must not repeat a
+    key; see `batches` for input that may.
     """
-    keyed = incoming.where(has_key())
-    new_keys = keyed.join(rows_per_key(stored), list(KEY), "left_anti")
-    inserts = new_keys.unionByName(incoming.where(~has_key()))
-    return apply_updates(stored, keyed, only_if_newer).unionByName(
-        rows_with_values(inserts, row_values(), F.lit("inserted"))
+    old = stored.select(*KEY, row_values().alias("old"))
+    new = incoming.select(*KEY, row_values().alias("new"))
+    paired = lookup_join(old, new.where(has_key()), KEY, "full", is_crowded(stored, "app_id"))
+    replaces = F.col("new") > F.col("old") if only_if_newer else F.col("new").isNotNull()
+    return rows_with_values(
+        paired.unionByName(new.where(~has_key()), allowMissingColumns=True),
+        F.when(replaces, F.col("new")).otherwise(F.coalesce("old", "new")),
+        F.when(F.col("old").isNull(), "inserted").when(replaces, "updated").otherwise("kept"),
     )
 
 

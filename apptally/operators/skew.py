@@ -38,9 +38,15 @@ def lookup_join(
     `lookup` must have at most one row per crowded value and date. The part that is broadcast is
     then bounded by `CROWDED_VALUES` times the number of dates, whatever the size of the data.
     """
-    ordinary = rows.where(~crowded).join(lookup, list(key), how)
-    in_place = rows.where(crowded).join(F.broadcast(lookup.where(crowded)), list(key), how)
-    return ordinary.unionByName(in_place)
+    key, crowd, of_crowd = list(key), rows.where(crowded), lookup.where(crowded)
+    ordinary = rows.where(~crowded).join(lookup.where(~crowded), key, how)
+    if how != "full":
+        return ordinary.unionByName(crowd.join(F.broadcast(of_crowd), key, how))
+    # A full join cannot broadcast, so its two halves are made apart.
+    unmatched = of_crowd.join(crowd.select(key).distinct(), key, "left_anti")
+    return ordinary.unionByName(crowd.join(F.broadcast(of_crowd), key, "left")).unionByName(
+        unmatched, allowMissingColumns=True
+    )
 
 
 @dataclass(frozen=True)

@@ -33,7 +33,8 @@ class BatchReport:
 def normalize_records(records: DataFrame, rejects_path: str) -> DataFrame:
     """The typed rows of the accepted records. The others are listed, with reasons, at the path."""
     rows, rejects = split_by_run(checkpoint(judge_records(records)))
-    log.info("%d rejected records are listed in %s", write_output(rejects, rejects_path), rejects_path)
+    rejected = write_output(rejects, rejects_path)
+    log.info("%d rejected records are listed in %s", rejected, rejects_path)
     return rows
 
 

@@ -14,7 +14,7 @@ from apptally.operators.merge import fill_missing_counts, newest_counts, rows_pe
 from apptally.operators.pages import extract_observations, metric_rows
 from apptally.plans.upsert import MergeCounts, store_merged
 from apptally.schema import columns
-from apptally.scratch import checkpoint, checkpoint_measured
+from apptally.scratch import checkpoint_measured
 from apptally.sources.tables import StoredTable, TableLayout
 
 log = logging.getLogger(__name__)
@@ -99,5 +99,6 @@ def roll_up_months(metrics: DataFrame, rollup: StoredTable) -> None:
     first_day, last_day = metrics.agg(F.min("scrape_date"), F.max("scrape_date")).first()
     if first_day is None:
         return
-    closed = [month for month in rollup.partitions() if month < min(first_day, last_day.replace(day=1))]
+    first_open_month = min(first_day, last_day.replace(day=1))
+    closed = [month for month in rollup.partitions() if month < first_open_month]
     rollup.replace_partitions(monthly_rollup(metrics).where(~F.col("month_start").isin(closed)))

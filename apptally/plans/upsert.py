@@ -29,7 +29,8 @@ def store_merged(
 ) -> MergeCounts:
     """Store whole days of rows that carry a `merge_action`, counting them on the way."""
     actions = Observation()
-    tallies = (F.count_if(F.col("merge_action") == name).alias(name) for name in ("inserted", "updated"))
+    action = F.col("merge_action")
+    tallies = (F.count_if(action == name).alias(name) for name in ("inserted", "updated"))
     table.replace_partitions(merged.observe(actions, *tallies), receipts)
     counts = MergeCounts(**actions.get, affected=sum(actions.get.values()))
     log.info("%s: %s", table.name, counts)

@@ -37,7 +37,8 @@ def scrape_gaps(spark: SparkSession, folder: str, day: date = EXPORT_DAY) -> Dat
 
 SCRAPE_GAPS_SQL = f"""
 SELECT app_id, scrape_date + 1 AS gap_start,
-    lead(scrape_date, 1, {TODAY} + 1) OVER (PARTITION BY app_id ORDER BY scrape_date) - 1 AS gap_end,
+    lead(scrape_date, 1, {TODAY} + 1) OVER (PARTITION BY app_id ORDER BY scrape_date) - 1
+        AS gap_end,
     (gap_end - scrape_date)::INT AS missing_days, gap_end = {TODAY} AS is_open
 FROM (SELECT DISTINCT app_id, scrape_date FROM app_metrics WHERE {HAS_KEY})
 WHERE scrape_date <= {TODAY} QUALIFY missing_days > 0

@@ -78,7 +78,8 @@ def merge_change_feed(spark: SparkSession, folder: str) -> DataFrame:
 def _field_texts_sql(daily: str, name: str) -> str:
     return f"""(
         SELECT app_id, scrape_date, field, {name}, true AS has_{name} FROM (
-            SELECT app_id, scrape_date, COLUMNS(* EXCLUDE (app_id, scrape_date, scraped_at))::VARCHAR
+            SELECT app_id, scrape_date,
+                COLUMNS(* EXCLUDE (app_id, scrape_date, scraped_at))::VARCHAR
             FROM {daily}
         ) UNPIVOT INCLUDE NULLS ({name} FOR field IN (title_name, {FOUR_COUNTS}))
     )"""

@@ -45,7 +45,7 @@ SELECT_APPS_SQL = f"{PAGE_SNAPSHOT_SCAN_SQL} WHERE app_id IN (SELECT app_id FROM
 def challenge_flag(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page mentions a phrase of a bot check."""
     flag = pages.is_challenge().alias("is_challenge")
-    return table(spark, folder, "page_snapshots").select("snapshot_id", "app_id", "fetched_at", flag)
+    return page_snapshot_scan(spark, folder).select("snapshot_id", "app_id", "fetched_at", flag)
 
 
 CHALLENGE_FLAG_SQL = f"""
@@ -93,7 +93,8 @@ def collect_records(spark: SparkSession, folder: str) -> DataFrame:
     """Write the watchlist's pages as JSON records, and read the accepted ones back."""
     sandbox = Sandbox(spark)
     records, errors = sandbox.path("records"), sandbox.path("errors")
-    collect.collect_records(table(spark, folder, "watchlist"), _pages(spark, folder), records, errors)
+    watchlist = table(spark, folder, "watchlist")
+    collect.collect_records(watchlist, _pages(spark, folder), records, errors)
     return read_records(spark, records)
 
 

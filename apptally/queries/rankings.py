@@ -63,7 +63,8 @@ WITH ranked AS (
 SELECT own.*, earlier.follower_rank AS previous_rank,
     earlier.follower_rank - own.follower_rank AS places_gained
 FROM ranked own
-LEFT JOIN ranked earlier ON own.app_id = earlier.app_id AND own.scrape_date - 1 = earlier.scrape_date
+LEFT JOIN ranked earlier
+    ON own.app_id = earlier.app_id AND own.scrape_date - 1 = earlier.scrape_date
 """
 
 

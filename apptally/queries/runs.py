@@ -89,7 +89,9 @@ def compact_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return stored.read()
 
 
-COMPACT_METRICS_SQL = f"SELECT * FROM {DAILY_ROWS} UNION ALL {METRICS_TABLE_SQL} WHERE NOT ({HAS_KEY})"
+COMPACT_METRICS_SQL = f"""
+SELECT * FROM {DAILY_ROWS} UNION ALL {METRICS_TABLE_SQL} WHERE NOT ({HAS_KEY})
+"""
 
 
 def monthly_app_rollup(spark: SparkSession, folder: str) -> DataFrame:

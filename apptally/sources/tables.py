@@ -7,7 +7,7 @@ writer finishes any ready change before it reads. There must be one writer at a
 
 import logging
 import math
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -145,7 +145,7 @@ class StoredTable:
         recorded = self._read_receipts(self._receipts_path())
         return recorded.where(F.col("kind") == kind).select(F.col("id").alias(kind))
 
-    def drop_partitions(self, is_dropped) -> list[Partition]:
+    def drop_partitions(self, is_dropped: Callable[[Partition], bool]) -> list[Partition]:
         """Drop the non-null partitions that pass `is_dropped`, files included, and list them."""
         self._finish_pending()
         dropped = [value for value in self.partitions() if value is not None and is_dropped(value)]

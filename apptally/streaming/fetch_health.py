@@ -11,6 +11,7 @@ from apptally.sources.tables import StoredTable, TableLayout
 from apptally.streaming.increments import fold_into, run_until_caught_up
 
 _HOUR = 3_600
+_STATE_PARTITIONS = 4
 _FIGURES = ("pages", "http_failures", "empty_pages", "challenges")
 
 HOURLY_HEALTH = TableLayout(
@@ -41,7 +42,12 @@ def track_fetch_health(pages: DataFrame, table: StoredTable, progress_path: str)
         )
         .withColumn("month_start", F.trunc(utc_date(F.col("hour_start")), "month"))
     )
-    run_until_caught_up(totals, progress_path, lambda hours, _: fold_into(table, hours, _current))
+    run_until_caught_up(
+        totals,
+        progress_path,
+        lambda hours, _: fold_into(table, hours, _current),
+        state_partitions=_STATE_PARTITIONS,
+    )
     return table.read().drop("month_start")
 
 

@@ -74,12 +74,13 @@ def _context(stored: DataFrame, apps: IdSet, first_day: date) -> DataFrame:
 
 
 def _changed_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    old = stored.select(*KEY, F.struct(*_VERSION).alias("old"), F.struct(*_DERIVED).alias("derived"))
+    derived = F.struct(*_DERIVED)
+    old = stored.select(*KEY, F.struct(*_VERSION).alias("old"), derived.alias("old_derived"))
     new = arrived.select(*KEY, F.struct(*_VERSION).alias("new"))
     followers = F.col("current_followers")
     earlier = app_history().rowsBetween(Window.unboundedPreceding, -1)
     known = F.when(followers.isNotNull(), F.struct("scrape_date", followers))
-    is_same = F.col("newest").eqNullSafe(F.col("old")) & (F.struct(*_DERIVED) == F.col("derived"))
+    is_same = F.col("newest").eqNullSafe(F.col("old")) & (derived == F.col("old_derived"))
     return (
         old.join(new, list(KEY), "full")
         .withColumn("newest", F.greatest("old", "new"))

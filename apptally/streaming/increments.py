@@ -12,18 +12,34 @@ from pyspark.sql import DataFrame
 from apptally.scratch import checkpoint
 from apptally.sources.tables import Partition, StoredTable
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def run_until_caught_up(
-    stream: DataFrame, progress_path: str, handle: Callable[[DataFrame, int], object]
+    stream: DataFrame,
+    progress_path: str,
+    handle: Callable[[DataFrame, int], object],
+    state_partitions: int | None = None,
 ) -> None:
-    """Pass what `stream` has not delivered yet to `handle`, increment by increment, and end."""
-    query = (
+    """Pass what `stream` has not delivered yet to `handle`, increment by increment, and end.
+
+    A stream with a small state should set `state_partitions`. It would otherwise keep a state
+    store for every shuffle partition of the session.
+    """
+    writer = (
         stream.writeStream.outputMode("update")
         .option("checkpointLocation", progress_path)
         .foreachBatch(handle)
         .trigger(availableNow=True)
-        .start()
     )
+    # A query copies the session's settings when it starts.
+    settings = stream.sparkSession.conf
+    usual_partitions = settings.get(_SHUFFLE_PARTITIONS)
+    settings.set(_SHUFFLE_PARTITIONS, state_partitions or usual_partitions)
+    try:
+        query = writer.start()
+    finally:
+        settings.set(_SHUFFLE_PARTITIONS, usual_partitions)
     try:
         query.awaitTermination()
     finally:

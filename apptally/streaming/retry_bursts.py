@@ -47,7 +47,7 @@ DAILY_BURSTS = TableLayout(
 def track_retry_bursts(
     pages: DataFrame, attempts: StoredTable, daily_bursts: StoredTable, progress_path: str
 ) -> DataFrame:
-    """Bring the two tables up to date with the stream; return the bursts of two or more attempts."""
+    """Bring both tables up to date with the stream; return the bursts of two or more attempts."""
 
     def track(increment: DataFrame, _: int) -> None:
         days = fold_into(attempts, increment, _distinct_attempts)

@@ -34,7 +34,8 @@ def metric(app, on, followers=None, positive=None, negative=None, owners=None, t
 def page_html(title="Alpha", followers="10", reviews="9<br>1", owners="1K"):
     return (
         f'<html><body><h1 itemprop="name">{title}</h1>'
-        f"<div><h3>Store data</h3><p>note</p><ul><li>{followers} followers</li><li>7</li></ul></div>"
+        "<div><h3>Store data</h3><p>note</p>"
+        f"<ul><li>{followers} followers</li><li>7</li></ul></div>"
         f'<div><strong>User reviews</strong><span class="x tooltip">{reviews}</span></div>'
         f"<table><tr><td>Owners</td><td>{owners} ± 200K</td></tr></table></body></html>"
     )

@@ -58,7 +58,7 @@ def test_outcomes(docs):
 
 
 @pytest.mark.parametrize(("max_apps", "kept"), [(None, 4), (0, 4), (3, 3), (2**40, 4)])
-def test_worklists_are_capped_and_unreadable_documents_reported(spark, docs, tmp_path, max_apps, kept):
+def test_worklists_are_capped_and_bad_documents_reported(spark, docs, tmp_path, max_apps, kept):
     work = build_worklists(docs, str(tmp_path / "bad"), max_apps, "x://{app_id}?q=%s")
     places = [(0, 30), (1, 10), (14, 10), (15, 0)][:kept]
     expected = [(0, pos, n, app, f"x://{app}?q=%s") for n, (pos, app) in enumerate(places, start=1)]
@@ -68,7 +68,10 @@ def test_worklists_are_capped_and_unreadable_documents_reported(spark, docs, tmp
 
 
 def test_the_head_runs_across_documents(spark):
-    bodies = [(2, catalog_body((1, "a"), (2, "b"))), (1, catalog_body((9, "c"), (8, " "), (7, "d")))]
+    bodies = [
+        (2, catalog_body((1, "a"), (2, "b"))),
+        (1, catalog_body((9, "c"), (8, " "), (7, "d"))),
+    ]
     docs = frame(spark, [(doc_id, at(1), 200, body) for doc_id, body in bodies], CATALOG_DOCS)
     head = catalog.catalog_head(catalog.valid_entries(docs), 3)
     assert [row.app_id for row in tuples(head)] == [9, 7, 1]
@@ -92,7 +95,8 @@ def test_changes_skip_dates_without_entries_and_notice_a_return(spark):
         (at(9), catalog_body((1, "z"), (2, "B"))),
         (None, catalog_body((4, "d"))),
     ]
-    docs = frame(spark, [(n, when, 200, body) for n, (when, body) in enumerate(downloads)], CATALOG_DOCS)
+    rows = [(n, when, 200, body) for n, (when, body) in enumerate(downloads)]
+    docs = frame(spark, rows, CATALOG_DOCS)
     expected = [
         (day(3), 1, day(1), "removed", "a", None),
         (day(3), 2, day(1), "renamed", "b", "B"),

@@ -28,12 +28,13 @@ def test_every_command_has_help(name, capsys):
 
 
 def test_page_files_are_read_whole_and_unchanged(spark, tmp_path):
-    contents = {"7": " \r\nゲーム\r\r\n", "-3": "﻿<p>", str(2**40): "x" * 10**6, "notes": "y"}
+    contents = {"7": " \r\nゲーム\r\r\n", "-3": "\ufeff<p>", str(2**40): "x" * 10**6, "notes": "y"}
     for stem, text in contents.items():
         (tmp_path / f"{stem}.html").write_bytes(text.encode())
     (tmp_path / "8.txt").write_text("not a page")
     pages = tuples(read_page_files(spark, str(tmp_path)))
-    assert {page.app_id: page.html for page in pages} == dict(zip([7, -3, 2**40, None], contents.values()))
+    expected = dict(zip([7, -3, 2**40, None], contents.values()))
+    assert {page.app_id: page.html for page in pages} == expected
     assert all(page.status == 200 and page.fetched_at for page in pages)
 
 
@@ -56,7 +57,7 @@ def test_a_day_from_loose_files_to_reports_and_back_out(run, tmp_path, table_nam
     run("export-csv", *table, "--output", out / "csv")
     assert run("roll-up", *table) == {"rows": 3}
     assert len(run("delete-day", *table)["removed"]) == 1
-    restored = run("load-staging", "--staging-folder", out / "csv", *table, "--rejects", out / "bad")
+    restored = run("load-staging", "--staging-folder", out / "csv", *table, "--rejects", out / "x")
     assert restored["inserted"] == 3
 
 

@@ -155,7 +155,10 @@ def test_observations_and_errors_of_stored_pages(spark, data_set):
     observed = table_model.observations(data_set)
     assert_same_rows(
         queries.extract_observations(spark, data_set),
-        [(*one.page[:3], *([None] * 5 if one.error else one.fields), one.error) for one in observed],
+        [
+            (*one.page[:3], *([None] * 5 if one.error else one.fields), one.error)
+            for one in observed
+        ],
     )
     assert_same_rows(
         queries.accepted_records(spark, data_set),

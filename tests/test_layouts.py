@@ -8,7 +8,7 @@ from apptally.schema import PAGES
 from tests.support import Page, at, frame, page_html, read_rows, tuples
 from tests.table_model import grouped
 
-FRAME = "<body><header class=top><nav><ol><li><a>Home</a></li></ol></nav><form><input></form></header>"
+FRAME = "<body><header><nav><ol><li><a>Home</a></li></ol></nav><form><input></form></header>"
 EXTRAS = ["", "<hr>", "<aside></aside>", "<script>'<table><dl><dt>'</script>", "<!-- <em> -->"]
 
 

@@ -95,7 +95,7 @@ def test_a_refused_batch_does_not_block_later_ones_and_none_is_applied_twice(spa
     table = store([metric(1, 1, 0)])
     first, second = load.merge_batches(staged, table), load.merge_batches(staged, table)
     assert [report.outcome for report in first] == ["refused", "merged", "merged", "refused"]
-    assert [(report.batch_id, report.outcome) for report in second] == [(1, "refused"), (4, "refused")]
+    assert second == [first[0], first[3]]
     assert_same_rows(table.read(), [metric(1, 1, 0), metric(None, 1, 4), *rows[3] * 2])
 
 

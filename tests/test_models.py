@@ -1,7 +1,7 @@
 """Estimates and models, held to exact answers, brute force or held-out accuracy."""
 
-import bisect
 import math
+from bisect import bisect_left, bisect_right
 from datetime import timedelta
 
 import numpy as np
@@ -39,18 +39,18 @@ def test_coverage_is_within_five_percent(spark):
 
 
 def check_quantiles(result, rows):
-    values = {
-        (date, field): known
-        for date, daily in grouped(newest(rows).values(), lambda row: row.scrape_date).items()
-        for field in COUNTS
-        if (known := sorted(getattr(row, field) for row in daily if getattr(row, field) is not None))
-    }
+    values = {}
+    for date, daily in grouped(newest(rows).values(), lambda row: row.scrape_date).items():
+        for field in COUNTS:
+            counts = [getattr(row, field) for row in daily]
+            if known := sorted(count for count in counts if count is not None):
+                values[date, field] = known
     assert sorted(row[:3] for row in result) == sorted((*at, len(values[at])) for at in values)
     for date, field, apps, *estimates in result:
         assert estimates == sorted(estimates)
         for level, estimate in zip(sketches.QUANTILES.values(), estimates):
             known = values[date, field]
-            places = range(bisect.bisect_left(known, estimate), bisect.bisect_right(known, estimate))
+            places = range(bisect_left(known, estimate), bisect_right(known, estimate))
             assert any(abs(place + 1 - level * apps) <= 0.002 * apps + 1 for place in places)
 
 
@@ -103,7 +103,8 @@ def test_similar_apps_when_a_third_move_alike(spark, monkeypatch, apps, toleranc
         for number, followers in enumerate(series, start=1)
     ]
     rows += [metric(-1, number, 5 * number) for number in range(1, 9)]
-    result = similarity.similar_growth_apps(frame(spark, rows, METRICS), day(8), tolerance=tolerance)
+    metrics = frame(spark, rows, METRICS)
+    result = similarity.similar_growth_apps(metrics, day(8), tolerance=tolerance)
     check_matches(result, rows, day(8), tolerance)
 
 
@@ -220,8 +221,9 @@ def test_planted_changes_of_pace_are_found_and_steady_growth_is_left_whole(spark
         pace = np.where((np.arange(120) > 40) & (np.arange(120) <= 80) & (app < 50), 0.012, 0.002)
         series = 50_000 * np.exp(np.cumsum(pace + chance.normal(0, 0.001, 120)))
         series[chance.integers(120)] *= 1000
-        rows += [metric(app, n, int(count)) for n, count in enumerate(series) if chance.random() > 0.05]
-    rows += [metric(100, 1, 5), metric(101, 1, None), *(metric(102, n, 7 + n // 30) for n in range(90))]
+        rows += [metric(app, n, int(series[n])) for n in range(120) if chance.random() > 0.05]
+    rows += [metric(100, 1, 5), metric(101, 1, None)]
+    rows += [metric(102, n, 7 + n // 30) for n in range(90)]
     result = tuples(trend_breaks.follower_trend_breaks(frame(spark, rows, METRICS)))
     stretches = grouped(sorted(result), lambda row: row.app_id)
 

@@ -24,10 +24,11 @@ from tests.support import (
 
 
 def test_records_are_typed_or_rejected_with_a_reason(spark, tmp_path, any_size):
+    title = ' "\\\n'
     # Payloads from the third on are made up to be rejected.
     payloads = [
         (1, record(1, "2024-01-01T23:30:00-05:00", title_name="", current_followers=5.0)),
-        (1, record(2, "2024-01-01T23:30:00.5", title_name=' "\\\n', owner_estimation=-3, error=None)),
+        (1, record(2, "2024-01-01T23:30:00.5", title_name=title, owner_estimation=-3, error=None)),
         (1, record(3, "no time", error="")),
         (1, record(3, at(1).isoformat(), error=False)),
         (1, record("4", "no time")),
@@ -44,7 +45,7 @@ def test_records_are_typed_or_rejected_with_a_reason(spark, tmp_path, any_size):
         rows,
         [
             (0, 1, 1, None, None, None, None, None, at(2, hour=4.5), day(2)),
-            (1, 1, 2, ' "\\\n', None, None, None, -3, half_past, day(1)),
+            (1, 1, 2, title, None, None, None, -3, half_past, day(1)),
         ],
     )
     reasons = ["error_record"] * 2 + ["missing_id"] + ["bad_json"] * 3 + ["failed_run", "bad_time"]
@@ -85,7 +86,8 @@ def test_staged_csv_is_removed_only_after_success(spark, tmp_path, store, monkey
         raise OSError("disk full")
 
     table, before = store([metric(1, 1, 5)]), staging_folders()
-    payloads = [record(app, at(1).isoformat(), title_name="T", current_followers=6) for app in (1, 2)]
+    values = {"title_name": "T", "current_followers": 6}
+    payloads = [record(app, at(1).isoformat(), **values) for app in (1, 2)]
     records = frame(spark, [(n, 1, payload) for n, payload in enumerate(payloads)], SCRAPED_RECORDS)
     with monkeypatch.context() as broken, pytest.raises(OSError):
         broken.setattr(table, "replace_partitions", fail)

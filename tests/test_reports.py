@@ -33,7 +33,8 @@ def metrics(spark):
 def test_the_three_rankings(metrics):
     top = tuples(reports.top_followers(metrics, day(30)))
     assert [row[:2] for row in top] == [("Alpha", 130), ("N/A", 40), ("Beta", 0)]
-    assert tuples(reports.review_satisfaction(metrics, day(30))) == [("Alpha", 901, 100, 90.01, 1001)]
+    satisfaction = tuples(reports.review_satisfaction(metrics, day(30)))
+    assert satisfaction == [("Alpha", 901, 100, 90.01, 1001)]
     ratios = tuples(reports.owner_follower_ratio(metrics, day(30)))
     assert ratios == [("Alpha", 130, 2000, 15.38), ("N/A", 40, 23, 0.57)]
 

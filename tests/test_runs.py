@@ -95,7 +95,7 @@ def test_a_watchlist_run_tells_what_happened_to_each_key(spark, inputs, store):
     assert table.read().count() == len(STORED) + 1
 
 
-def test_published_reports_are_replaced_and_the_view_follows_the_table(spark, inputs, store, tmp_path):
+def test_reports_are_replaced_and_the_view_follows_the_table(spark, inputs, store, tmp_path):
     table = store(STORED)
     publish.publish_reports(table, str(tmp_path), day(2))
     view = f"{table.name}_latest"

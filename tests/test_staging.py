@@ -24,13 +24,14 @@ def files_of(spark, contents):
 
 def test_any_title_survives_writing_and_loading(spark, tmp_path):
     choose = random.Random(3).choices
-    alphabet = ['"', ",", "\\", "\r", "\n", "\r\n", " ", "\t", "#", "'", "a", "日", "😀", "\ufeff", "\0"]
+    alphabet = [*"\",\\\r\n \t#'a日😀﻿\0", "\r\n"]
     titles = ["N/A", "null", '""', "x" * 100_000]
     titles += ["".join(choose(alphabet, k=1 + n % 6)) for n in range(3000)]
     rows = [metric(n, 1, -n, title=title, hour=n / 7) for n, title in enumerate(titles)]
     nothing = (None,) * len(METRIC_COLUMNS)
     write_staging_csv(frame(spark, [metric(0, 2)], METRICS), str(tmp_path))
-    write_staging_csv(frame(spark, [*rows, nothing, metric(1, 3, title="")], METRICS), str(tmp_path))
+    written = [*rows, nothing, metric(1, 3, title="")]
+    write_staging_csv(frame(spark, written, METRICS), str(tmp_path))
 
     expected = [*rows, nothing, metric(1, 3, title=None)]
     assert_same_rows(read_staging_csv(spark, str(tmp_path)), expected)
@@ -68,7 +69,8 @@ def test_a_rejected_file_names_its_first_bad_record(spark):
     }
     files = files_of(spark, [f"{HEADER}\r\n\r\n{LINE}\n{line}\nx" for line in faults])
     rejected = tuples(staging.rejected_files(staging.judge_files(files)).orderBy("file_id"))
-    assert [(row.reason, row.bad_row_no) for row in rejected] == [(why, 2) for why in faults.values()]
+    assert [row.reason for row in rejected] == list(faults.values())
+    assert {row.bad_row_no for row in rejected} == {2}
 
 
 def test_damaged_files_are_judged_like_the_plain_version(spark):
@@ -84,7 +86,9 @@ def test_damaged_files_are_judged_like_the_plain_version(spark):
 
     loaded = [table_model.load_csv(content) for content in contents]
     expected = [
-        (n, row_no, *row) for n, rows in enumerate(loaded) for row_no, row in enumerate(rows or [], 1)
+        (file_id, row_no, *row)
+        for file_id, rows in enumerate(loaded)
+        for row_no, row in enumerate(rows or [], start=1)
     ]
     assert_same_rows(staging.loaded_rows(judged).drop("staged_at"), expected)
     refused = [(n,) for n, rows in enumerate(loaded) if rows is None]

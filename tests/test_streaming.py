@@ -20,7 +20,6 @@ from tests.support import (
     assert_same_rows,
     at,
     data_files,
-    day,
     metric,
     read_rows,
     run_sql,
@@ -77,9 +76,10 @@ def open_table(spark, name, layout):
 
 
 def test_pages(spark, feed, store, small, tmp_path):
-    stored = [row for row in read_rows(small, "app_metrics") if (row.scrape_date or day(9)) > day(8)]
+    stored = read_rows(small, "app_metrics")
     table, observed = store(stored), table_model.observations(small)
-    feed("page_snapshots", lambda to: ingest.ingest_pages(to.stream, table, to.progress, to.rejects))
+    load = ingest.ingest_pages
+    feed("page_snapshots", lambda to: load(to.stream, table, to.progress, to.rejects))
     expected = table_model.upsert_newest(stored, table_model.page_rows(observed), True)
     assert_same_rows(table.read(), expected)
     rejects = spark.read.parquet(str(tmp_path / "rejects")).drop("increment")
@@ -94,7 +94,8 @@ def test_stored_pages_in_one_increment(spark, data_set):
 
 def test_records(spark, feed, store, small, tmp_path):
     table = store([])
-    feed("scraped_records", lambda to: ingest.load_records(to.stream, table, to.progress, to.rejects))
+    load = ingest.load_records
+    feed("scraped_records", lambda to: load(to.stream, table, to.progress, to.rejects))
     assert_same_rows(table.read(), run_sql(queries.STREAM_RECORD_LOAD_SQL, small))
     rejects = tuples(spark.read.parquet(str(tmp_path / "rejects")))
     assert len({row.record_id for row in rejects if row.reason}) == len(rejects) > 0
@@ -151,7 +152,7 @@ def test_late_rows_correct_only_the_days_they_affect(spark, tmp_path, table_name
     def changes_after(rows):
         landing.land(rows)
         result = follower_changes.track_follower_changes(landing.stream, table, landing.progress)
-        return sorted((row.app_id, row.scrape_date.day, row.followers_change) for row in tuples(result))
+        return sorted((row[0], row.scrape_date.day, row.followers_change) for row in tuples(result))
 
     changes_after([metric(1, 1, 10), metric(1, 20, 30), metric(1, 22, 70), metric(2, 21, 5)])
     before = data_files(table)
