@@ -100,16 +100,15 @@ def _cells_in_reach(anchors: np.ndarray, bar: Column) -> Column:
     A cell is out of reach if the plane halfway between its anchor and the shape's own anchor is
     farther away than such a match could be.
     """
-    block_rows = _BLOCK_ROWS
 
     @F.arrow_udf("array<int>")
     def cells(shapes: pa.Array, bars: pa.Array) -> pa.Array:
         points = shapes.flatten().to_numpy().reshape(-1, anchors.shape[1])
         reaches = np.sqrt(2 - 2 * bars.to_numpy(zero_copy_only=False))
         found = []
-        for start in range(0, len(points), block_rows):
-            reach = reaches[start : start + block_rows, None]
-            closeness = points[start : start + block_rows] @ anchors.T
+        for start in range(0, len(points), _BLOCK_ROWS):
+            reach = reaches[start : start + _BLOCK_ROWS, None]
+            closeness = points[start : start + _BLOCK_ROWS] @ anchors.T
             own = closeness.argmax(axis=1)
             if np.isnan(reach).all():
                 found.extend(own[:, None])
@@ -124,12 +123,11 @@ def _cells_in_reach(anchors: np.ndarray, bar: Column) -> Column:
 
 def _match_within_blocks(placed: DataFrame, matches: int, tasks: int) -> DataFrame:
     """Add `near`: the app's best matches among its neighbours in sort order, best first."""
-    block_rows = _BLOCK_ROWS
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), block_rows):
-                block = batch.slice(start, block_rows)
+            for start in range(0, len(batch), _BLOCK_ROWS):
+                block = batch.slice(start, _BLOCK_ROWS)
                 points = block["shape"].flatten().to_numpy().reshape(len(block), -1)
                 unlike = -points @ points.T
                 np.fill_diagonal(unlike, np.inf)

@@ -37,8 +37,12 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    args = build_parser().parse_args(arguments)
+    parser = build_parser()
+    args = parser.parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("apptally").setLevel(logging.INFO)
-    outcome = args.action(Invocation(build_session(dict(args.conf or ())), args))
+    try:
+        outcome = args.action(Invocation(build_session(dict(args.conf or ())), args))
+    except (FileExistsError, FileNotFoundError, ValueError) as mistake:
+        parser.error(str(mistake))
     print(json.dumps(outcome, default=_as_json))

@@ -1,7 +1,7 @@
 """One function per command. Its docstring is the help text, and its result is printed."""
 
+import inspect
 from collections.abc import Callable
-from datetime import date
 
 from apptally import schema
 from apptally.cli.options import (
@@ -22,11 +22,13 @@ from apptally.cli.options import (
     option,
     path,
 )
+from apptally.functions.times import day_or_today
 from apptally.operators.catalog import DEFAULT_URL_TEMPLATE
 from apptally.plans import collect, ingest, load, maintain, publish
 from apptally.queries.index import named_queries
 from apptally.sources.metrics_table import metrics_table
-from apptally.sources.parquet import read_table, write_output
+from apptally.sources.outputs import write_result
+from apptally.sources.parquet import read_table
 from apptally.sources.staging_csv import write_staging_csv
 from apptally.streaming import fetch_health, follower_changes, new_apps, retry_bursts
 from apptally.streaming import ingest as streamed
@@ -62,8 +64,8 @@ def create_table(run: Invocation):
 @command(CATALOG, PAGES, *TABLE, OUTPUT, DAY)
 def daily_run(run: Invocation):
     """Ingest the pages, then publish the view and the four reports."""
-    inputs = run.documents(CATALOG), run.documents(PAGES)
-    report, _ = publish.ingest_and_report(*inputs, run.daily_table(), run.args.output, run.args.day)
+    inputs = run.documents(CATALOG), run.documents(PAGES), run.target_table()
+    report, _ = publish.ingest_and_report(*inputs, run.args.output, run.args.day)
     return report
 
 
@@ -73,7 +75,7 @@ def ingest_batch(run: Invocation):
     return ingest.ingest_batch(
         run.documents(CATALOG),
         run.documents(PAGES),
-        run.daily_table(),
+        run.target_table(),
         run.args.rejects,
         ids=run.watchlist(),
         max_apps=run.args.max_apps,
@@ -85,7 +87,7 @@ def ingest_batch(run: Invocation):
 def ingest_watchlist(run: Invocation):
     """Extract the pages of hand-picked apps, stage them as CSV and merge them."""
     inputs = run.documents(CATALOG), run.watchlist(), run.documents(PAGES)
-    report, _ = ingest.ingest_watchlist(*inputs, run.daily_table())
+    report, _ = ingest.ingest_watchlist(*inputs, run.target_table())
     return report
 
 
@@ -101,7 +103,7 @@ def worklist(run: Invocation):
     args = run.args
     docs = run.documents(CATALOG)
     work = collect.build_worklists(docs, args.rejects, args.max_apps, args.url_template)
-    return {"rows": write_output(work, args.output)}
+    return {"rows": write_result(work, args.output)}
 
 
 @command(app_ids(required=True), PAGES, OUTPUT, REJECTS)
@@ -120,27 +122,27 @@ def quarantine_pages(run: Invocation):
 @command(RECORDS, *TABLE, REJECTS)
 def load_records(run: Invocation):
     """Type JSON records, stage them as CSV and merge them."""
-    return load.load_records(run.documents(RECORDS), run.daily_table(), run.args.rejects)
+    return load.load_records(run.documents(RECORDS), run.target_table(), run.args.rejects)
 
 
 @command(STAGING, *TABLE, REJECTS)
 def load_staging(run: Invocation):
     """Merge the sound staging files that stopped runs left behind."""
-    return load.load_staging_files(run.documents(STAGING), run.daily_table(), run.args.rejects)
+    return load.load_staging_files(run.documents(STAGING), run.target_table(), run.args.rejects)
 
 
 @command(_STAGED, *TABLE)
 def merge_batches(run: Invocation):
     """Merge staged batches in order, each all or nothing and none twice."""
     staged = read_table(run.spark, run.args.staged, schema.STAGED_METRICS)
-    return load.merge_batches(staged, run.daily_table())
+    return load.merge_batches(staged, run.target_table())
 
 
 @command(_STAGED, *TABLE, REJECTS)
 def merge_if_newer(run: Invocation):
     """Merge staged rows without letting older data replace newer."""
     staged = read_table(run.spark, run.args.staged, schema.STAGED_METRICS)
-    return load.merge_if_newer(staged, run.daily_table(), run.args.rejects)
+    return load.merge_if_newer(staged, run.target_table(), run.args.rejects)
 
 
 @command(*TABLE, OUTPUT)
@@ -195,15 +197,16 @@ def compact(run: Invocation):
 @command(*TABLE)
 def roll_up(run: Invocation):
     """Update TABLE_monthly, one row per app and month. Run it before `expire`."""
+    daily = run.daily_table()
     rollup = run.table(maintain.MONTHLY_ROLLUP, "_monthly")
-    maintain.roll_up_months(run.daily_table().read(), rollup)
+    maintain.roll_up_months(daily.read(), rollup)
     return {"rows": rollup.read().count()}
 
 
 @command(*STREAM, REJECTS, DROP_BLOCKED)
 def stream_pages(run: Invocation):
     """Merge the page files that have landed since the last run."""
-    args, table = run.args, run.daily_table()
+    args, table = run.args, run.target_table()
     pages = run.landed(schema.PAGES)
     streamed.ingest_pages(pages, table, args.progress, args.rejects, args.drop_blocked)
     return {"rows": table.read().count()}
@@ -212,7 +215,7 @@ def stream_pages(run: Invocation):
 @command(*STREAM, REJECTS)
 def stream_records(run: Invocation):
     """Merge the JSON records that have landed since the last run."""
-    records, table = run.landed(schema.SCRAPED_RECORDS), run.daily_table()
+    records, table = run.landed(schema.SCRAPED_RECORDS), run.target_table()
     streamed.load_records(records, table, run.args.progress, run.args.rejects)
     return {"rows": table.read().count()}
 
@@ -236,7 +239,7 @@ def stream_retry_bursts(run: Invocation):
     """Update TABLE and TABLE_attempts from landed pages, and write out the bursts of retries."""
     tables = run.table(retry_bursts.ATTEMPTS, "_attempts"), run.table(retry_bursts.DAILY_BURSTS)
     bursts = retry_bursts.track_retry_bursts(run.landed(schema.PAGES), *tables, run.args.progress)
-    return {"rows": write_output(bursts, run.args.output)}
+    return {"rows": write_result(bursts, run.args.output)}
 
 
 @command(*STREAM)
@@ -250,11 +253,14 @@ def stream_new_apps(run: Invocation):
     option("name", "one of: %(choices)s", choices=sorted(named_queries()), metavar="NAME"),
     path("--data", "folder with one NAME.parquet per input table"),
     OUTPUT,
-    option("--day", "YYYY-MM-DD, for the queries that have a day", type=date.fromisoformat),
+    DAY,
 )
 def query(run: Invocation):
     """Run a named query over a data set, which is left unchanged, and write the result."""
     args = run.args
-    day = {"day": args.day} if args.day else {}
-    result = named_queries()[args.name](run.spark, args.data, **day)
-    return {"rows": write_output(result, args.output)}
+    named = named_queries()[args.name]
+    has_day = "day" in inspect.signature(named).parameters
+    if args.day and not has_day:
+        raise ValueError(f"{args.name} has no day to set")
+    day = {"day": day_or_today(args.day)} if has_day else {}
+    return {"rows": write_result(named(run.spark, args.data, **day), args.output)}

@@ -96,6 +96,11 @@ class Invocation:
         return read_landed(self.spark, self.args.landing, declared, self.args.files_per_increment)
 
     def daily_table(self) -> StoredTable:
+        """The daily table, which must exist."""
+        return metrics_table(self.spark, self.args.table, self.args.location).open(create=False)
+
+    def target_table(self) -> StoredTable:
+        """The daily table, created if this is the first load."""
         return metrics_table(self.spark, self.args.table, self.args.location).open()
 
     def table(self, layout: TableLayout, suffix: str = "") -> StoredTable:

@@ -10,7 +10,7 @@ from apptally.operators import catalog
 from apptally.operators.pages import accepted, failed_pages, observe_apps, rejected
 from apptally.operators.skew import IdSet
 from apptally.scratch import checkpoint_measured
-from apptally.sources.parquet import write_output
+from apptally.sources.outputs import set_aside
 from apptally.sources.record_json import write_error_records, write_records
 
 log = logging.getLogger(__name__)
@@ -40,8 +40,7 @@ def build_worklists(
 ) -> DataFrame:
     """Each document's work list. Documents that cannot be read are listed at `unreadable_path`."""
     worklists = catalog.document_worklists(docs, max_apps, url_template)
-    unreadable = write_output(catalog.unreadable_documents(docs), unreadable_path)
-    log.info("%d unreadable catalog documents are listed in %s", unreadable, unreadable_path)
+    set_aside(catalog.unreadable_documents(docs), unreadable_path)
     return worklists
 
 
@@ -57,6 +56,4 @@ def collect_records(
 
 def quarantine_pages(pages: DataFrame, path: str) -> DataFrame:
     """Store the pages that give no usable record, with HTML and reason, and read them back."""
-    failed = failed_pages(pages)
-    log.info("%d failed pages are quarantined in %s", write_output(failed, path), path)
-    return pages.sparkSession.read.schema(failed.schema).parquet(path)
+    return set_aside(failed_pages(pages), path)

@@ -18,7 +18,7 @@ from apptally.plans.collect import PageCounts, keep_observations
 from apptally.plans.upsert import MergeCounts, upsert, upsert_through_csv
 from apptally.schema import KEY, METRIC_COLUMNS
 from apptally.scratch import checkpoint
-from apptally.sources.parquet import write_output
+from apptally.sources.outputs import set_aside
 from apptally.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -62,9 +62,9 @@ def ingest_batch(
     apps = listed if ids is None else IdSet.of(ids)
     observations, counts = keep_observations(observe_apps(pages, apps, drop_blocked))
     nameless = pages.where(F.col("app_id").isNull()).withColumn("error", F.lit("missing_id"))
-    rejects = write_output(rejected(observations).unionByName(nameless.drop("html")), rejects_path)
+    rejects = set_aside(rejected(observations).unionByName(nameless.drop("html")), rejects_path)
     merged = upsert(table, daily_rows(metric_rows(observations)))
-    report = IngestReport(listed.listed, PageCounts(counts.accepted, rejects), merged)
+    report = IngestReport(listed.listed, PageCounts(counts.accepted, rejects.count()), merged)
     log.info("%s", report)
     return report
 

@@ -14,7 +14,7 @@ from apptally.operators.records import judge_records, split_by_run
 from apptally.operators.skew import IdSet
 from apptally.plans.upsert import MergeCounts, upsert, upsert_through_csv
 from apptally.scratch import checkpoint
-from apptally.sources.parquet import write_output
+from apptally.sources.outputs import set_aside
 from apptally.sources.tables import StoredTable
 
 log = logging.getLogger(__name__)
@@ -33,8 +33,7 @@ class BatchReport:
 def normalize_records(records: DataFrame, rejects_path: str) -> DataFrame:
     """The typed rows of the accepted records. The others are listed, with reasons, at the path."""
     rows, rejects = split_by_run(checkpoint(judge_records(records)))
-    rejected = write_output(rejects, rejects_path)
-    log.info("%d rejected records are listed in %s", rejected, rejects_path)
+    set_aside(rejects, rejects_path)
     return rows
 
 
@@ -50,8 +49,7 @@ def check_staging_files(files: DataFrame, quarantine_path: str) -> DataFrame:
             "content", F.when(F.col("reason").isNotNull(), F.col("content"))
         )
     )
-    rejected = write_output(staging.rejected_files(judged), quarantine_path)
-    log.info("%d staging files are quarantined in %s", rejected, quarantine_path)
+    set_aside(staging.rejected_files(judged), quarantine_path)
     return judged
 
 
@@ -93,6 +91,5 @@ def merge_if_newer(staged: DataFrame, table: StoredTable, keyless_path: str) ->
 
     Rows without a key are set aside at `keyless_path`.
     """
-    keyless = write_output(staged.where(~has_key()), keyless_path)
-    log.info("%d staged rows without a key are set aside in %s", keyless, keyless_path)
+    set_aside(staged.where(~has_key()), keyless_path)
     return upsert(table, daily_rows(staged), only_if_newer=True)

@@ -1,6 +1,5 @@
 """The scheduled day: ingest, then publish the view and the four reports."""
 
-import logging
 from datetime import date
 
 from pyspark.sql import DataFrame
@@ -9,11 +8,10 @@ from apptally.analytics import reports
 from apptally.analytics.trend import follower_trend
 from apptally.functions.times import day_or_today
 from apptally.plans.ingest import IngestReport, ingest_batch
-from apptally.sources.parquet import read_table, write_output
+from apptally.sources.outputs import write_result
+from apptally.sources.parquet import read_table
 from apptally.sources.tables import StoredTable
 
-log = logging.getLogger(__name__)
-
 REPORTS = {
     "top_followers": reports.top_followers,
     "review_satisfaction": reports.review_satisfaction,
@@ -31,7 +29,7 @@ def publish_reports(
     published = {}
     for name, report in REPORTS.items():
         rows, path = report(table.read(), day), f"{output}/{day}/{name}"
-        log.info("%s: %d rows in %s", name, write_output(rows, path), path)
+        write_result(rows, path)
         published[name] = read_table(table.spark, path, rows.schema)
     return published
 

@@ -1,24 +1,30 @@
 """The Spark session that the command line runs on."""
 
-from pyspark import SparkConf
 from pyspark.sql import SparkSession
 
-DEFAULT_SETTINGS = {
-    "spark.app.name": "apptally",
+# Fixed when the session starts.
+START_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column operation makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Applied only where neither the cluster nor the caller has chosen a value.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
+
+def set_default(spark: SparkSession, key: str, value: object) -> None:
+    """Give a session setting a value unless it already has one."""
+    if spark.conf.get(key, None) is None:
+        spark.conf.set(key, value)
 
 
 def build_session(settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or join a session. `settings` and those given to spark-submit beat the defaults."""
-    conf = SparkConf().setAll(list((settings or {}).items()))
-    for key, value in DEFAULT_SETTINGS.items():
-        conf.setIfMissing(key, value)
-    return SparkSession.builder.config(conf=conf).getOrCreate()
+    """Start or join a session. `settings` beat all others."""
+    spark = SparkSession.builder.config(map=START_SETTINGS | (settings or {})).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        set_default(spark, key, value)
+    return spark

@@ -1,6 +1,7 @@
 """The few file operations that Spark has no API for, on any file system Spark can write to."""
 
 import uuid
+from fnmatch import fnmatchcase
 
 from pyspark.sql import SparkSession
 
@@ -29,6 +30,14 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().toString() for status in system.listStatus(location))
 
 
+def check_holds_only(spark: SparkSession, folder: str, pattern: str) -> None:
+    """Keep Spark from overwriting a mistyped path: all visible entries must match `pattern`."""
+    for path in children(spark, folder):
+        name = path.rpartition("/")[2]
+        if not (name.startswith(("_", ".spark-")) or fnmatchcase(name, pattern)):
+            raise FileExistsError(f"refusing to replace {folder}, which holds {name}")
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _resolve(spark, path)

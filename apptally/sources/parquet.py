@@ -1,7 +1,6 @@
-"""Parquet inputs, as tables and as streams, and side outputs."""
+"""Parquet inputs, as tables and as streams."""
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 
@@ -31,10 +30,3 @@ def read_landed(
     if files_per_increment:
         reader = reader.option("maxFilesPerTrigger", files_per_increment)
     return reader.parquet(path)
-
-
-def write_output(rows: DataFrame, path: str) -> int:
-    """Write `rows` as the content of a Parquet folder, and count them on the way."""
-    written = Observation()
-    rows.observe(written, F.count("*").alias("rows")).write.mode("overwrite").parquet(path)
-    return written.get["rows"]

@@ -6,6 +6,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from apptally.functions.times import iso_instant, iso_text
 from apptally.schema import METRICS, RECORD_ERROR_KEY, RECORD_KEYS
+from apptally.sources.outputs import replacing_writer
 
 _RECORD = StructType(
     [
@@ -16,7 +17,7 @@ _RECORD = StructType(
 
 
 def _write_lines(records: DataFrame, path: str) -> None:
-    records.write.mode("overwrite").json(path, encoding="UTF-8", ignoreNullFields=False)
+    replacing_writer(records, path, "json").save(encoding="UTF-8", ignoreNullFields=False)
 
 
 def write_records(observations: DataFrame, path: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql.types import StringType, StructType
 
 from apptally.functions.times import iso_text
 from apptally.schema import METRIC_COLUMNS, METRICS, columns
+from apptally.sources.outputs import replacing_writer
 
 # A file with quoted line breaks cannot be split, so its size bounds the task that loads it.
 ROWS_PER_FILE = 1_000_000
@@ -26,13 +27,13 @@ _DIALECT = {
 def write_staging_csv(metrics: DataFrame, path: str) -> None:
     """Replace the folder's content with `metrics`."""
     rows = metrics.withColumn("scraped_at", iso_text(F.col("scraped_at"))).select(*METRIC_COLUMNS)
-    rows.write.mode("overwrite").options(
+    replacing_writer(rows, path, "csv").save(
         **_DIALECT,
         emptyValue="",
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
         maxRecordsPerFile=ROWS_PER_FILE,
-    ).csv(path)
+    )
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

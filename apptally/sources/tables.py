@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from apptally.session import set_default
 from apptally.sources import filesystem
 from apptally.sources.filesystem import OwnFolder
 
@@ -65,29 +66,33 @@ class StoredTable:
         self.spark, self.name, self.layout = spark, name, layout
         self._sql_name = quoted_name(name)
         self._external_location = location and filesystem.absolute(spark, location)
-        if spark.conf.get(_LISTING_TASKS, None) is None:
-            # Spark would otherwise start a task for every partition just to list its files.
-            spark.conf.set(_LISTING_TASKS, spark.sparkContext.defaultParallelism)
+        # Spark would otherwise start a task for every partition just to list its files.
+        set_default(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
-    def open(self) -> "StoredTable":
-        """Make sure that the table exists, adopting any data already at its location."""
+    def open(self, create: bool = True) -> "StoredTable":
+        """Find the table in the catalog or at its location, or else `create` it empty."""
         if self.spark.catalog.tableExists(self._sql_name):
             return self
-        place = f"LOCATION {_literal(self._external_location)}" if self._external_location else ""
+        location = self._external_location
+        is_in_storage = location and filesystem.exists(self.spark, location)
+        if not (create or is_in_storage):
+            raise FileNotFoundError(f"there is no table {self.name}")
+        place = f"LOCATION {_literal(location)}" if location else ""
         self.spark.sql(
             f"CREATE TABLE {self._sql_name} ({self.layout.schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({self.layout.partition_by}) {place}"
         )
         self._describe_in_catalog()
-        if self._external_location and filesystem.exists(self.spark, self._external_location):
+        if is_in_storage:
             self.spark.catalog.recoverPartitions(self._sql_name)
         return self
 
     def replace(self, rows: DataFrame) -> "StoredTable":
         """Create the table from `rows`, a scan or checkpoint. Nothing of an earlier one remains."""
         writer = self._clustered(rows).write.format("parquet").mode("overwrite")
-        if self._external_location:
-            writer = writer.option("path", self._external_location)
+        if location := self._external_location:
+            filesystem.check_holds_only(self.spark, location, f"{self.layout.partition_by}=*")
+            writer = writer.option("path", location)
         writer = writer.option("partitionOverwriteMode", "static")
         writer.partitionBy(self.layout.partition_by).saveAsTable(self._sql_name)
         self._describe_in_catalog()

@@ -12,7 +12,8 @@ from apptally.operators.records import judge_records, split_by_record
 from apptally.plans.collect import keep_observations
 from apptally.plans.upsert import upsert
 from apptally.scratch import checkpoint
-from apptally.sources.parquet import spread, write_output
+from apptally.sources.outputs import write_result
+from apptally.sources.parquet import spread
 from apptally.sources.tables import StoredTable
 from apptally.streaming.increments import run_until_caught_up
 
@@ -28,7 +29,7 @@ def ingest_pages(
 
     def ingest(increment: DataFrame, number: int) -> None:
         observations, _ = keep_observations(extract_observations(spread(increment), drop_blocked))
-        write_output(rejected(observations), f"{rejects_path}/increment={number}")
+        write_result(rejected(observations), f"{rejects_path}/increment={number}")
         upsert(table, daily_rows(metric_rows(observations)), only_if_newer=True)
 
     run_until_caught_up(pages, progress_path, ingest)
@@ -41,7 +42,7 @@ def load_records(
 
     def load(increment: DataFrame, number: int) -> None:
         rows, rejects = split_by_record(checkpoint(judge_records(spread(increment))))
-        write_output(rejects, f"{rejects_path}/increment={number}")
+        write_result(rejects, f"{rejects_path}/increment={number}")
         upsert(table, daily_rows(rows), only_if_newer=True)
 
     run_until_caught_up(records, progress_path, load)

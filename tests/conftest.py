@@ -3,10 +3,10 @@ import uuid
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
 from apptally.operators import skew
 from apptally.schema import METRICS
+from apptally.session import build_session
 from apptally.sources.metrics_table import metrics_table
 from tests.support import frame
 
@@ -15,16 +15,16 @@ from tests.support import frame
 def spark(tmp_path_factory):
     """A session far from UTC, so that any dependence on its time zone shows."""
     folder = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.sql.warehouse.dir", str(folder / "warehouse"))
-        .config("spark.checkpoint.dir", str(folder / "shared"))
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .getOrCreate()
+    session = build_session(
+        {
+            "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": "America/Los_Angeles",
+            "spark.sql.warehouse.dir": str(folder / "warehouse"),
+            "spark.checkpoint.dir": str(folder / "shared"),
+            "spark.ui.showConsoleProgress": "false",
+        }
     )
     session.sparkContext.setLogLevel("ERROR")
     return session

@@ -99,6 +99,12 @@ def assert_same_rows(actual, expected):
     assert not (extra or missing), f"extra: {extra[:5]}, missing: {missing[:5]}"
 
 
+def runs_in(spark, folder):
+    """What each run set aside in a side output, oldest first."""
+    runs = sorted(Path(folder).glob("run=*"), key=lambda run: run.stat().st_mtime_ns)
+    return [spark.read.parquet(str(run)) for run in runs]
+
+
 def table_folder(table):
     described = table.spark.sql(f"DESCRIBE TABLE EXTENDED {table.name}").collect()
     return Path(urlparse({row[0]: row[1] for row in described}["Location"]).path)

@@ -5,7 +5,7 @@ import pytest
 from apptally.cli import build_parser, main
 from apptally.cli.commands import COMMANDS
 from apptally.sources.raw_files import read_page_files
-from tests.support import catalog_body, page_html, tuples
+from tests.support import catalog_body, metric, page_html, tuples
 
 
 @pytest.fixture
@@ -44,7 +44,7 @@ def test_a_day_from_loose_files_to_reports_and_back_out(run, tmp_path, table_nam
     (saved / "apps.json").write_text(catalog_body((1, "a"), (2, "b")))
     for app in (1, 2, 3):
         (saved / f"{app}.html").write_text(page_html(followers=app), "utf-8")
-    table = "--table", table_name, "--location", tmp_path / "table"
+    table = "--table", table_name, "--location", tmp_path / "app_metrics.parquet"
     inputs = "--catalog-folder", saved, "--pages-folder", saved
 
     assert run("daily-run", *inputs, *table, "--output", out) == {
@@ -54,6 +54,7 @@ def test_a_day_from_loose_files_to_reports_and_back_out(run, tmp_path, table_nam
     }
     assert run("ingest-watchlist", *inputs, *table, "--ids", 3, 9)["succeeded"] == 1
     assert run("report", *table, "--output", out)["top_followers"] == 3
+    assert run("query", "top_followers", "--data", tmp_path, "--output", out / "top") == {"rows": 3}
     run("export-csv", *table, "--output", out / "csv")
     assert run("roll-up", *table) == {"rows": 3}
     assert len(run("delete-day", *table)["removed"]) == 1
@@ -61,6 +62,23 @@ def test_a_day_from_loose_files_to_reports_and_back_out(run, tmp_path, table_nam
     assert restored["inserted"] == 3
 
 
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        ("report --table {table} --output {folder}/out", "there is no table"),
+        ("query review_bombs --data {data} --output {folder}/out --day 2024-01-01", "has no day"),
+        ("query top_followers --data {data} --output {folder}", "refusing to replace"),
+        ("create-table --table {table} --location {folder}", "refusing to replace"),
+    ],
+)
+def test_mistakes_change_nothing(run, capsys, data_root, tmp_path, table_name, line, complaint):
+    (tmp_path / "notes.txt").write_text("not a result")
+    with pytest.raises(SystemExit):
+        run(*line.format(data=data_root / "sf0.001", folder=tmp_path, table=table_name).split())
+    assert complaint in capsys.readouterr().err
+    assert [entry.name for entry in tmp_path.iterdir()] == ["notes.txt"]
+
+
 @pytest.mark.parametrize(
     "line",
     [
@@ -86,14 +104,14 @@ def test_a_day_from_loose_files_to_reports_and_back_out(run, tmp_path, table_nam
     ],
     ids=lambda line: line.split()[0],
 )
-def test_commands_reach_their_jobs(run, data_root, tmp_path, table_name, line):
-    data = data_root / "sf0.001"
+def test_commands_reach_their_jobs(run, data_root, tmp_path, store, line):
+    data, table_name = data_root / "sf0.001", store([metric(770, 30), metric(770, 30)]).name
     filled = line.format(
         data=data,
         catalog=f"--catalog {data}/catalog_docs.parquet",
         pages=f"--pages {data}/page_snapshots.parquet",
         table=f"--table {table_name}",
-        stream=f"--table {table_name} --progress {tmp_path}/progress",
+        stream=f"--table {table_name}_streamed --progress {tmp_path}/progress",
         output=f"--output {tmp_path}/output",
         rejects=f"--rejects {tmp_path}/rejects",
     )

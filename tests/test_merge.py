@@ -9,7 +9,7 @@ from apptally.plans.upsert import MergeCounts, upsert
 from apptally.queries import merges as queries
 from apptally.schema import METRICS, STAGED_METRICS
 from tests import table_model
-from tests.support import assert_same_rows, data_files, frame, metric, read_rows
+from tests.support import assert_same_rows, data_files, frame, metric, read_rows, runs_in
 
 
 def random_rows(chance, count, apps):
@@ -109,7 +109,7 @@ def test_merging_if_newer_ignores_order_and_repeats(spark, store, tmp_path):
     assert counts == MergeCounts()
     assert_same_rows(table.read(), table_model.upsert_newest(stored, parts[0] + parts[1], True))
     keyless = [(1, *row) for row in parts[1] if not table_model.key(row)]
-    assert_same_rows(spark.read.parquet(str(tmp_path)), keyless)
+    assert_same_rows(runs_in(spark, tmp_path)[-1], keyless)
 
 
 def test_stored_batches(spark, data_set):

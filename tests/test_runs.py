@@ -11,8 +11,8 @@ from apptally.plans import ingest, maintain, publish
 from apptally.plans.collect import PageCounts
 from apptally.plans.upsert import MergeCounts
 from apptally.queries import runs as queries
-from apptally.queries.dataset import EXPORT_DAY
 from apptally.queries.catalog import catalog_valid
+from apptally.queries.dataset import EXPORT_DAY
 from apptally.schema import CATALOG_DOCS, COUNTS, METRICS, PAGES, WATCHLIST
 from apptally.sources.tables import StoredTable
 from tests import table_model
@@ -27,6 +27,7 @@ from tests.support import (
     metric,
     page_html,
     read_rows,
+    runs_in,
     tuples,
 )
 
@@ -61,8 +62,8 @@ def test_a_run_reports_its_work_and_can_be_repeated(spark, inputs, store, tmp_pa
     assert first == ingest.IngestReport(4, PageCounts(4, 2), MergeCounts(1, 3, 4))
     assert second.rows == MergeCounts(0, 4, 4)
     assert_same_rows(table.read(), [STORED[0], *(ROW_OF_APP[app] for app in (1, 1, 2, 3))])
-    rejects = spark.read.parquet(str(tmp_path)).select("snapshot_id", "error")
-    assert_same_rows(rejects, [(5, "http_status"), (6, "missing_id")])
+    rejects = [sorted(tuples(run["snapshot_id", "error"])) for run in runs_in(spark, tmp_path)]
+    assert rejects == [[(5, "http_status"), (6, "missing_id")]] * 2
 
 
 def test_a_run_can_be_capped_aimed_or_kept_from_bot_checks(spark, inputs, store, tmp_path):

@@ -12,7 +12,7 @@ from apptally.queries import records as queries
 from apptally.schema import METRIC_COLUMNS, METRICS, STAGING_FILES
 from apptally.sources.staging_csv import read_staging_csv, write_staging_csv
 from tests import table_model
-from tests.support import assert_same_rows, at, frame, metric, read_rows, tuples
+from tests.support import assert_same_rows, at, frame, metric, read_rows, runs_in, tuples
 
 HEADER = ",".join(METRIC_COLUMNS)
 LINE = "1,T,5,,,,2024-01-01T09:00:00Z,2024-01-01"
@@ -107,7 +107,7 @@ def test_the_last_write_wins_and_no_file_is_merged_twice(spark, tmp_path, store,
     second = load.load_staging_files(frame(spark, files, STAGING_FILES), table, quarantine)
     assert (first, second) == (MergeCounts(2, 1, 3), MergeCounts())
     assert_same_rows(table.read(), [metric(1, 1, 7, hour=1), *[metric(None, 1, 5)] * 2])
-    assert_same_rows(spark.read.parquet(quarantine), [(*files[2], "field_count", 2)])
+    assert list(map(tuples, runs_in(spark, quarantine))) == [[(*files[2], "field_count", 2)]] * 2
 
 
 def test_stored_staging_files(spark, data_set):
