@@ -3,8 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from apptally.functions.aggregates import last_known
 from apptally.functions.text import is_known_title
-from apptally.operators.daily import app_history, daily_rows, last_known
+from apptally.operators.daily import app_history, daily_rows
 from apptally.schema import COUNTS, KEY
 
 _MONTH_END_NAMES = ("last_followers", "last_positive", "last_negative", "last_owners")

@@ -28,6 +28,8 @@ _APPS_PER_CELL = 32
 _MAX_CELLS = 16_384
 _BLOCK_ROWS = 1_024
 _APPS_PER_TASK = 200_000
+# Shapes closer than this differ only by floating-point error.
+_SHAPE_PRECISION = 1e-10
 
 
 def similar_growth_apps(
@@ -155,7 +157,8 @@ def _better_matches(
 ) -> DataFrame:
     """All matches of the unsettled apps that clear their `bar` and were not found before."""
     # Apps of one shape are interchangeable: enough to fill a list without the app itself will do.
-    copy_no = F.row_number().over(Window.partitionBy("shape").orderBy("app_id"))
+    same_shape = F.transform("shape", lambda part: F.floor(part / _SHAPE_PRECISION + 0.5))
+    copy_no = F.row_number().over(Window.partitionBy(same_shape).orderBy("app_id"))
     others = (
         apps.withColumn("copy_no", copy_no)
         .where(F.col("copy_no") <= matches + 1)

@@ -6,13 +6,15 @@ earlier batch that was merged. One pass finds those holders as a bit mask per ba
 follow from the masks, and the table is rewritten once instead of once per batch.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from apptally.functions.aggregates import distinct_values
 from apptally.operators.daily import has_key
 from apptally.operators.merge import merge_rows, row_values, rows_per_key, rows_with_values
 from apptally.operators.skew import is_crowded, lookup_join
@@ -24,14 +26,14 @@ BATCHES_PER_PASS = 62
 _TABLE_BIT = 1
 
 
-def batch_groups(staged: DataFrame) -> Iterator[list[int]]:
-    """The batch ids in ascending order, in groups that one pass can resolve."""
-    waiting = staged.select("batch_id").distinct()
-    while group := [row.batch_id for row in waiting.orderBy("batch_id").take(BATCHES_PER_PASS)]:
-        yield group
+def batch_groups(staged: DataFrame) -> Iterator[dict[int, set[date | None]]]:
+    """The batches in ascending order, each with its days, in groups that one pass can resolve."""
+    waiting = staged.groupBy("batch_id").agg(distinct_values("scrape_date"))
+    while group := waiting.orderBy("batch_id").take(BATCHES_PER_PASS):
+        yield {batch_id: set(days) for batch_id, days in group}
         if len(group) < BATCHES_PER_PASS:
             return
-        waiting = waiting.where(F.col("batch_id") > group[-1])
+        waiting = waiting.where(F.col("batch_id") > group[-1].batch_id)
 
 
 @dataclass(frozen=True)
@@ -48,7 +50,7 @@ class BatchSequence:
 
     @classmethod
     def resolve(
-        cls, staged: DataFrame, batch_ids: Sequence[int], stored_keys: DataFrame
+        cls, staged: DataFrame, batch_ids: Collection[int], stored_keys: DataFrame
     ) -> "BatchSequence":
         """Decide on `batch_ids`, in ascending order, against `rows_per_key` of the table."""
         staged = staged.where(F.col("batch_id").isin(list(batch_ids)))
@@ -80,10 +82,6 @@ class BatchSequence:
         founding = self._with_founder().where(has_key() & (F.col("batch_id") == F.col("founder")))
         return founding.select(*KEY, F.col("staged_rows").alias("stored_rows"))
 
-    def merged_rows(self) -> DataFrame:
-        """The staged rows of the batches that are not refused."""
-        return self.staged.where(self._is_merged())
-
     def apply_to(self, stored: DataFrame) -> DataFrame:
         """The stored rows after all batches, each with its `merge_action`."""
         per_key = self.tallies.where(self._is_merged() & has_key()).groupBy(*KEY)
@@ -95,7 +93,7 @@ class BatchSequence:
         updates = effects.where(~F.col("is_new")).select(*KEY, "last.values.*")
 
         # A new key gets all the rows of its first batch; a later batch then overwrites them.
-        rows = self.merged_rows()
+        rows = self.staged.where(self._is_merged())
         crowded = is_crowded(rows, "app_id")
         of_new_keys = lookup_join(rows, effects.where("is_new"), KEY, "inner", crowded)
         founding = of_new_keys.where(F.col("batch_id") == F.col("first_batch"))
@@ -124,7 +122,8 @@ class BatchSequence:
         )
 
 
-def _merged_ids(tallies: DataFrame, batch_ids: Sequence[int]) -> list[int]:
+def _merged_ids(tallies: DataFrame, batch_ids: Collection[int]) -> list[int]:
+    """The batches none of whose repeated keys is in the table or in an earlier merged batch."""
     if not batch_ids:
         return []
     bits = {batch_id: _TABLE_BIT << turn for turn, batch_id in enumerate(batch_ids, start=1)}

@@ -16,11 +16,6 @@ def has_any_count() -> Column:
     return F.coalesce(*COUNTS).isNotNull()
 
 
-def last_known(column: str, time: str) -> Column:
-    """Aggregate: `column` where it is last non-null by `time`; the greater on equal times."""
-    return F.max(F.when(F.col(column).isNotNull(), F.struct(time, column)))[column]
-
-
 def greatest_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """For each `key`, the whole row that is greatest in `order`, nulls lowest.
 

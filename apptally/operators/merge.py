@@ -3,7 +3,8 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from apptally.operators.daily import daily_rows, has_key, last_known
+from apptally.functions.aggregates import last_known
+from apptally.operators.daily import daily_rows, has_key
 from apptally.operators.skew import is_crowded, lookup_join
 from apptally.schema import COUNTS, FIELDS, KEY, METRIC_COLUMNS, RECENCY
 

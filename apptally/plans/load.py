@@ -1,8 +1,11 @@
 """The saving side of a run: collected records, staging files and staged rows into the table."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
+from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -72,17 +75,24 @@ def merge_batches(staged: DataFrame, table: StoredTable) -> list[BatchReport]:
     """
     waiting = IdSet.of(table.receipts("batch_id"), "batch_id").drop(staged)
     reports = []
-    for batch_ids in batch_groups(waiting):
-        rows = staged.where(F.col("batch_id").isin(batch_ids))
-        stored_keys = rows_per_key(table.read_for_update(table.partitions_of(rows)))
-        sequence = BatchSequence.resolve(rows, batch_ids, stored_keys)
-        if sequence.merged_ids:
-            stored = table.read(table.partitions_of(sequence.merged_rows()))
-            receipts = sequence.merged_rows().select("batch_id").distinct()
-            table.replace_partitions(sequence.apply_to(stored), receipts)
-        for outcome in sorted(sequence.outcomes().collect()):
-            reports.append(BatchReport(**outcome.asDict()))
-            log.info("%s: %s", table.name, reports[-1])
+    for days_of_batch in batch_groups(waiting):
+        reports += _merge_group(staged, days_of_batch, table)
+    return reports
+
+
+def _merge_group(
+    staged: DataFrame, days_of_batch: dict[int, set[date | None]], table: StoredTable
+) -> list[BatchReport]:
+    def touched_by(batch_ids: Iterable[int]) -> DataFrame:
+        return table.read_for_update({day for batch in batch_ids for day in days_of_batch[batch]})
+
+    sequence = BatchSequence.resolve(staged, days_of_batch, rows_per_key(touched_by(days_of_batch)))
+    if merged_ids := sequence.merged_ids:
+        receipts = table.spark.createDataFrame(pa.table({"batch_id": merged_ids}))
+        table.replace_partitions(sequence.apply_to(touched_by(merged_ids)), receipts)
+    reports = [BatchReport(**row.asDict()) for row in sorted(sequence.outcomes().collect())]
+    for report in reports:
+        log.info("%s: %s", table.name, report)
     return reports
 
 

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from apptally.functions.aggregates import distinct_values
 from apptally.operators.daily import daily_rows
 from apptally.operators.merge import merge_rows
 from apptally.scratch import checkpoint_measured, scratch_folder
@@ -44,11 +45,10 @@ def upsert(
     receipts: DataFrame | None = None,
 ) -> MergeCounts:
     """Merge `rows`, which must not repeat a key. Without rows the table is not touched."""
-    rows, seen = checkpoint_measured(rows, days=F.collect_set(F.struct("scrape_date")))
-    days = [day for (day,) in seen["days"]]
-    if not days:
+    rows, seen = checkpoint_measured(rows, days=distinct_values("scrape_date"))
+    if not seen["days"]:
         return MergeCounts()
-    merged = merge_rows(table.read_for_update(days), rows, only_if_newer)
+    merged = merge_rows(table.read_for_update(seen["days"]), rows, only_if_newer)
     return store_merged(table, merged, receipts)
 
 

@@ -9,7 +9,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from apptally.scratch import checkpoint
+from apptally.functions.aggregates import distinct_values
+from apptally.scratch import checkpoint_measured
 from apptally.sources.tables import Partition, StoredTable
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
@@ -50,8 +51,8 @@ def fold_into(
     table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> list[Partition]:
     """Replace the partitions that `rows` touch by `combine` of them and `rows`, and list those."""
-    rows = checkpoint(combine(rows))
-    touched = table.partitions_of(rows)
-    if touched:
+    partitions = distinct_values(table.layout.partition_by)
+    rows, seen = checkpoint_measured(combine(rows), partitions=partitions)
+    if touched := seen["partitions"]:
         table.replace_partitions(combine(table.read_for_update(touched).unionByName(rows)))
     return touched
