@@ -8,10 +8,10 @@ from apptally.functions.text import SPACE, empty_to_null
 # What the letter after a displayed number multiplies it by.
 SUFFIX_FACTORS = {"K": 1e3, "M": 1e6, "B": 1e9}
 
-_LEAD = r"\A[^0-9.,]*+"
+BEFORE_NUMBER = r"\A[^0-9.,]*+"
 # The first run of digits, dots and commas, provided that it has a digit and at most one dot.
-_NUMBER = rf"{_LEAD}(?=[.,]*+[0-9])([0-9,]*+\.?+[0-9,]*+)(?!\.)"
-_AFTER_NUMBER = rf"{_LEAD}[0-9.,]++{SPACE}*+(.)"
+_NUMBER = rf"{BEFORE_NUMBER}(?=[.,]*+[0-9])([0-9,]*+\.?+[0-9,]*+)(?!\.)"
+_AFTER_NUMBER = rf"{BEFORE_NUMBER}[0-9.,]++{SPACE}*+(.)"
 
 
 def displayed_count(text: Column) -> Column:

@@ -14,14 +14,17 @@ from apptally.functions.times import iso_instant, utc_date
 from apptally.operators.skew import IdSet
 from apptally.schema import COUNTS, METRIC_COLUMNS, RECORD_ERROR_KEY, RECORD_KEYS
 
+# Why a record is rejected on its own, in the order in which the reasons are tested.
+RECORD_FAULTS = ("bad_json", "error_record", "missing_id", "bad_time")
+
 _IDENTITY = ("record_id", "run_id")
 
 
 def judge_records(records: DataFrame) -> DataFrame:
     """Each record's ids, its eight typed columns and the `reason` to reject it, if any.
 
-    The reason is the first of `bad_json` (no JSON object), `error_record`, `missing_id` and
-    `bad_time`. A count that is no JSON integer is null and rejects nothing.
+    The reason is one of `RECORD_FAULTS`; anything but a JSON object is `bad_json`. A count that
+    is no JSON integer is null and rejects nothing.
     """
 
     def member(column: str) -> Column:

@@ -1,12 +1,21 @@
-"""Queries that check the daily table."""
+"""Queries that check the daily table and its inputs."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from apptally.analytics import table_audit
-from apptally.queries.common_sql import DAILY_ROWS, FOUR_COUNTS, HAS_KEY, TODAY, utc_date
+from apptally.analytics import input_audit, table_audit
+from apptally.queries.common_sql import (
+    DAILY_ROWS,
+    FOUR_COUNTS,
+    HAS_KEY,
+    TODAY,
+    VALID_ENTRIES,
+    utc_date,
+)
 from apptally.queries.dataset import EXPORT_DAY, documents, table
+from apptally.queries.records import ACCEPTED_RECORDS
+from apptally.schema import COUNT_OF_TEXT
 
 
 def metrics_quality_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -65,3 +74,51 @@ def reconcile_pages_with_table(spark: SparkSession, folder: str) -> DataFrame:
     """Lost or stale writes, found by comparing the daily table with the archived pages."""
     pages = documents(spark, folder, "page_snapshots")
     return table_audit.reconcile(pages, table(spark, folder, "app_metrics"))
+
+
+def watchlist_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Which watchlist entries are empty, repeated, mistyped, never fetched or always failing."""
+    return input_audit.watchlist_check(
+        table(spark, folder, "watchlist"),
+        documents(spark, folder, "catalog_docs"),
+        table(spark, folder, "page_snapshots"),
+    )
+
+
+WATCHLIST_CHECK_SQL = f"""
+WITH facts AS (
+    SELECT entry_id, app_id,
+        EXISTS (FROM {VALID_ENTRIES} listed WHERE listed.app_id = own.app_id) AS is_listed,
+        (SELECT count(*) FROM page_snapshots WHERE app_id = own.app_id) AS pages,
+        (SELECT count(fetched_at) FROM page_snapshots
+            WHERE app_id = own.app_id AND status = 200 AND html <> '') AS accepted_pages
+    FROM watchlist own
+)
+SELECT *,
+    CASE WHEN app_id IS NULL THEN 'missing_id'
+        WHEN entry_id > min(entry_id) OVER (PARTITION BY app_id) THEN 'repeated'
+        WHEN pages = 0 AND NOT is_listed THEN 'unknown_app' WHEN pages = 0 THEN 'never_fetched'
+        WHEN accepted_pages = 0 THEN 'always_failed' ELSE 'ok' END AS finding
+FROM facts
+"""
+
+
+def run_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each collecting run's records by fault, and whether the run can be loaded."""
+    return input_audit.run_outcomes(documents(spark, folder, "scraped_records"))
+
+
+RUN_OUTCOMES_SQL = f"""
+SELECT run_id, count(*) AS records, count(scraped_at) AS sound,
+    count(*) FILTER (json_type(record) IS DISTINCT FROM 'OBJECT') AS bad_json,
+    count(record ->> '$."エラー"') AS error_record,
+    records - bad_json - error_record - count(app_id) AS missing_id,
+    count(app_id) - sound AS bad_time, bad_time > 0 AS is_failed, if(is_failed, 0, sound) AS loaded
+FROM (SELECT *, try_cast(payload AS JSON) AS record FROM scraped_records)
+LEFT JOIN {ACCEPTED_RECORDS} USING (record_id, run_id) GROUP BY run_id
+"""
+
+
+def count_text_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """How often displayed counts are read soundly, not at all, or probably wrong."""
+    return input_audit.count_text_audit(documents(spark, folder, "field_texts"), [*COUNT_OF_TEXT])

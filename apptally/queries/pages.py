@@ -8,15 +8,9 @@ from apptally.operators.skew import IdSet
 from apptally.plans import collect
 from apptally.queries.common_sql import IS_CHALLENGE, SPACE, VALID_ENTRIES
 from apptally.queries.dataset import Sandbox, documents, table
+from apptally.schema import COUNT_OF_TEXT
 from apptally.sources.record_json import read_records
 
-_COUNT_OF_TEXT = {
-    "followers_text": "current_followers",
-    "positive_text": "positive_reviews",
-    "negative_text": "negative_reviews",
-    "owners_text": "owner_estimation",
-}
-
 
 def _pages(spark: SparkSession, folder: str) -> DataFrame:
     return documents(spark, folder, "page_snapshots")
@@ -100,7 +94,7 @@ def collect_records(spark: SparkSession, folder: str) -> DataFrame:
 
 def normalize_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Counts as pages display them, turned into whole numbers."""
-    return pages.normalize_counts(documents(spark, folder, "field_texts"), _COUNT_OF_TEXT)
+    return pages.normalize_counts(documents(spark, folder, "field_texts"), COUNT_OF_TEXT)
 
 
 def _displayed_count_sql(text: str, count: str) -> str:
@@ -112,7 +106,7 @@ def _displayed_count_sql(text: str, count: str) -> str:
 
 NORMALIZE_COUNTS_SQL = f"""
 SELECT capture_id, app_id,
-    {", ".join(_displayed_count_sql(text, count) for text, count in _COUNT_OF_TEXT.items())}
+    {", ".join(_displayed_count_sql(text, count) for text, count in COUNT_OF_TEXT.items())}
 FROM field_texts
 """
 

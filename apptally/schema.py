@@ -59,6 +59,12 @@ FIELD_TEXTS = columns(
     negative_text=StringType(),
     owners_text=StringType(),
 )
+COUNT_OF_TEXT = {
+    "followers_text": "current_followers",
+    "positive_text": "positive_reviews",
+    "negative_text": "negative_reviews",
+    "owners_text": "owner_estimation",
+}
 SCRAPED_RECORDS = columns(record_id=LongType(), run_id=LongType(), payload=StringType())
 STAGING_FILES = columns(file_id=LongType(), staged_at=TimestampType(), content=StringType())
 STAGED_METRICS = StructType([StructField("batch_id", LongType()), *METRICS.fields])
