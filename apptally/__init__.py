@@ -1,3 +1,11 @@
 """Spark jobs that turn stored game pages into a daily metrics table and report on it."""
 
+import sys
+
+from pyspark import cloudpickle
+
 __version__ = "0.1.0"
+
+# The few functions that run on executors travel with their task, so executors need not have this
+# package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

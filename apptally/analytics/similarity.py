@@ -1,19 +1,21 @@
 """For each app, the apps whose daily follower changes correlate best with its own.
 
 Centred and scaled to length 1, an app's changes are a point on a sphere, its shape, and the
-correlation of two apps is the dot product of their shapes. Fixed anchors divide the sphere into
-cells. The search has two steps:
+correlation of two apps is the dot product of their shapes. A bounded sample of the shapes, the
+anchors, divides the sphere into cells that hold about equally many apps, however the apps are
+clustered. The search has two steps:
 
 1. Apps are sorted by cell and compared within short blocks of that order. This settles every app
    whose matches are so good that no other could beat them by more than the tolerance. The more
    apps there are, the larger the share that is settled here.
-2. Each remaining app is joined to exactly those cells that could hold such a better match.
+2. Each remaining app is joined to just those cells that could hold such a better match.
 
 So every reported correlation is within the tolerance of the true best at its place.
 """
 
 from collections.abc import Iterator
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +30,12 @@ _APPS_PER_CELL = 32
 _MAX_CELLS = 16_384
 _BLOCK_ROWS = 1_024
 _APPS_PER_TASK = 200_000
-# Shapes closer than this differ only by floating-point error.
+# How many shapes are held against all anchors at once.
+_ANCHOR_ROWS = 128
+# Shapes, and distances, closer than this differ only by floating-point error.
 _SHAPE_PRECISION = 1e-10
+_DISTANCE_PRECISION = 1e-7
+_PLACED = "app_id bigint, shape array<double>, cell bigint, offset double"
 
 
 def similar_growth_apps(
@@ -44,29 +50,27 @@ def similar_growth_apps(
     An app takes part if it has followers on all those dates and its changes are not all equal.
     Correlations are always exact; with a `tolerance` of 0 the choice of matches is too.
     """
-    shapes, totals = checkpoint_measured(
-        _shapes(metrics, day_or_today(day), days), apps=F.count("*")
-    )
-    anchors = _anchors(min(1 + totals["apps"] // _APPS_PER_CELL, _MAX_CELLS), days)
-    placed = shapes.withColumn("cell", _cells_in_reach(anchors, F.lit(None).cast("double"))[0])
+    shapes = _shapes(metrics, day_or_today(day), days)
+    shapes, totals = checkpoint_measured(shapes, apps=F.count("*"))
+    anchors = _anchors(shapes, min(1 + totals["apps"] // _APPS_PER_CELL, _MAX_CELLS))
     # The work per byte is high, so Spark must not choose the number of tasks by size.
     cores = metrics.sparkSession.sparkContext.defaultParallelism
     tasks = max(1 + totals["apps"] // _APPS_PER_TASK, min(cores, totals["apps"] // _BLOCK_ROWS))
-    tried = checkpoint(_match_within_blocks(placed, matches, tasks))
-
-    bar = F.coalesce(F.get("near", matches - 1)["correlation"] + tolerance, F.lit(-2.0))
-    tried = tried.withColumn("bar", bar)
-    is_settled = F.col("bar") >= 1
-    settled = tried.where(is_settled).select("app_id", F.posexplode("near"))
-    unsettled = tried.where(~is_settled)
+    apps = checkpoint(_with_near(_with_cell(shapes, anchors), matches, tasks))
+
+    # An app with too few matches so far gets a `worst` that every correlation beats.
+    apps = apps.withColumn("worst", F.nvl(F.get("near", matches - 1)["correlation"], F.lit(-9.0)))
+    is_settled = F.col("worst") + tolerance >= 1
+    settled = apps.where(is_settled).select("app_id", F.posexplode("near").alias("index", "match"))
+    unsettled = apps.where(~is_settled)
+    cells = _cells_to_search(anchors, _radii(apps, len(anchors)), matches, tolerance)
     candidates = unsettled.select("app_id", F.inline("near")).unionByName(
-        _better_matches(unsettled, tried, anchors, matches)
+        _better_matches(unsettled.withColumn("cell", F.explode(cells)), apps, days, matches)
     )
     best_first = Window.partitionBy("app_id").orderBy(F.desc("correlation"), "similar_app_id")
-    return settled.select("app_id", (F.col("pos") + 1).alias("place"), "col.*").unionByName(
-        candidates.withColumn("place", F.row_number().over(best_first)).where(
-            F.col("place") <= matches
-        )
+    placed = candidates.withColumn("place", F.row_number().over(best_first))
+    return settled.select("app_id", (F.col("index") + 1).alias("place"), "match.*").unionByName(
+        placed.where(F.col("place") <= matches)
     )
 
 
@@ -89,73 +93,105 @@ def _shapes(metrics: DataFrame, day: date, days: int) -> DataFrame:
     )
 
 
-def _anchors(count: int, days: int) -> np.ndarray:
-    """Shapes spread evenly at random, the same in every run."""
-    anchors = np.random.default_rng(0).normal(size=(count, days))
-    anchors -= anchors.mean(axis=1, keepdims=True)
-    return anchors / np.linalg.norm(anchors, axis=1, keepdims=True)
+def _anchors(shapes: DataFrame, count: int) -> np.ndarray:
+    """The different shapes of `count` apps, numbered so that close numbers tend to lie close."""
+    sample = shapes.orderBy(F.xxhash64("app_id")).select("shape").take(count)
+    anchors = np.array(list(dict.fromkeys(tuple(row.shape) for row in sample)), ndmin=2)
+    regions = anchors[: 1 + len(anchors) * _APPS_PER_CELL // _BLOCK_ROWS]
+    return anchors[(anchors @ regions.T).argmax(axis=1).argsort(kind="stable")]
+
+
+def _radii(apps: DataFrame, cells: int) -> np.ndarray:
+    """How far from its anchor each cell's farthest app lies."""
+    radii = dict(apps.groupBy("cell").agg(F.max("offset")).collect())
+    return np.array([radii.get(cell, 0.0) for cell in range(cells)])
+
+
+def _points(shapes: pa.Array) -> np.ndarray:
+    return shapes.flatten().to_numpy().reshape(len(shapes), -1)
+
+
+def _slices(length: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
+def _parts(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
+    return (batch[rows] for batch in batches for rows in _slices(len(batch), size))
 
 
-def _cells_in_reach(anchors: np.ndarray, bar: Column) -> Column:
-    """The cells that can hold a correlation above `bar` with the row's shape; its own for null.
+def _distance(correlation: np.ndarray) -> np.ndarray:
+    return np.sqrt(np.maximum(2 - 2 * correlation, 0))
 
-    A cell is out of reach if the plane halfway between its anchor and the shape's own anchor is
-    farther away than such a match could be.
+
+def _with_cell(shapes: DataFrame, anchors: np.ndarray) -> DataFrame:
+    """Add `cell`, the number of the nearest anchor, and `offset`, the distance to it."""
+
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _parts(batches, _ANCHOR_ROWS):
+            closeness = _points(part["shape"]) @ anchors.T
+            part = part.append_column("cell", pa.array(closeness.argmax(axis=1)))
+            yield part.append_column("offset", pa.array(_distance(closeness.max(axis=1))))
+
+    return shapes.mapInArrow(place, _PLACED)
+
+
+def _cells_to_search(
+    anchors: np.ndarray, radii: np.ndarray, matches: int, tolerance: float
+) -> Column:
+    """The cells in which an app must look to be sure of its matches, given its `worst` so far.
+
+    It always searches the cells of its nearest anchors. Anchors are apps, so these alone give it
+    a full list, and only what beats that list by the tolerance is within its reach. A cell is out
+    of reach if its radius says so, or the plane halfway between its anchor and the nearest one.
     """
 
-    @F.arrow_udf("array<int>")
-    def cells(shapes: pa.Array, bars: pa.Array) -> pa.Array:
-        points = shapes.flatten().to_numpy().reshape(-1, anchors.shape[1])
-        reaches = np.sqrt(2 - 2 * bars.to_numpy(zero_copy_only=False))
+    @F.arrow_udf("array<bigint>")
+    def cells_to_search(shapes: pa.Array, worst: pa.Array) -> pa.Array:
         found = []
-        for start in range(0, len(points), _BLOCK_ROWS):
-            reach = reaches[start : start + _BLOCK_ROWS, None]
-            closeness = points[start : start + _BLOCK_ROWS] @ anchors.T
-            own = closeness.argmax(axis=1)
-            if np.isnan(reach).all():
-                found.extend(own[:, None])
-                continue
-            apart = np.sqrt(np.maximum(2 - 2 * anchors[own] @ anchors.T, 0))
-            behind = closeness.max(axis=1, keepdims=True) - closeness
-            found.extend(map(np.flatnonzero, behind <= reach * apart + 1e-9))
-        return pa.array(found, pa.list_(pa.int32()))
-
-    return cells("shape", bar)
-
-
-def _match_within_blocks(placed: DataFrame, matches: int, tasks: int) -> DataFrame:
-    """Add `near`: the app's best matches among its neighbours in sort order, best first."""
+        for rows in _slices(len(shapes), _ANCHOR_ROWS):
+            closeness = _points(shapes[rows]) @ anchors.T
+            assured = np.full((len(closeness), 1), -np.inf)
+            if len(anchors) > matches:
+                assured = np.partition(closeness, -1 - matches, axis=1)[:, [-1 - matches]]
+            bar = np.maximum(assured, worst[rows].to_numpy()[:, None]) + tolerance
+            reach = _distance(bar) + _DISTANCE_PRECISION
+            anchors_apart = _distance(anchors[closeness.argmax(axis=1)] @ anchors.T)
+            behind = closeness.max(axis=1, keepdims=True) - closeness - _SHAPE_PRECISION
+            in_reach = (_distance(closeness) - radii <= reach) & (behind <= reach * anchors_apart)
+            found.extend(map(np.flatnonzero, in_reach | (closeness >= assured)))
+        return pa.array(found, pa.list_(pa.int64()))
+
+    return cells_to_search("shape", "worst")
+
+
+def _match_blocks(batches: Iterator[pa.RecordBatch], matches: int) -> Iterator[pa.RecordBatch]:
+    for block in _parts(batches, _BLOCK_ROWS):
+        points = _points(block["shape"])
+        unlike = -points @ points.T
+        np.fill_diagonal(unlike, np.inf)
+        kept = min(matches, len(block) - 1)
+        rows = np.arange(len(block))[:, None]
+        best = np.argpartition(unlike, kept, axis=1)[:, :kept]
+        best = best[rows, unlike[rows, best].argsort(axis=1)]
+        ids, correlations = block["app_id"].to_numpy()[best], -unlike[rows, best].clip(-1, 1)
+        found = pa.StructArray.from_arrays(
+            [ids.ravel(), correlations.ravel()], names=["similar_app_id", "correlation"]
+        )
+        offsets = np.arange(len(block) + 1, dtype=np.int32) * kept
+        yield block.append_column("near", pa.ListArray.from_arrays(offsets, found))
 
-    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, len(batch), _BLOCK_ROWS):
-                block = batch.slice(start, _BLOCK_ROWS)
-                points = block["shape"].flatten().to_numpy().reshape(len(block), -1)
-                unlike = -points @ points.T
-                np.fill_diagonal(unlike, np.inf)
-                kept = min(matches, len(block) - 1)
-                rows = np.arange(len(block))[:, None]
-                best = np.argpartition(unlike, kept, axis=1)[:, :kept]
-                best = best[rows, unlike[rows, best].argsort(axis=1)]
-                ids, correlations = block["app_id"].to_numpy()[best], -unlike[rows, best]
-                found = pa.StructArray.from_arrays(
-                    [ids.ravel(), correlations.clip(-1, 1).ravel()],
-                    names=["similar_app_id", "correlation"],
-                )
-                offsets = np.arange(len(block) + 1, dtype=np.int32) * kept
-                yield block.append_column("near", pa.ListArray.from_arrays(offsets, found))
 
+def _with_near(apps: DataFrame, matches: int, tasks: int) -> DataFrame:
+    """Add `near`: the app's best matches among its neighbours in sort order, best first."""
     # The id is part of the order so that a crowd of equal shapes is split among tasks.
     order = ("cell", "shape", "app_id")
+    ordered = apps.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
     near = "near array<struct<similar_app_id: bigint, correlation: double>>"
-    ordered = placed.select(*order).repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    return ordered.mapInArrow(match, f"cell int, shape array<double>, app_id bigint, {near}")
+    return ordered.mapInArrow(partial(_match_blocks, matches=matches), f"{_PLACED}, {near}")
 
 
-def _better_matches(
-    unsettled: DataFrame, apps: DataFrame, anchors: np.ndarray, matches: int
-) -> DataFrame:
-    """All matches of the unsettled apps that clear their `bar` and were not found before."""
+def _better_matches(probes: DataFrame, apps: DataFrame, days: int, matches: int) -> DataFrame:
+    """For each probing app, the apps in the probed `cell` that beat its `worst` and are new."""
     # Apps of one shape are interchangeable: enough to fill a list without the app itself will do.
     same_shape = F.transform("shape", lambda part: F.floor(part / _SHAPE_PRECISION + 0.5))
     copy_no = F.row_number().over(Window.partitionBy(same_shape).orderBy("app_id"))
@@ -164,17 +200,12 @@ def _better_matches(
         .where(F.col("copy_no") <= matches + 1)
         .select("cell", F.col("app_id").alias("similar_app_id"), F.col("shape").alias("other"))
     )
-    probes = unsettled.select(
-        "app_id",
-        "shape",
-        "bar",
-        F.array_append("near.similar_app_id", F.col("app_id")).alias("known"),
-        F.explode(_cells_in_reach(anchors, F.col("bar"))).alias("cell"),
-    )
-    product = sum(F.col("shape")[at] * F.col("other")[at] for at in range(anchors.shape[1]))
+    known = F.array_append("near.similar_app_id", F.col("app_id")).alias("known")
+    product = sum(F.col("shape")[place] * F.col("other")[place] for place in range(days))
     correlation = F.greatest(F.lit(-1.0), F.least(F.lit(1.0), product))
     return (
-        probes.join(others, "cell")
-        .where((product > F.col("bar")) & ~F.array_contains("known", F.col("similar_app_id")))
+        probes.select("app_id", "shape", "worst", "cell", known)
+        .join(others, "cell")
+        .where((product > F.col("worst")) & ~F.array_contains("known", F.col("similar_app_id")))
         .select("app_id", "similar_app_id", correlation.alias("correlation"))
     )

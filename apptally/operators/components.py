@@ -22,35 +22,30 @@ def component_roots(pairs: DataFrame) -> DataFrame:
     """
     links = pairs.toDF("node", "other")
     while True:
-        links = checkpoint(_shorten_chains(links.distinct()))
+        links = checkpoint(links.distinct().mapInArrow(_shorten_chains, links.schema))
         if _is_settled(links):
             return links.withColumnRenamed("other", "root")
         links = _star_steps(links)
 
 
-def _shorten_chains(links: DataFrame) -> DataFrame:
-    """Within each batch of links, link every node straight to the least one it leads to."""
+def _root(parents: dict[int, int], node: int) -> int:
+    while node in parents:
+        parent = parents[node]
+        parents[node] = parents.get(parent, parent)
+        node = parent
+    return node
 
-    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parents: dict[int, int] = {}
 
-        def root(node: int) -> int:
-            while node in parents:
-                parent = parents[node]
-                parents[node] = parents.get(parent, parent)
-                node = parent
-            return node
-
-        for batch in batches:
-            parents.clear()
-            for ends in zip(*(column.to_pylist() for column in batch.columns)):
-                least, greatest = sorted(map(root, ends))
-                if least != greatest:
-                    parents[greatest] = least
-            stars = {"node": list(parents), "other": list(map(root, parents))}
-            yield pa.RecordBatch.from_pydict(stars, batch.schema)
-
-    return links.mapInArrow(shorten, links.schema)
+def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Within each batch of links, link every node straight to the least one it leads to."""
+    for batch in batches:
+        parents: dict[int, int] = {}
+        for ends in zip(*(column.to_pylist() for column in batch.columns)):
+            least, greatest = sorted(_root(parents, end) for end in ends)
+            if least != greatest:
+                parents[greatest] = least
+        stars = {"node": list(parents), "other": [_root(parents, node) for node in parents]}
+        yield pa.RecordBatch.from_pydict(stars, batch.schema)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:

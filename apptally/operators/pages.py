@@ -3,7 +3,6 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
@@ -17,9 +16,6 @@ from apptally.operators.skew import IdSet
 from apptally.schema import COUNTS, FIELDS, NO_TITLE
 from apptally.scratch import checkpoint
 
-# The rules travel with the task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(markup)
-
 # Lower-case phrases by which a bot check gives itself away.
 CHALLENGE_PHRASES = ("cloudflare", "checking your browser")
 # What separates the estimate of owners from its margin.
@@ -66,12 +62,11 @@ def _with_rule_texts(pages: DataFrame, html: Column, rules: list[markup.Rule]) -
     carried = pages.drop("html").schema
     schema = StructType([*carried, *(StructField(rule.__name__, StringType()) for rule in rules)])
     names = schema.fieldNames()
-    read_page = markup.read_page
 
     def read_pages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
             *others, contents = batch.columns
-            found = [read_page(content.as_py(), rules) for content in contents]
+            found = [markup.read_page(content.as_py(), rules) for content in contents]
             texts = [pa.array(column, pa.string()) for column in zip(*found)]
             yield pa.RecordBatch.from_arrays([*others, *texts], names=names)
 
@@ -79,16 +74,17 @@ def _with_rule_texts(pages: DataFrame, html: Column, rules: list[markup.Rule]) -
 
 
 def _field_value(field: str) -> Column:
-    text = F.col(_RULE_OF_FIELD[field].__name__)
+    """A field, read from the text that its rule found."""
+    text, bar = F.col(_RULE_OF_FIELD[field].__name__), F.lit("|")
     if field == "title_name":
         return F.coalesce(text, F.lit(NO_TITLE))
-    if field == "owner_estimation":
-        text = F.substring_index(text, MARGIN_SEPARATOR, 1)
-    elif field != "current_followers":
-        bar = F.lit("|")
-        place = F.lit(1 if field == "positive_reviews" else 2)
-        text = F.when(text.contains(bar), F.split_part(text, bar, place))
-    return displayed_count(text)
+    shown = {
+        "current_followers": text,
+        "positive_reviews": F.when(text.contains(bar), F.split_part(text, bar, F.lit(1))),
+        "negative_reviews": F.split_part(text, bar, F.lit(2)),
+        "owner_estimation": F.substring_index(text, MARGIN_SEPARATOR, 1),
+    }
+    return displayed_count(shown[field])
 
 
 def extract_fields(

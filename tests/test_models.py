@@ -92,11 +92,12 @@ def test_similar_apps_of_the_stored_table(spark, data_set):
     check_matches(models.similar_growth_apps(spark, data_set), rows, EXPORT_DAY, 0.02)
 
 
-@pytest.mark.parametrize(("apps", "tolerance"), [(3, 0.02), (3000, 0.02), (3000, 0.0)])
-def test_similar_apps_when_a_third_move_alike(spark, monkeypatch, apps, tolerance):
+@pytest.mark.parametrize(("apps", "tolerance"), [(3, 0.02), (150, 0), (3000, 0.02), (3000, 0)])
+def test_similar_apps_when_many_move_alike_or_nearly_so(spark, monkeypatch, apps, tolerance):
     monkeypatch.setattr(similarity, "_BLOCK_ROWS", 107)
     changes = np.random.default_rng(1).integers(-50, 50, size=(apps, 8))
     changes[::3] = changes[0]
+    changes[1::3] += 100 * changes[1]
     rows = [
         metric(app, number, 10**15 + int(followers))
         for app, series in enumerate(changes.cumsum(axis=1))
