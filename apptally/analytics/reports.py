@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from apptally.functions.numbers import percentage, two_places
 from apptally.functions.times import day_or_today
+from apptally.operators.ordering import highest_first
 from apptally.schema import COUNTS, KEY, METRIC_COLUMNS, RECENCY
 from apptally.sources.tables import quoted_name
 
@@ -76,7 +77,7 @@ def top_followers(metrics: DataFrame, day: date | None = None) -> DataFrame:
         _rows_of(metrics, day)
         .where(F.col("current_followers").isNotNull())
         .select("title_name", *COUNTS, "scrape_date")
-        .orderBy(F.desc("current_followers"))
+        .transform(highest_first, "current_followers")
     )
 
 
@@ -94,7 +95,7 @@ def review_satisfaction(
             two_places(positive_percentage()).alias("satisfaction_rate"),
             total_reviews().alias("total_reviews"),
         )
-        .orderBy(F.desc("satisfaction_rate"))
+        .transform(highest_first, "satisfaction_rate")
     )
 
 
@@ -109,5 +110,5 @@ def owner_follower_ratio(metrics: DataFrame, day: date | None = None) -> DataFra
             "owner_estimation",
             two_places(owners_per_follower()).alias("owner_follower_ratio"),
         )
-        .orderBy(F.desc("owner_follower_ratio"))
+        .transform(highest_first, "owner_follower_ratio")
     )

@@ -1,4 +1,4 @@
-"""Exact ranks, medians and row numbers for groups too large to sort in one task.
+"""Sorts and exact ranks, medians and row numbers for groups too large for one task.
 
 Ranks and medians cut each group into narrow bands of value. The bands' sizes tell where each
 band starts, so only the distinct values of one band are ever sorted together. Groups must be
@@ -47,6 +47,16 @@ def _at_most() -> Column:
     return F.col("below") + F.sum("count").over(in_band)
 
 
+def highest_first(rows: DataFrame, value: str) -> DataFrame:
+    """`rows` sorted by `value`, descending.
+
+    Ties are ordered by the partition that they come from. A plain sort would send all of them,
+    however many, to one task.
+    """
+    with_origin = rows.withColumn("origin", F.spark_partition_id())
+    return with_origin.orderBy(F.desc(value), "origin").drop("origin")
+
+
 def with_descending_rank(rows: DataFrame, group: str, value: str, name: str) -> DataFrame:
     """Add `name`: 1 plus the number of the group's rows with a greater value.
 

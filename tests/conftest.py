@@ -43,6 +43,15 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(skew, "BROADCAST_IDS", 0)
 
 
+@pytest.fixture
+def many_partitions(spark):
+    """Keeps Spark from merging the partitions of small data into one."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.conf.set(setting, "false")
+    yield
+    spark.conf.unset(setting)
+
+
 @pytest.fixture(params=["small", "large"])
 def any_size(request):
     if request.param == "large":

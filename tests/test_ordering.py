@@ -1,7 +1,6 @@
 import random
 import statistics
 
-import pytest
 from pyspark.sql.types import DoubleType, LongType
 
 from apptally.operators import ordering
@@ -13,15 +12,6 @@ from tests.table_model import grouped
 PAIRS = columns(left=LongType(), right=LongType())
 
 
-@pytest.fixture
-def many_partitions(spark):
-    """Keeps Spark from merging the partitions of small data into one."""
-    setting = "spark.sql.adaptive.coalescePartitions.enabled"
-    spark.conf.set(setting, "false")
-    yield
-    spark.conf.unset(setting)
-
-
 def test_ranks_with_ties_and_extreme_values(spark, many_partitions):
     chance = random.Random(1)
     extremes = [2**63 - 1, 2**63 - 2, -(2**63), 0, 1, -1]

@@ -1,13 +1,17 @@
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from apptally.analytics import reports, trend
 from apptally.functions.times import day_or_today
 from apptally.operators import skew
 from apptally.operators.daily import latest_per_day
+from apptally.plans.publish import REPORTS
 from apptally.queries import reports as queries
 from apptally.schema import METRICS
+from apptally.scratch import checkpoint
 from tests import table_model
 from tests.support import assert_same_rows, at, day, frame, metric, tuples
 
@@ -54,15 +58,16 @@ def test_the_trend_covers_eight_dates_and_all_later_ones(metrics):
     ]
 
 
-@pytest.mark.parametrize(
-    "report",
-    [
-        reports.top_followers,
-        reports.review_satisfaction,
-        reports.owner_follower_ratio,
-        trend.follower_trend,
-    ],
-)
+@pytest.mark.parametrize("report", REPORTS.values())
+def test_no_task_is_left_with_a_crowd_of_copies(spark, many_partitions, as_if_large, report):
+    rows = [ROWS[3]] * 4000 + [metric(app, 30, app, app, 1000, 5) for app in range(2, 4002)]
+    result = report(frame(spark, rows, METRICS).repartition(16), day(30))
+    sizes = Counter(tuples(checkpoint(result).select(F.spark_partition_id()))).values()
+    assert sum(sizes) == 8000
+    assert max(sizes) < 2000
+
+
+@pytest.mark.parametrize("report", REPORTS.values())
 def test_the_day_defaults_to_today(spark, report):
     rows = [*ROWS, ROWS[3]._replace(scrape_date=day_or_today(None))]
     assert report(frame(spark, rows, METRICS)).count() == 1
