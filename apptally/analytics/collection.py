@@ -1,4 +1,4 @@
-"""How well the collector is doing, judged from the pages that it stored."""
+"""How well the collector is doing, as seen in the pages that it stored."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -55,8 +55,8 @@ def fetch_health_daily(pages: DataFrame) -> DataFrame:
 
 def refetch_queue(pages: DataFrame) -> DataFrame:
     """The apps and UTC dates on which every fetch failed, with the last failure."""
-    judged = page_errors(pages.dropna(subset=["app_id", "fetched_at"]))
-    attempts = judged.groupBy("app_id", "fetched_at").agg(
+    checked = page_errors(pages.dropna(subset=["app_id", "fetched_at"]))
+    attempts = checked.groupBy("app_id", "fetched_at").agg(
         F.every(F.col("error").isNotNull()).alias("failed"),
         F.max(F.struct("fetched_at", "snapshot_id", "status", "error")).alias("last"),
     )

@@ -9,7 +9,7 @@ from apptally.functions.numbers import BEFORE_NUMBER, SUFFIX_FACTORS, displayed_
 from apptally.functions.text import SPACE
 from apptally.operators.catalog import valid_entries
 from apptally.operators.pages import fetch_error
-from apptally.operators.records import RECORD_FAULTS, judge_records
+from apptally.operators.records import RECORD_FAULTS, validate_records
 from apptally.operators.skew import is_crowded, lookup_join
 
 _SUFFIX = f"{SPACE}*+(?i:[{''.join(SUFFIX_FACTORS)}])"
@@ -59,7 +59,7 @@ def run_outcomes(records: DataFrame) -> DataFrame:
     """Per run: its records by fault, whether a bad time fails it, and how many would be loaded."""
     reason = F.col("reason")
     per_run = (
-        judge_records(records)
+        validate_records(records)
         .groupBy("run_id")
         .agg(
             F.count("*").alias("records"),

@@ -1,7 +1,7 @@
 """Owners estimated from followers and reviews by robust regression on logarithms.
 
 Apps are hashed into folds, and each fold is predicted by a model fitted on the others, so no app
-is ever judged by its own label. Spark sums the normal equations of all folds in one pass; only
+is ever predicted from its own label. Spark sums the normal equations of all folds in one pass; only
 those few numbers are collected.
 """
 

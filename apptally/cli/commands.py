@@ -36,6 +36,7 @@ from apptally.streaming import ingest as streamed
 COMMANDS: dict[str, tuple[Callable[[Invocation], object], tuple[Option, ...]]] = {}
 
 _STAGED = path("--staged", "Parquet table of batch_id and the eight columns of the daily table")
+_RETENTION = option("--retention-days", "days kept", type=int, default=maintain.RETENTION_DAYS)
 
 
 def command(*options: Option):
@@ -165,11 +166,7 @@ def delete_day(run: Invocation):
     return {"removed": maintain.delete_day(run.daily_table(), run.args.day)}
 
 
-@command(
-    *TABLE,
-    DAY,
-    option("--retention-days", "days to keep", type=int, default=maintain.RETENTION_DAYS),
-)
+@command(*TABLE, DAY, _RETENTION)
 def expire(run: Invocation):
     """Remove the days that are past retention on the given day."""
     args = run.args
@@ -194,12 +191,12 @@ def compact(run: Invocation):
     return {"rewritten": maintain.compact(run.daily_table())}
 
 
-@command(*TABLE)
+@command(*TABLE, DAY, _RETENTION)
 def roll_up(run: Invocation):
     """Update TABLE_monthly, one row per app and month. Run it before `expire`."""
     daily = run.daily_table()
     rollup = run.table(maintain.MONTHLY_ROLLUP, "_monthly")
-    maintain.roll_up_months(daily.read(), rollup)
+    maintain.roll_up_months(daily.read(), rollup, run.args.day, run.args.retention_days)
     return {"rows": rollup.read().count()}
 
 

@@ -47,9 +47,9 @@ def percentage(part: Column, whole: Column) -> Column:
 
 
 def two_places(value: Column) -> Column:
-    """A double to two decimal places, judged by its binary value, halves away from zero.
+    """A double to two decimal places, going by its binary value, halves away from zero.
 
-    `round(value, 2)` judges by the shortest decimal form instead, and so makes 0.58 of 23 / 40,
+    `round(value, 2)` goes by the shortest decimal form instead, and so makes 0.58 of 23 / 40,
     which as a double lies just below 0.575.
     """
     return F.round(value * 100) / 100

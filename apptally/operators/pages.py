@@ -123,13 +123,13 @@ def extract_observations(pages: DataFrame, drop_blocked: bool = False) -> DataFr
     A bot check is accepted as a page that shows nothing, unless `drop_blocked` makes it an error
     so that it cannot blank a good row.
     """
-    judged = pages.withColumn("error", fetch_error())
+    checked = pages.withColumn("error", fetch_error())
     is_accepted = F.col("error").isNull()
     if drop_blocked:
-        flagged = judged.withColumn("is_challenge", is_challenge())
+        flagged = checked.withColumn("is_challenge", is_challenge())
         extracted = _with_blocked_error(extract_fields(flagged, only=is_accepted))
     else:
-        extracted = extract_fields(judged, only=is_accepted)
+        extracted = extract_fields(checked, only=is_accepted)
     title = F.when(is_accepted, F.col("title_name")).alias("title_name")
     return extracted.select(*pages.drop("html").columns, title, *COUNTS, "error")
 
@@ -139,16 +139,16 @@ def page_errors(pages: DataFrame) -> DataFrame:
 
     Only pages that mention a bot-check phrase can be blocked, so only those are parsed.
     """
-    judged = pages.withColumns({"error": fetch_error(), "is_challenge": is_challenge()})
-    extracted = extract_fields(judged, only=F.col("error").isNull() & F.col("is_challenge"))
+    checked = pages.withColumns({"error": fetch_error(), "is_challenge": is_challenge()})
+    extracted = extract_fields(checked, only=F.col("error").isNull() & F.col("is_challenge"))
     return _with_blocked_error(extracted).drop(*FIELDS)
 
 
 def failed_pages(pages: DataFrame) -> DataFrame:
     """The pages that give no usable record, with their `html` and `error`."""
     suspects = pages.where(fetch_error().isNotNull() | is_challenge())
-    judged = page_errors(suspects.withColumn("evidence", F.col("html")))
-    return judged.withColumnRenamed("evidence", "html").where(F.col("error").isNotNull())
+    checked = page_errors(suspects.withColumn("evidence", F.col("html")))
+    return checked.withColumnRenamed("evidence", "html").where(F.col("error").isNotNull())
 
 
 def observe_apps(pages: DataFrame, apps: IdSet, drop_blocked: bool = False) -> DataFrame:

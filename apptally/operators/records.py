@@ -1,4 +1,4 @@
-"""Collected JSON records, judged and turned into typed rows of the daily table."""
+"""Collected JSON records, validated and turned into typed rows of the daily table."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +20,7 @@ RECORD_FAULTS = ("bad_json", "error_record", "missing_id", "bad_time")
 _IDENTITY = ("record_id", "run_id")
 
 
-def judge_records(records: DataFrame) -> DataFrame:
+def validate_records(records: DataFrame) -> DataFrame:
     """Each record's ids, its eight typed columns and the `reason` to reject it, if any.
 
     The reason is one of `RECORD_FAULTS`; anything but a JSON object is `bad_json`. A count that
@@ -52,21 +52,21 @@ def judge_records(records: DataFrame) -> DataFrame:
     return typed.select(*_IDENTITY, *METRIC_COLUMNS, reason.alias("reason"))
 
 
-def split_by_record(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_record(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted rows and the rejected records, each record standing for itself."""
     is_accepted = F.col("reason").isNull()
     return (
-        judged.where(is_accepted).drop("reason"),
-        judged.where(~is_accepted).select(*_IDENTITY, "reason"),
+        checked.where(is_accepted).drop("reason"),
+        checked.where(~is_accepted).select(*_IDENTITY, "reason"),
     )
 
 
-def split_by_run(judged: DataFrame) -> tuple[DataFrame, DataFrame]:
+def split_by_run(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Like `split_by_record`, but one bad time rejects the rest of its run as `failed_run`.
 
-    `judged` is read several times, so it should be checkpointed.
+    `checked` is read several times, so it should be checkpointed.
     """
-    rows, rejects = split_by_record(judged)
+    rows, rejects = split_by_record(checked)
     failed_runs = IdSet.of(rejects.where(F.col("reason") == "bad_time"), "run_id")
     lost = failed_runs.keep(rows).select(*_IDENTITY, F.lit("failed_run").alias("reason"))
     return failed_runs.drop(rows), rejects.unionByName(lost)

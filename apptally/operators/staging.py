@@ -60,7 +60,7 @@ def _fault(record: Column) -> Column:
     return fault
 
 
-def judge_files(files: DataFrame) -> DataFrame:
+def validate_files(files: DataFrame) -> DataFrame:
     """Add each file's typed `rows`, or the `reason` and `bad_row_no` of its first bad record.
 
     Empty lines and the header, whatever it says, are skipped; fields map by position.
@@ -80,17 +80,17 @@ def judge_files(files: DataFrame) -> DataFrame:
     )
 
 
-def sound_files(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNull()).select("file_id", "staged_at")
+def sound_files(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNull()).select("file_id", "staged_at")
 
 
-def rejected_files(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("reason").isNotNull()).drop("rows")
+def rejected_files(checked: DataFrame) -> DataFrame:
+    return checked.where(F.col("reason").isNotNull()).drop("rows")
 
 
-def loaded_rows(judged: DataFrame) -> DataFrame:
+def loaded_rows(checked: DataFrame) -> DataFrame:
     """The rows of all sound files, with `file_id`, `staged_at` and `row_no`."""
-    return judged.select("file_id", "staged_at", F.inline("rows"))
+    return checked.select("file_id", "staged_at", F.inline("rows"))
 
 
 def last_written(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from apptally.operators import staging
 from apptally.operators.batches import BatchSequence, batch_groups
 from apptally.operators.daily import daily_rows, has_key
 from apptally.operators.merge import rows_per_key
-from apptally.operators.records import judge_records, split_by_run
+from apptally.operators.records import validate_records, split_by_run
 from apptally.operators.skew import IdSet
 from apptally.plans.upsert import MergeCounts, upsert, upsert_through_csv
 from apptally.scratch import checkpoint
@@ -35,7 +35,7 @@ class BatchReport:
 
 def normalize_records(records: DataFrame, rejects_path: str) -> DataFrame:
     """The typed rows of the accepted records. The others are listed, with reasons, at the path."""
-    rows, rejects = split_by_run(checkpoint(judge_records(records)))
+    rows, rejects = split_by_run(checkpoint(validate_records(records)))
     set_aside(rejects, rejects_path)
     return rows
 
@@ -46,14 +46,14 @@ def load_records(records: DataFrame, table: StoredTable, rejects_path: str) -> M
 
 
 def check_staging_files(files: DataFrame, quarantine_path: str) -> DataFrame:
-    """Judge the files once, and quarantine the rejected ones with content and reason."""
-    judged = checkpoint(
-        staging.judge_files(files).withColumn(
+    """Validate the files once, and quarantine the rejected ones with content and reason."""
+    checked = checkpoint(
+        staging.validate_files(files).withColumn(
             "content", F.when(F.col("reason").isNotNull(), F.col("content"))
         )
     )
-    set_aside(staging.rejected_files(judged), quarantine_path)
-    return judged
+    set_aside(staging.rejected_files(checked), quarantine_path)
+    return checked
 
 
 def load_staging_files(files: DataFrame, table: StoredTable, quarantine_path: str) -> MergeCounts:
@@ -63,9 +63,9 @@ def load_staging_files(files: DataFrame, table: StoredTable, quarantine_path: st
     every file that it has taken.
     """
     waiting = IdSet.of(table.receipts("file_id"), "file_id").drop(files)
-    judged = check_staging_files(waiting, quarantine_path)
-    rows = staging.last_written(staging.loaded_rows(judged))
-    return upsert(table, rows, receipts=staging.sound_files(judged).select("file_id"))
+    checked = check_staging_files(waiting, quarantine_path)
+    rows = staging.last_written(staging.loaded_rows(checked))
+    return upsert(table, rows, receipts=staging.sound_files(checked).select("file_id"))
 
 
 def merge_batches(staged: DataFrame, table: StoredTable) -> list[BatchReport]:

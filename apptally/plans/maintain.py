@@ -46,13 +46,17 @@ def delete_day(table: StoredTable, day: date | None = None) -> list[date]:
     return table.drop_partitions(lambda stored: stored == day)
 
 
+def _last_expired_day(today: date | None, retention_days: int) -> date:
+    if retention_days < 1:
+        raise ValueError(f"retention_days must be at least 1, got {retention_days}")
+    return day_or_today(today) - timedelta(days=retention_days)
+
+
 def expire_days(
     table: StoredTable, today: date | None = None, retention_days: int = RETENTION_DAYS
 ) -> list[date]:
     """Remove and list the days at least `retention_days` before `today`. Undated rows stay."""
-    if retention_days < 1:
-        raise ValueError(f"retention_days must be at least 1, got {retention_days}")
-    last_expired = day_or_today(today) - timedelta(days=retention_days)
+    last_expired = _last_expired_day(today, retention_days)
     return table.drop_partitions(lambda stored: stored <= last_expired)
 
 
@@ -90,15 +94,17 @@ def compact(table: StoredTable) -> list[date]:
     return days
 
 
-def roll_up_months(metrics: DataFrame, rollup: StoredTable) -> None:
+def roll_up_months(
+    metrics: DataFrame,
+    rollup: StoredTable,
+    today: date | None = None,
+    retention_days: int = RETENTION_DAYS,
+) -> None:
     """Bring a `MONTHLY_ROLLUP` table up to date with the daily table.
 
-    A month that began before the daily table's first date has lost days to retention. If it was
-    rolled up before and is over, the earlier, fuller figures stay.
+    Once a month's first day is past retention its stored figures are final, since the daily table
+    may no longer hold all of it.
     """
-    first_day, last_day = metrics.agg(F.min("scrape_date"), F.max("scrape_date")).first()
-    if first_day is None:
-        return
-    first_open_month = min(first_day, last_day.replace(day=1))
-    closed = [month for month in rollup.partitions() if month < first_open_month]
-    rollup.replace_partitions(monthly_rollup(metrics).where(~F.col("month_start").isin(closed)))
+    last_expired = _last_expired_day(today, retention_days)
+    final = [month for month in rollup.partitions() if month <= last_expired]
+    rollup.replace_partitions(monthly_rollup(metrics).where(~F.col("month_start").isin(final)))

@@ -86,8 +86,8 @@ FROM app_metrics
 def staging_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """The typed rows of the sound staging files. The other files are quarantined."""
     files = documents(spark, folder, "staging_files")
-    judged = load.check_staging_files(files, Sandbox(spark).path("quarantine"))
-    return loaded_rows(judged).drop("staged_at")
+    checked = load.check_staging_files(files, Sandbox(spark).path("quarantine"))
+    return loaded_rows(checked).drop("staged_at")
 
 
 def load_staging_files(spark: SparkSession, folder: str) -> DataFrame:

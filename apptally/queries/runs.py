@@ -94,10 +94,10 @@ SELECT * FROM {DAILY_ROWS} UNION ALL {METRICS_TABLE_SQL} WHERE NOT ({HAS_KEY})
 """
 
 
-def monthly_app_rollup(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_app_rollup(spark: SparkSession, folder: str, day: date = EXPORT_DAY) -> DataFrame:
     """Store one row per app and month in a table of its own, and read it back."""
     rollup = Sandbox(spark).empty_table("monthly_rollup", maintain.MONTHLY_ROLLUP)
-    maintain.roll_up_months(table(spark, folder, "app_metrics"), rollup)
+    maintain.roll_up_months(table(spark, folder, "app_metrics"), rollup, day)
     return rollup.read()
 
 

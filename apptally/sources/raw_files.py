@@ -1,6 +1,6 @@
 """Folders of loose files, as a collector leaves them, read into the declared input schemas.
 
-Ids are hashed from the files' names, so they stay the same from one run to the next.
+A file's id is hashed from its path and time, so it stays the same until the file is rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -25,6 +25,8 @@ ROWS_PER_FILE = 4_000_000
 _ROWS_WORTH_A_TASK = 100_000
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+# Spark does not take folders that start with an underscore for data.
+_PENDING, _RECEIPTS = "_pending", "_receipts/ids"
 _READY, _DONE = "ready", "done"
 
 Partition = date | int | None
@@ -71,9 +73,11 @@ class StoredTable:
 
     def open(self, create: bool = True) -> "StoredTable":
         """Find the table in the catalog or at its location, or else `create` it empty."""
+        location = self._external_location
         if self.spark.catalog.tableExists(self._sql_name):
+            if location and location != filesystem.absolute(self.spark, self._path()):
+                raise ValueError(f"the table {self.name} is not at {location}")
             return self
-        location = self._external_location
         is_in_storage = location and filesystem.exists(self.spark, location)
         if not (create or is_in_storage):
             raise FileNotFoundError(f"there is no table {self.name}")
@@ -108,8 +112,8 @@ class StoredTable:
         return rows.where(wanted | column.isNull() if None in partitions else wanted)
 
     def read_for_update(self, partitions: Collection[Partition] | None = None) -> DataFrame:
-        """Like `read`, after finishing what a stopped writer left half done."""
-        self._finish_pending()
+        """Like `read`, after catching up with what other writers did or left half done."""
+        self._catch_up()
         return self.read(partitions)
 
     def partitions(self) -> list[Partition]:
@@ -131,8 +135,8 @@ class StoredTable:
         recorded if and only if the change is, so that a rerun can skip those inputs.
         """
         self._finish_pending()
-        change = OwnFolder(self.spark, f"{self._details()['Location']}/_pending", "change")
-        rows.select(*self.layout.schema.fieldNames()).write.parquet(f"{change.path}/rows")
+        change = OwnFolder(self.spark, self._path(_PENDING), "change")
+        self._conformed(rows).write.parquet(f"{change.path}/rows")
         if receipts is not None:
             (kind,) = receipts.columns
             receipts.select(F.lit(kind).alias("kind"), F.col(kind).alias("id")).write.parquet(
@@ -145,14 +149,14 @@ class StoredTable:
     def receipts(self, kind: str) -> DataFrame:
         """The ids that `replace_partitions` has recorded from columns called `kind`."""
         self._finish_pending()
-        if not filesystem.exists(self.spark, self._receipts_path()):
+        if not filesystem.exists(self.spark, self._path(_RECEIPTS)):
             return self.spark.range(0).toDF(kind)
-        recorded = self._read_receipts(self._receipts_path())
+        recorded = self._read_receipts(self._path(_RECEIPTS))
         return recorded.where(F.col("kind") == kind).select(F.col("id").alias(kind))
 
     def drop_partitions(self, is_dropped: Callable[[Partition], bool]) -> list[Partition]:
         """Drop the non-null partitions that pass `is_dropped`, files included, and list them."""
-        self._finish_pending()
+        self._catch_up()
         dropped = [value for value in self.partitions() if value is not None and is_dropped(value)]
         specs = [f"PARTITION ({self.layout.partition_by} = {_literal(value)})" for value in dropped]
         if self._details()["Type"] != "MANAGED":
@@ -177,16 +181,27 @@ class StoredTable:
         in_table_order.write.insertInto(self._sql_name, overwrite=True)
         if filesystem.exists(self.spark, f"{change}/receipts"):
             receipts = self._read_receipts(f"{change}/receipts")
-            receipts.write.mode("append").parquet(self._receipts_path())
+            receipts.write.mode("append").parquet(self._path(_RECEIPTS))
 
     def _finish_pending(self) -> None:
-        for change in filesystem.children(self.spark, f"{self._details()['Location']}/_pending"):
+        for change in filesystem.children(self.spark, self._path(_PENDING)):
             is_ready = filesystem.exists(self.spark, f"{change}/{_READY}")
             if is_ready and not filesystem.exists(self.spark, f"{change}/{_DONE}"):
                 log.warning("finishing the change that a stopped run left in %s", change)
                 self._publish(change)
                 filesystem.touch(self.spark, f"{change}/{_DONE}")
 
+    def _catch_up(self) -> None:
+        """Without a metastore, partitions that another session added are known only to storage."""
+        self._finish_pending()
+        if self._external_location and filesystem.exists(self.spark, self._external_location):
+            self.spark.catalog.recoverPartitions(self._sql_name)
+        self.spark.catalog.refreshTable(self._sql_name)
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        declared = self.layout.schema
+        return rows.select(*(F.col(column.name).cast(column.dataType) for column in declared))
+
     def _clustered(self, rows: DataFrame) -> DataFrame:
         """Arrange `rows` so that each file holds one sorted range of the cluster columns.
 
@@ -195,7 +210,7 @@ class StoredTable:
         retry, splits even rows that are equal in all else.
         """
         layout = self.layout
-        rows = rows.select(*(F.col(c.name).cast(c.dataType) for c in layout.schema))
+        rows = self._conformed(rows)
         size, partitions = rows.agg(
             F.count("*"), F.approx_count_distinct(layout.partition_by)
         ).first()
@@ -219,8 +234,8 @@ class StoredTable:
         described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self._sql_name}").collect()
         return {row.col_name: row.data_type for row in described}
 
-    def _receipts_path(self) -> str:
-        return f"{self._details()['Location']}/_receipts/ids"
+    def _path(self, *inside: str) -> str:
+        return "/".join([self._details()["Location"], *inside])
 
     def _read_receipts(self, path: str) -> DataFrame:
         return self.spark.read.schema("kind string, id bigint").parquet(path)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from apptally.operators.daily import daily_rows
 from apptally.operators.pages import extract_observations, metric_rows, rejected
-from apptally.operators.records import judge_records, split_by_record
+from apptally.operators.records import validate_records, split_by_record
 from apptally.plans.collect import keep_observations
 from apptally.plans.upsert import upsert
 from apptally.scratch import checkpoint
@@ -41,7 +41,7 @@ def load_records(
     """Type and merge the unseen records of the stream. A bad time rejects only its own record."""
 
     def load(increment: DataFrame, number: int) -> None:
-        rows, rejects = split_by_record(checkpoint(judge_records(spread(increment))))
+        rows, rejects = split_by_record(checkpoint(validate_records(spread(increment))))
         write_result(rejects, f"{rejects_path}/increment={number}")
         upsert(table, daily_rows(rows), only_if_newer=True)
 

@@ -46,7 +46,7 @@ def docs(spark):
     return frame(spark, [(n, at(1), *body) for n, body in enumerate(bodies)], CATALOG_DOCS)
 
 
-def test_every_element_is_listed_and_judged_alone(docs):
+def test_every_element_is_listed_and_checked_alone(docs):
     expected = [(0, at(1), pos, *values) for pos, (_, *values) in enumerate(ENTRIES)]
     assert_same_rows(catalog.catalog_entries(docs), expected)
 

@@ -144,8 +144,9 @@ def test_compaction_rewrites_only_days_with_repeated_keys(store):
 def test_rolled_up_months_outlive_retention(spark, table_name):
     rollup = StoredTable(spark, table_name, maintain.MONTHLY_ROLLUP).open()
     rows = [metric(1, number, abs(number)) for number in (-5, 1, 20, 32, 33)]
-    maintain.roll_up_months(frame(spark, rows[:4], METRICS), rollup)
-    maintain.roll_up_months(frame(spark, rows[2:], METRICS), rollup)
+    maintain.roll_up_months(frame(spark, rows[:4], METRICS), rollup, day(32), retention_days=60)
+    left = [*rows[2:], metric(1, -20, 99)]
+    maintain.roll_up_months(frame(spark, left, METRICS), rollup, day(70), retention_days=60)
     months = rollup.read().select("month_start", "days_seen", "last_followers")
     assert_same_rows(months, [(day(-30), 1, 5), (day(1), 2, 20), (day(32), 2, 33)])
 

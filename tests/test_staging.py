@@ -68,12 +68,12 @@ def test_a_rejected_file_names_its_first_bad_record(spark):
         f"{LINE[:-2]}32": "bad_scrape_date",
     }
     files = files_of(spark, [f"{HEADER}\r\n\r\n{LINE}\n{line}\nx" for line in faults])
-    rejected = tuples(staging.rejected_files(staging.judge_files(files)).orderBy("file_id"))
+    rejected = tuples(staging.rejected_files(staging.validate_files(files)).orderBy("file_id"))
     assert [row.reason for row in rejected] == list(faults.values())
     assert {row.bad_row_no for row in rejected} == {2}
 
 
-def test_damaged_files_are_judged_like_the_plain_version(spark):
+def test_damaged_files_are_validated_like_the_plain_version(spark):
     chance = random.Random(4)
     sound = f'{HEADER}\r\n{LINE}\n\n"2","a,\r\n""b\\",+3,"",,,,\r\n,,,,,,,'
     contents = [None, "", HEADER, f"\n\nx\n{LINE}", f'a"b\n{LINE}', f"{HEADER}\n{LINE}\r", sound]
@@ -82,7 +82,7 @@ def test_damaged_files_are_judged_like_the_plain_version(spark):
         place = chance.randrange(len(HEADER) - 5, len(sound) + 1)
         extra = chance.choice(['"', '""', ",", "\n", "\r", "\r\n", "7", ""])
         contents.append(sound[:place] + extra + sound[place + chance.randrange(2) :])
-    judged = staging.judge_files(files_of(spark, contents))
+    checked = staging.validate_files(files_of(spark, contents))
 
     loaded = [table_model.load_csv(content) for content in contents]
     expected = [
@@ -90,9 +90,9 @@ def test_damaged_files_are_judged_like_the_plain_version(spark):
         for file_id, rows in enumerate(loaded)
         for row_no, row in enumerate(rows or [], start=1)
     ]
-    assert_same_rows(staging.loaded_rows(judged).drop("staged_at"), expected)
+    assert_same_rows(staging.loaded_rows(checked).drop("staged_at"), expected)
     refused = [(n,) for n, rows in enumerate(loaded) if rows is None]
-    assert_same_rows(staging.rejected_files(judged).select("file_id"), refused)
+    assert_same_rows(staging.rejected_files(checked).select("file_id"), refused)
 
 
 def test_the_last_write_wins_and_no_file_is_merged_twice(spark, tmp_path, store, any_size):

@@ -5,6 +5,7 @@ import pytest
 
 from apptally import scratch
 from apptally.plans import load, maintain
+from apptally.plans.upsert import upsert
 from apptally.schema import METRICS, STAGED_METRICS
 from apptally.sources import filesystem, tables
 from apptally.sources.metrics_table import metrics_table
@@ -79,6 +80,15 @@ def test_an_external_table_can_be_opened_under_a_new_catalog_entry(spark, table_
     assert_same_rows(reopened.read(), [*rows, metric(2, 2)])
 
 
+def test_writers_without_a_shared_catalog_can_take_turns(spark, table_name, tmp_path):
+    first, second = (metrics_table(spark, table_name + end, str(tmp_path)).open() for end in "ab")
+    for app, writer in enumerate([first, second, first]):
+        upsert(writer, frame(spark, [metric(app, 1)], METRICS))
+    assert_same_rows(first.read(), [metric(app, 1) for app in range(3)])
+    with pytest.raises(ValueError, match="is not at"):
+        metrics_table(spark, first.name, str(tmp_path / "elsewhere")).open()
+
+
 @pytest.mark.parametrize("moment", ["before ready", "while swapping", "before cleaning up"])
 def test_a_stopped_merge_is_finished_exactly_once(spark, table, monkeypatch, moment):
     stored = [metric(1, 1, 1), metric(2, 1, 2), metric(1, 2, 3)]
