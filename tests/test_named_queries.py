@@ -1,13 +1,14 @@
 """Every named query against its SQL definition, and on inputs that hold nothing."""
 
 import inspect
+import random
 
 import pyarrow.parquet as pq
 import pytest
 
 from apptally.queries.dataset import TABLES
 from apptally.queries.index import named_queries
-from tests.support import arrow_table, assert_same_rows, run_sql, tuples
+from tests.support import arrow_table, assert_same_rows, at, day, run_sql, tuples
 
 QUERIES = named_queries()
 DEFINITIONS = {
@@ -25,14 +26,53 @@ def test_query_matches_its_sql(spark, data_set, name):
     assert_same_rows(actual, expected)
 
 
-@pytest.fixture(scope="module")
-def empty_data_set(tmp_path_factory):
-    folder = tmp_path_factory.mktemp("empty")
+def write_data_set(folder, **rows):
     for name, schema in TABLES.items():
-        pq.write_table(arrow_table([], schema), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)
 
 
+@pytest.fixture(scope="module")
+def hostile_data_set(tmp_path_factory):
+    """Random rows, made up to be full of ties, nulls, boundaries and negative or huge counts."""
+    choose = random.Random(1).choice
+    counts = [None, -1000, -1, 0, 1, 9, 10, 50, 51, 99, 100, 101, 999, 1000, 10**17 - 1, 10**17]
+    titles = [None, "", " ", "N/A", " n/a", "A", "a\u3000", "é", "e\u0301", "\uff5e", "😀", "a  b"]
+    days = [None, -19724, -19722, -335, -334, *range(-12, 34)]
+
+    def row():
+        app, title = choose([None, -(2**63), 2**63 - 1, *range(30)]), choose(titles)
+        title = title if app is None or app % 3 == 0 else choose([None, f"{app}", f"{app // 2}"])
+        values = (choose(counts) for _ in range(4))
+        instant = choose([None, at(30, 0), at(30, 0, microseconds=-1), at(-19723, 23)])
+        return (app, title, *values, instant, day(choose(days)))
+
+    return write_data_set(
+        tmp_path_factory.mktemp("hostile"),
+        app_metrics=[row() for _ in range(3000)],
+        staged_metrics=[(choose([1, 2]), *row()) for _ in range(1000)],
+    )
+
+
+@pytest.mark.parametrize(
+    "name",
+    """count_spikes current_app_state daily_leaderboards daily_series_filled follower_rank_moves
+    follower_trend latest_view merge_change_feed merge_conflicts merge_if_newer
+    metrics_quality_audit monthly_app_rollup owner_follower_ratio owner_tier_summary
+    recent_review_rate review_bombs review_satisfaction scrape_gaps staging_csv_write
+    stream_follower_trend title_families title_history weekly_top_gainers""".split(),
+)
+def test_query_matches_its_sql_on_hostile_rows(spark, hostile_data_set, name):
+    expected = run_sql(DEFINITIONS[name], hostile_data_set)
+    assert len(expected) > 0
+    assert_same_rows(QUERIES[name](spark, hostile_data_set), expected)
+
+
+@pytest.fixture(scope="module")
+def empty_data_set(tmp_path_factory):
+    return write_data_set(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.mark.parametrize("name", QUERIES)
 def test_empty_tables_give_no_rows(spark, empty_data_set, name):
     expected = [(0, 0, 0, 0)] if name == "run_summary" else []
