@@ -7,13 +7,15 @@ the most similar of those. As a skeleton follows only one other, and only a comm
 page halfway between two layouts cannot fuse them.
 """
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptally.functions.evaluation import once
 from apptally.functions.times import utc_date
-from apptally.operators import markup
 from apptally.operators.components import component_roots
+from apptally.operators.markup import Outline
 from apptally.operators.pages import extract_fields, has_html, is_challenge, is_http_ok
 from apptally.operators.skew import is_crowded, lookup_join
 from apptally.schema import COUNTS
@@ -24,6 +26,8 @@ _BANDS = 12
 _HASHES_PER_BAND = 3
 # A layout's usual period leaves out this share of its pages at either end.
 _STRAGGLERS = 0.02
+# An element that spans more tags than this is a container, perhaps unclosed, and not a label.
+_TAGS_IN_A_LABEL = 6
 
 
 def page_layouts(pages: DataFrame, min_similarity: float = 0.7) -> DataFrame:
@@ -78,12 +82,27 @@ def layout_summary(layouts: DataFrame) -> DataFrame:
     )
 
 
+def structure(page: Outline) -> str:
+    """Which kinds of element stand directly in which, such as `body>div|div>h3`."""
+    pairs = {(page.names[parent], name) for parent, name in zip(page.parents, page.names)}
+    return "|".join(sorted(f"{outer}>{inner}" for outer, inner in pairs if inner[0].isalpha()))
+
+
+def labels(page: Outline) -> str:
+    """The different headings, bold texts and first cells of table rows that hold no number."""
+    elements = [label for name in ("h2", "h3", "strong", "th", "dt") for label in page.find(name)]
+    elements += [cell for cell in page.find("td") if page.parents[cell] == cell - 1]
+    short = (element for element in elements if page.ends[element] - element <= _TAGS_IN_A_LABEL)
+    texts = {page.text(element, " ").lower() for element in short}
+    return "|".join(sorted(text for text in texts if re.fullmatch(r"\D+", text)))
+
+
 def _with_skeleton(pages: DataFrame) -> DataFrame:
     """Replace `html` by `structure`, `labels`, `missing_counts` and their joint hash."""
     flagged = pages.withColumn("is_challenge", is_challenge())
     missing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in COUNTS))
     return (
-        extract_fields(flagged, COUNTS, extra_rules=[markup.structure, markup.labels])
+        extract_fields(flagged, COUNTS, extra_rules=[structure, labels])
         .withColumn("missing_counts", missing)
         .fillna("", ["structure", "labels"])
         .withColumn("skeleton", F.xxhash64("structure", "labels", "missing_counts"))

@@ -17,6 +17,8 @@ VOID_ELEMENTS = frozenset(
 
 _VALUE = r""""[^"]*+"|'[^']*+'|[^\s>]*+"""
 _ATTRIBUTES = rf"[^>=]*+(?:=\s*+(?:{_VALUE})[^>=]*+)*+"
+# In turn: a whole script, a whole style, a tag with its name and attributes captured, a comment,
+# and any other declaration. Splitting by this is four times as fast as `html.parser`.
 _MARKUP = re.compile(
     rf"""<(?:
         [sS](?i:cript)(?=[\s/>]){_ATTRIBUTES}(?<!/)>(?:[^<]++|<(?!/(?i:script)[\s/>]))*+[^>]*+
@@ -31,8 +33,6 @@ _ATTRIBUTE = re.compile(rf"([^\s/=]++)(?:\s*+=\s*+({_VALUE}))?")
 _PAGE = 0
 _HIDDEN = "!"
 _EMPTY = VOID_ELEMENTS | {_HIDDEN}
-# An element that spans more tags than this is a container, perhaps unclosed, and not a label.
-_TAGS_IN_A_LABEL = 6
 
 
 class Outline:
@@ -40,6 +40,9 @@ class Outline:
 
     An end tag closes the nearest open element of its name and all inside it, a stray one closes
     nothing, and the page's end closes the rest. Comments, scripts and styles are empty nodes.
+
+    An element is the number of its start tag, with 0 for the page itself. `names`, `parents` and
+    `ends`, the number of the tag that closes it, are indexed by that number.
     """
 
     def __init__(self, html: str):
@@ -84,6 +87,7 @@ class Outline:
         """The first element called `name` that wraps one `wanted` text and nothing else."""
         innermost = _PAGE
         for element in self.find(name):
+            # An element that the last one wraps has the same text, so it need not be unwrapped.
             node = element if element > innermost else None
             while isinstance(node, int):
                 innermost, node = node, self._only_child(node)
@@ -134,6 +138,7 @@ def _is_store_data(text: str) -> bool:
 
 
 def _mixed_headings(page: Outline) -> Iterator[int]:
+    """The `h3`s whose text has the phrase. One that lacks it rules out all those inside it."""
     ruled_out_until = _PAGE
     for h3 in page.find("h3"):
         if h3 < ruled_out_until:
@@ -169,21 +174,6 @@ def owners_text(page: Outline) -> str | None:
     return page.text(page.next_sibling(label, "td") if label else None)
 
 
-def structure(page: Outline) -> str:
-    """Which kinds of element stand directly in which, such as `body>div|div>h3`."""
-    pairs = {(page.names[parent], name) for parent, name in zip(page.parents, page.names)}
-    return "|".join(sorted(f"{outer}>{inner}" for outer, inner in pairs if inner[0].isalpha()))
-
-
-def labels(page: Outline) -> str:
-    """The different headings, bold texts and first cells of table rows that hold no number."""
-    elements = [label for name in ("h2", "h3", "strong", "th", "dt") for label in page.find(name)]
-    elements += [cell for cell in page.find("td") if page.parents[cell] == cell - 1]
-    short = (element for element in elements if page.ends[element] - element <= _TAGS_IN_A_LABEL)
-    texts = {page.text(element, " ").lower() for element in short}
-    return "|".join(sorted(text for text in texts if re.fullmatch(r"\D+", text)))
-
-
 Rule = Callable[[Outline], str | None]
 
 
