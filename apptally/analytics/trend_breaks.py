@@ -8,7 +8,7 @@ between. All windows share one partitioning by app, so they cost a single shuffl
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from apptally.operators.daily import app_history, daily_followers
@@ -21,7 +21,7 @@ _ROWS_AROUND = 3
 def follower_trend_breaks(
     metrics: DataFrame,
     short_steps: int = 7,
-    long_steps: int = 21,
+    long_steps: int = 28,
     min_score: float = 5.0,
     min_change: float = 0.25,
 ) -> DataFrame:
@@ -29,12 +29,13 @@ def follower_trend_breaks(
 
     Pace is compound growth in percent per day. A row is a break if the paces on either side
     differ by `min_score` standard errors and by the share `min_change`, and no row nearby scores
-    higher. A break's row ends one stretch and starts the next.
+    higher. It needs at least `short_steps` steps on each side. A break's row ends one stretch and
+    starts the next.
     """
     history = app_history()
     series = _with_running_sums(_believable_series(metrics))
     for name, steps in ("sharp", short_steps), ("mild", long_steps):
-        series = series.withColumn(name, _score(steps, min_change))
+        series = series.withColumn(name, _score(steps, short_steps, min_change))
     sharp = _peak("sharp", short_steps, min_score)
     is_calm = F.max("sharp").over(history.rowsBetween(-long_steps, long_steps)) < min_score
     break_score = F.when(is_calm, _peak("mild", long_steps, min_score)).otherwise(sharp)
@@ -59,30 +60,41 @@ def _believable_series(metrics: DataFrame) -> DataFrame:
 
 
 def _with_running_sums(series: DataFrame) -> DataFrame:
-    """Add the running `total` of the steps' paces and that of their `squares`."""
+    """Add the number, `total` pace and `squares` of the steps `so_far` and `in_all`."""
     history = app_history()
     days = F.datediff("scrape_date", F.lag("scrape_date").over(history))
-    step = F.zeroifnull((F.col("level") - F.lag("level").over(history)) / days)
-    sums = {"total": F.sum("step"), "squares": F.sum(F.col("step") * F.col("step"))}
-    return series.withColumn("step", step).withColumns(
-        {name: running.over(history) for name, running in sums.items()}
-    )
+    step = F.col("step")
+    sums = {"steps": F.count(step), "total": F.sum(step), "squares": F.sum(step * step)}
+    whole = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def summed(frame: WindowSpec) -> Column:
+        return F.struct(*(F.zeroifnull(of.over(frame)).alias(name) for name, of in sums.items()))
 
+    stepped = series.withColumn("step", (F.col("level") - F.lag("level").over(history)) / days)
+    return stepped.withColumns({"so_far": summed(history), "in_all": summed(whole)})
 
-def _score(steps: int, min_change: float) -> Column:
-    """The change of pace at the row in standard errors; 0 if it is small or a side is short."""
 
-    def means(name: str) -> tuple[Column, Column]:
-        earlier, later = (F.lag(name, offset).over(app_history()) for offset in (steps, -steps))
-        return (F.col(name) - earlier) / steps, (later - F.col(name)) / steps
+def _score(steps: int, min_steps: int, min_change: float) -> Column:
+    """The change of pace at the row in standard errors, from up to `steps` steps on each side.
+
+    It is 0 if the change is small or a side has fewer than `min_steps`.
+    """
 
-    before, after = means("total")
-    # Followers are whole numbers, so even a series without noise is uncertain by about one.
-    resolution = F.pow("current_followers", -2) / 2
-    variance = F.abs(sum(means("squares")) - before * before - after * after) + resolution
+    def sides(name: str) -> tuple[Column, Column]:
+        here = F.col("so_far")[name]
+        start = F.zeroifnull(F.lag(here, steps).over(app_history()))
+        end = F.coalesce(F.lead(here, steps).over(app_history()), F.col("in_all")[name])
+        return here - start, end - here
+
+    sizes, totals = sides("steps"), sides("total")
+    before, after = map(F.try_divide, totals, sizes)
+    scatter = F.abs(sum(sides("squares")) - before * totals[0] - after * totals[1])
+    # Followers are whole numbers, so even a series without noise is uncertain by half of one.
+    variance = scatter / (sum(sizes) - 2) + F.pow(0.5 / F.col("current_followers"), 2)
     change = F.abs(after - before)
     matters = change >= min_change * F.greatest(F.abs(before), F.abs(after))
-    return F.when(matters, change / F.sqrt(variance / (steps - 1))).otherwise(0.0)
+    score = change / F.sqrt(variance * (1 / sizes[0] + 1 / sizes[1]))
+    return F.when((F.least(*sizes) >= min_steps) & matters, score).otherwise(0.0)
 
 
 def _peak(name: str, steps: int, min_score: float) -> Column:

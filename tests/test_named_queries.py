@@ -2,6 +2,8 @@
 
 import inspect
 import random
+import re
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
@@ -18,6 +20,12 @@ DEFINITIONS = {
 }
 
 
+def test_every_query_is_documented():
+    text = (Path(__file__).parents[1] / "docs" / "queries.md").read_text("utf-8")
+    documented = dict(re.findall(r"^\| `(\w+)` \| (.*?) \|", text, re.MULTILINE))
+    assert documented == {name: query.__doc__ for name, query in QUERIES.items()}
+
+
 @pytest.mark.parametrize("name", DEFINITIONS)
 def test_query_matches_its_sql(spark, data_set, name):
     actual, expected = QUERIES[name](spark, data_set), run_sql(DEFINITIONS[name], data_set)
