@@ -23,21 +23,37 @@ def _is_valid(entry: Column) -> Column:
     return entry["app_id"].isNotNull() & has_text(entry["name"])
 
 
-def _with_entries(docs: DataFrame) -> DataFrame:
-    """Add `document`, null for bad JSON, and `entries`, null unless it has a list of apps."""
-    apps = F.try_variant_get(
+def _with_document(docs: DataFrame) -> DataFrame:
+    return with_parsed_json(docs, "document", F.when(_is_answered(), F.col("body")))
+
+
+def _listed_apps() -> Column:
+    """The document's list, null if it has none. An element that is no object is null."""
+    return F.try_variant_get(
         "document", "$.applist.apps", "array<struct<appid: variant, name: variant>>"
     )
+
+
+def _fault(listed: Column) -> Column:
+    """Why a document cannot be read, or null."""
+    return (
+        F.when(~_is_answered(), "http_error")
+        .when(F.col("document").isNull(), "bad_json")
+        .when(listed.isNull(), "no_list")
+    )
+
+
+def _with_entries(docs: DataFrame) -> DataFrame:
+    """Add `entries`: each app's `pos`, with its `app_id` and `name` if of the right type."""
     entries = F.transform(
-        apps,
+        _listed_apps(),
         lambda app, pos: F.struct(
             pos.alias("pos"),
             json_integer(app["appid"]).alias("app_id"),
             json_string(app["name"]).alias("name"),
         ),
     )
-    parsed = with_parsed_json(docs, "document", F.when(_is_answered(), F.col("body")))
-    return parsed.withColumn("entries", once(entries))
+    return _with_document(docs).withColumn("entries", once(entries))
 
 
 def _check_cap(max_apps: int | None) -> None:
@@ -70,13 +86,7 @@ def catalog_head(entries: DataFrame, max_apps: int | None = None) -> DataFrame:
 def document_outcomes(docs: DataFrame) -> DataFrame:
     """For every document, whether it can drive a run or why not, and how much it lists."""
     valid_ids = F.col("valid")["app_id"]
-    outcome = (
-        F.when(~_is_answered(), "http_error")
-        .when(F.col("document").isNull(), "bad_json")
-        .when(F.col("entries").isNull(), "no_list")
-        .when(F.array_size("valid") == 0, "no_valid_ids")
-        .otherwise("ok")
-    )
+    if_readable = F.when(F.array_size("valid") > 0, "ok").otherwise("no_valid_ids")
     sizes = {
         "entries": F.col("entries"),
         "valid_entries": valid_ids,
@@ -87,7 +97,7 @@ def document_outcomes(docs: DataFrame) -> DataFrame:
         .withColumn("valid", F.filter("entries", _is_valid))
         .select(
             "doc_id",
-            outcome.alias("outcome"),
+            F.coalesce(_fault(F.col("entries")), if_readable).alias("outcome"),
             *(
                 F.zeroifnull(F.array_size(array)).cast("bigint").alias(name)
                 for name, array in sizes.items()
@@ -98,8 +108,7 @@ def document_outcomes(docs: DataFrame) -> DataFrame:
 
 def unreadable_documents(docs: DataFrame) -> DataFrame:
     """The documents in which no list of apps can be found, with the reason."""
-    outcomes = document_outcomes(docs).select("doc_id", "outcome")
-    return outcomes.where(F.col("outcome").isin("http_error", "bad_json", "no_list"))
+    return _with_document(docs).select("doc_id", _fault(_listed_apps()).alias("outcome")).dropna()
 
 
 def with_page_url(apps: DataFrame, url_template: str = DEFAULT_URL_TEMPLATE) -> DataFrame:

@@ -11,7 +11,7 @@ from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -136,14 +136,15 @@ class StoredTable:
         """
         self._finish_pending()
         change = OwnFolder(self.spark, self._path(_PENDING), "change")
-        self._conformed(rows).write.parquet(f"{change.path}/rows")
+        written = Observation()
+        self._conformed(rows).observe(written, *self._sizes()).write.parquet(f"{change.path}/rows")
         if receipts is not None:
             (kind,) = receipts.columns
             receipts.select(F.lit(kind).alias("kind"), F.col(kind).alias("id")).write.parquet(
                 f"{change.path}/receipts"
             )
         filesystem.touch(self.spark, f"{change.path}/{_READY}")
-        self._publish(change.path)
+        self._publish(change.path, written.get)
         change.remove(first=_READY)
 
     def receipts(self, kind: str) -> DataFrame:
@@ -168,7 +169,7 @@ class StoredTable:
             self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {', '.join(specs)}")
         return dropped
 
-    def _publish(self, change: str) -> None:
+    def _publish(self, change: str, sizes: Mapping[str, int] | None = None) -> None:
         """Copy a ready change into the table. Doing so twice has no further effect."""
         rows = self.spark.read.schema(self.layout.schema).parquet(f"{change}/rows")
         # `insertInto` ignores this as a writer option, and a session setting is shared by threads.
@@ -177,8 +178,8 @@ class StoredTable:
             "SET SERDEPROPERTIES ('partitionOverwriteMode' = 'dynamic')"
         )
         self.spark.catalog.refreshTable(self._sql_name)
-        in_table_order = self._clustered(rows).select(*self.spark.table(self._sql_name).columns)
-        in_table_order.write.insertInto(self._sql_name, overwrite=True)
+        clustered = self._clustered(rows, sizes).select(*self.spark.table(self._sql_name).columns)
+        clustered.write.insertInto(self._sql_name, overwrite=True)
         if filesystem.exists(self.spark, f"{change}/receipts"):
             receipts = self._read_receipts(f"{change}/receipts")
             receipts.write.mode("append").parquet(self._path(_RECEIPTS))
@@ -202,7 +203,11 @@ class StoredTable:
         declared = self.layout.schema
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in declared))
 
-    def _clustered(self, rows: DataFrame) -> DataFrame:
+    def _sizes(self) -> list[Column]:
+        partitions = F.approx_count_distinct(self.layout.partition_by)
+        return [F.count("*").alias("rows"), partitions.alias("partitions")]
+
+    def _clustered(self, rows: DataFrame, sizes: Mapping[str, int] | None = None) -> DataFrame:
         """Arrange `rows` so that each file holds one sorted range of the cluster columns.
 
         Ordering partitions by their hash mixes small ones among large ones, so that no task is
@@ -211,12 +216,10 @@ class StoredTable:
         """
         layout = self.layout
         rows = self._conformed(rows)
-        size, partitions = rows.agg(
-            F.count("*"), F.approx_count_distinct(layout.partition_by)
-        ).first()
+        sizes = sizes or rows.agg(*self._sizes()).first().asDict()
         cores = self.spark.sparkContext.defaultParallelism
-        busy_cores = min(cores, max(partitions, size // _ROWS_WORTH_A_TASK))
-        tasks = max(1, busy_cores, math.ceil(size / ROWS_PER_FILE))
+        busy_cores = min(cores, max(sizes["partitions"], sizes["rows"] // _ROWS_WORTH_A_TASK))
+        tasks = max(1, busy_cores, math.ceil(sizes["rows"] / ROWS_PER_FILE))
         order = (layout.partition_by, *layout.cluster_by)
         return (
             rows.withColumn("origin", F.monotonically_increasing_id())

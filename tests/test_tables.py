@@ -96,7 +96,7 @@ def test_a_stopped_merge_is_finished_exactly_once(spark, table, monkeypatch, mom
     staged = frame(spark, [(7, *row) for row in batch], STAGED_METRICS)
     table.replace(frame(spark, stored, METRICS))
 
-    def lose_a_day_and_stop(_):
+    def lose_a_day_and_stop(*_):
         spark.sql(f"ALTER TABLE {table.name} DROP PARTITION (scrape_date = '2024-01-01')")
         raise Stopped
 
