@@ -7,12 +7,16 @@ of links never grows. Between steps every task also shortens the chains among it
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptally.operators.skew import is_crowded, lookup_join
-from apptally.scratch import checkpoint
+from apptally.scratch import checkpoint, checkpoint_measured
+
+# A task shortens the chains among about this many links at once.
+LINKS_AT_ONCE = 500_000
 
 
 def component_roots(pairs: DataFrame) -> DataFrame:
@@ -20,32 +24,39 @@ def component_roots(pairs: DataFrame) -> DataFrame:
 
     `pairs` has two columns of non-null node ids; direction, repeats and loops do not matter.
     """
-    links = pairs.toDF("node", "other")
+    links, totals = checkpoint_measured(pairs.toDF("node", "other").distinct(), size=F.count("*"))
+    tasks = totals["size"] // LINKS_AT_ONCE + 1
     while True:
-        links = checkpoint(links.distinct().mapInArrow(_shorten_chains, links.schema))
+        links = checkpoint(links.coalesce(tasks).mapInArrow(_shorten_chains, links.schema))
         if _is_settled(links):
             return links.withColumnRenamed("other", "root")
-        links = _star_steps(links)
+        links = _star_steps(links).distinct()
 
 
-def _root(parents: dict[int, int], node: int) -> int:
-    while node in parents:
-        parent = parents[node]
-        parents[node] = parents.get(parent, parent)
-        node = parent
-    return node
+def _stars(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    """Link every node straight to the least one that these links lead it to."""
+    links = pa.Table.from_batches(batches)
+    nodes, ends = np.unique([column.to_numpy() for column in links.columns], return_inverse=True)
+    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
+    while ends.size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+        ends = roots[ends]
+        ends = ends[:, ends[0] != ends[1]]
+    leaves = roots != np.arange(len(nodes))
+    return pa.record_batch([nodes[leaves], nodes[roots[leaves]]], schema=links.schema)
 
 
 def _shorten_chains(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Within each batch of links, link every node straight to the least one it leads to."""
+    waiting = []
     for batch in batches:
-        parents: dict[int, int] = {}
-        for ends in zip(*(column.to_pylist() for column in batch.columns)):
-            least, greatest = sorted(_root(parents, end) for end in ends)
-            if least != greatest:
-                parents[greatest] = least
-        stars = {"node": list(parents), "other": [_root(parents, node) for node in parents]}
-        yield pa.RecordBatch.from_pydict(stars, batch.schema)
+        waiting.append(batch)
+        if sum(map(len, waiting)) >= LINKS_AT_ONCE:
+            yield _stars(waiting)
+            waiting = []
+    if waiting:
+        yield _stars(waiting)
 
 
 def _both_ways(links: DataFrame) -> DataFrame:
