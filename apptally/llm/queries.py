@@ -2,16 +2,21 @@
 
 import warnings
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from apptally.llm.near_duplicates import near_duplicate_groups
 from apptally.llm.packing import cut_pieces, pack_pieces
 from apptally.llm.pseudonyms import pseudonymize
+from apptally.llm.quality_classifier import quality_score, train_classifier
+from apptally.llm.quality_rules import judge_quality
+from apptally.llm.repeated_spans import remove_repeated_spans
 from apptally.llm.sentence_pieces import encode_pieces
 from apptally.llm.token_counts import count_section_tokens, section
 from apptally.llm.token_store import read_token_store, write_token_store
 from apptally.llm.tokenizing import vocabulary_path
-from apptally.llm.words import whole_text
+from apptally.llm.top_products import quantized, top_inner_products
+from apptally.llm.words import whole_text, words_of
 from apptally.scratch import scratch_folder
 from apptally.sources.parquet import spread
 
@@ -21,6 +26,8 @@ WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 
 SEQUENCE_TOKENS = 2048
+# Below one half, because dropping a good document costs more than keeping a poor one.
+MIN_QUALITY_SCORE = 0.3
 
 # Spark hides the values of settings with "secret" in their name from its logs.
 PSEUDONYM_KEY_SETTING = "spark.apptally.pseudonyms.secret"
@@ -39,6 +46,19 @@ def pseudonym_key(spark: SparkSession) -> bytes:
     return (key or _TRIAL_KEY).encode()
 
 
+def is_held_out() -> Column:
+    """A fixed fifth of the ids, whose labels are never learnt and so can test the classifier."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 5).eqNullSafe(0)
+
+
+def learnt_quality(documents: DataFrame, folder: str) -> Column:
+    """The score of a classifier trained on those `documents` whose labels are not held out."""
+    spark = documents.sparkSession
+    labels = read(spark, folder, "labels").where(~is_held_out())
+    weights = train_classifier(documents, labels.selectExpr("doc_id", "quality AS label"))
+    return quality_score(spark, weights)
+
+
 def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's SentencePiece ids, and whether decoding them gives its text back."""
     documents = spread(read(spark, folder, "documents").select("doc_id", "text"))
@@ -51,6 +71,30 @@ def sentence_piece_ids(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every fiftieth embedding, the five others with the greatest integer inner product."""
+    vectors = read(spark, folder, "embeddings").select(
+        "vec_id", quantized(F.col("embedding"), 256).alias("vector")
+    )
+    queries = vectors.where(F.col("vec_id") % 50 == 0).toDF("query_id", "vector")
+    return top_inner_products(vectors, queries, k=5)
+
+
+def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's group of near copies, by 80% of their distinct word pairs."""
+    groups = near_duplicate_groups(read(spark, folder, "documents"), shingle_words=2, threshold=0.8)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def repeated_span_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to runs of 13 in earlier ones, and a hash of the rest."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    digest = F.sha2(F.concat_ws(" ", words_of(F.col("text"))), 256)
+    return remove_repeated_spans(documents, min_words=13).select(
+        "doc_id", "n_words", "n_removed", digest.alias("kept_sha256")
+    )
+
+
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms for its private values, and where they stand."""
     rewritten = pseudonymize(read(spark, folder, "documents"), pseudonym_key(spark))
@@ -59,6 +103,13 @@ def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def quality_rule_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's counts, and whether it is usual enough for its language and source."""
+    counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    judged = judge_quality(read(spark, folder, "documents"))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "distance")
+
+
 def stored_token_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Write the corpus as a token store, and give a checksum of each document as read back."""
     path = scratch_folder(spark, "token_store").path
@@ -94,3 +145,12 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     documents = read(spark, folder, "documents")
     pieces = cut_pieces(documents, vocabulary_path(WORD_TOKENIZER), SEQUENCE_TOKENS, end_id=0)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's learnt chance of being good, and whether its label was held out."""
+    documents = read(spark, folder, "documents").select("doc_id", "text")
+    scored = spread(documents).select(
+        "doc_id", is_held_out().alias("held_out"), learnt_quality(documents, folder).alias("score")
+    )
+    return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY_SCORE).cast("int"))
