@@ -192,7 +192,8 @@ class HammingJoin:
         close = everyone.join(outsiders, ["key", "row", "column"]).where(
             is_new & self._may_pair & ~was_met & self._is_close
         )
-        return self._keep(close.select("doc_id", "other_id").distinct())
+        ends = (end("doc_id", "other_id") for end in (F.greatest, F.least))
+        return self._keep(close.select(*ends).toDF("doc_id", "other_id").distinct())
 
     def _members(self, items: DataFrame, *columns: str) -> DataFrame:
         slotted = items.withColumn("slot", F.explode("slots"))
