@@ -1,6 +1,6 @@
 """Groups of documents whose sets of word shingles are nearly equal.
 
-1. Every text gets a MinHash signature of 192 symbols of 8 bits (Li and König, "b-Bit Minwise
+1. Every text gets a MinHash signature of 240 symbols of 8 bits (Li and König, "b-Bit Minwise
    Hashing", 2010). Documents with equal sets are reduced to one.
 2. A multi-index Hamming join finds the sets with close signatures.
 3. The shingles that only one of those sets has bound its overlap with any other. That rules out,
@@ -36,10 +36,10 @@ from apptally.operators.components import component_roots
 from apptally.operators.skew import is_crowded, lookup_join
 from apptally.sources.parquet import spread
 
-CHUNKS = 32
+CHUNKS = 40
 SYMBOLS = CHUNKS * CHUNK_SYMBOLS
 # The greatest accepted chance that a pair exactly at the threshold has signatures too far apart.
-MISS_CHANCE = 1e-5
+MISS_CHANCE = 1e-6
 
 _SHINGLES_AT_ONCE = 512
 
