@@ -90,8 +90,8 @@ def judge_quality(
 
     A group with fewer than `min_documents` such texts is compared with the whole corpus, and if
     that has too few as well, the distance is null and they are kept. A null or empty text has no
-    words and fails. A null language or source is a group like any other. Every row is judged and
-    counted, also with a null or repeated id. Other columns are ignored.
+    words and fails. A null language or source is a group like any other. Every row is judged,
+    also with a null or repeated id, but copies count once towards what is usual. Other columns are ignored.
     """
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)

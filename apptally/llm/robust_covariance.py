@@ -7,7 +7,7 @@ last step brings back every point that is not far from it.
 
 The identity is added to every covariance, as in Boudt et al., "The minimum regularized covariance
 determinant estimator" (2020). Coordinates must therefore be in units of a difference that is too
-small to matter; a constant coordinate or a crowd of copies then does no harm.
+small to matter; a constant coordinate then does no harm.
 
 All of it is Spark SQL over all points. Points are summed per band of distance before they are
 shuffled, so a group of any size sends few rows to the task that picks its nearest bands.
@@ -135,10 +135,15 @@ def _nearest_moments(measured: DataFrame, algebra: _Algebra, share: float) -> Da
 
 
 def _fit(
-    workspace: Workspace, points: DataFrame, join: _GroupJoin, algebra: _Algebra, support: float
+    workspace: Workspace,
+    points: DataFrame,
+    wanted: DataFrame,
+    join: _GroupJoin,
+    algebra: _Algebra,
+    support: float,
 ) -> DataFrame:
-    """One reweighted estimate per `group` of `points`."""
-    groups = points.groupBy("group")
+    """One reweighted estimate for each `wanted` group of `points`."""
+    groups = join(points, wanted).groupBy("group")
     classical = algebra.estimate(groups.agg(*algebra.moments()), 1.0)
     estimates = workspace.keep(
         classical.withColumn("start", F.lit("mean")).unionByName(
@@ -166,9 +171,10 @@ def with_robust_distance(
     """Add `distance`, each row's squared Mahalanobis distance from the bulk of its `group`.
 
     `rows` are read many times, so they should be stored. `group` is a struct, in which null is a
-    value like any other. The bulk is the tightest `support` share of a group. A group of fewer
-    than `min_points` is measured against all rows together. The distance is null if those are too
-    few as well, and for a row with a null coordinate, which takes no part.
+    value like any other. The bulk is the tightest `support` share of a group's distinct points;
+    a crowd of copies would otherwise be the tightest part of any group. A group of fewer than
+    `min_points` is measured against all rows together. The distance is null if those are too few
+    as well, and for a row with a null coordinate, which takes no part.
     """
     algebra = _Algebra(len(coordinates))
     point = F.array(*coordinates)
@@ -181,10 +187,11 @@ def with_robust_distance(
         F.explode(F.array("group", F.lit(_POOLED))).alias("group"), "point"
     )
     with Workspace(rows.sparkSession, "robust_covariance") as workspace:
+        points = workspace.keep(points.distinct())
         sizes = points.groupBy("group").count()
         large = workspace.keep(sizes.where(F.col("count") >= min_points).select("group"))
         join = _GroupJoin(keyed, large.count())
-        fitted = _fit(workspace, workspace.keep(join(points, large)), join, algebra, support)
+        fitted = _fit(workspace, points, large, join, algebra, support)
         estimates = keep_result(fitted, "robust_estimates")
     matched = join(keyed, estimates.select("group", F.col("group").alias("own")), "left")
     assigned = matched.withColumn("group", F.coalesce("own", F.lit(_POOLED)))
