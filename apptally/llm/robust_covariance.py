@@ -2,8 +2,8 @@
 
 See Rousseeuw and Van Driessen, "A Fast Algorithm for the Minimum Covariance Determinant Estimator"
 (1999). A concentration step takes the points nearest to an estimate and estimates again from them,
-which lowers the determinant. Two fixed starts are concentrated, the lower determinant wins, and a
-last step brings back every point that is not far from it.
+which lowers the determinant. Two fixed starts are concentrated, the lower determinant wins, and
+reweighting brings back every point that is not far from it.
 
 The identity is added to every covariance, as in Boudt et al., "The minimum regularized covariance
 determinant estimator" (2020). Coordinates must therefore be in units of a difference that is too
@@ -161,8 +161,13 @@ def _fit(
     rank = F.row_number().over(Window.partitionBy("group").orderBy("log_determinant", "start"))
     best = estimates.withColumn("rank", rank).where("rank = 1")
     reach = chi_square_quantile(_REWEIGHTED_SHARE, algebra.dimensions)
-    near = algebra.with_distance(join(points, best)).where(F.col("distance") <= reach)
-    return algebra.estimate(near.groupBy("group").agg(*algebra.moments()), _REWEIGHTED_SHARE)
+
+    def reweighted(estimates: DataFrame) -> DataFrame:
+        near = algebra.with_distance(join(points, estimates)).where(F.col("distance") <= reach)
+        return algebra.estimate(near.groupBy("group").agg(*algebra.moments()), _REWEIGHTED_SHARE)
+
+    # Outliers leave the raw estimate too wide, so the first step keeps more than its share.
+    return reweighted(workspace.keep(reweighted(best)))
 
 
 def with_robust_distance(
