@@ -4,7 +4,7 @@ from pathlib import Path
 
 import pytest
 
-from apptally.operators import skew
+from apptally.operators import components, skew
 from apptally.schema import METRICS
 from apptally.session import build_session
 from apptally.sources.metrics_table import metrics_table
@@ -32,6 +32,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -41,6 +43,7 @@ def as_if_large(monkeypatch):
     monkeypatch.setattr(skew, "CROWDED_ROWS", 1)
     monkeypatch.setattr(skew, "CROWDED_VALUES", 3)
     monkeypatch.setattr(skew, "BROADCAST_IDS", 0)
+    monkeypatch.setattr(components, "LINKS_AT_ONCE", 200)
 
 
 @pytest.fixture

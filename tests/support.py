@@ -78,6 +78,13 @@ def read_rows(folder, name):
     return tuples(pq.read_table(f"{folder}/{name}.parquet"))
 
 
+def write_data_set(folder, **rows):
+    """Write every input table into `folder`, empty unless it is given rows."""
+    for name, schema in TABLES.items():
+        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
+    return str(folder)
+
+
 def run_sql(sql, folder):
     with duckdb.connect() as database:
         for name in TABLES:

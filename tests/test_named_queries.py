@@ -5,12 +5,10 @@ import random
 import re
 from pathlib import Path
 
-import pyarrow.parquet as pq
 import pytest
 
-from apptally.queries.dataset import TABLES
 from apptally.queries.index import named_queries
-from tests.support import arrow_table, assert_same_rows, at, day, run_sql, tuples
+from tests.support import assert_same_rows, at, day, run_sql, tuples, write_data_set
 
 QUERIES = named_queries()
 DEFINITIONS = {
@@ -34,12 +32,6 @@ def test_query_matches_its_sql(spark, data_set, name):
     assert_same_rows(actual, expected)
 
 
-def write_data_set(folder, **rows):
-    for name, schema in TABLES.items():
-        pq.write_table(arrow_table(rows.get(name, []), schema), folder / f"{name}.parquet")
-    return str(folder)
-
-
 @pytest.fixture(scope="module")
 def hostile_data_set(tmp_path_factory):
     """Random rows, made up to be full of ties, nulls, boundaries and negative or huge counts."""
