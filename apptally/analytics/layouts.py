@@ -26,25 +26,37 @@ _BANDS = 12
 _HASHES_PER_BAND = 3
 # A layout's usual period leaves out this share of its pages at either end.
 _STRAGGLERS = 0.02
-# An element that spans more tags than this is a container, perhaps unclosed, and not a label.
-_TAGS_IN_A_LABEL = 6
+# The elements that only style or break a run of text, and the comment. A label holds no others.
+_INLINE = frozenset(
+    "! a abbr b bdi br cite code em font i img mark path s small span strong sub sup svg time u "
+    "use wbr".split()
+)
 
 
 def page_layouts(pages: DataFrame, min_similarity: float = 0.7) -> DataFrame:
     """Every page that has content, with its `layout_id`.
 
     Pages of one layout are alike in markup and lack the same counts, named in `missing_counts`.
-    Those with the layout's commonest skeleton are marked `is_typical`.
+    Those with the layout's commonest skeleton are marked `is_typical`. A page that `is_cut_off`
+    could end anywhere, so such pages are grouped only by the counts that they lack.
     """
     described = checkpoint(_with_skeleton(pages.where(has_html())))
-    skeletons = described.groupBy("skeleton", "structure", "labels", "missing_counts").count()
-    roots = component_roots(_follow_links(skeletons, min_similarity)).toDF("skeleton", "root")
-    placed = lookup_join(described, roots, ["skeleton"], "left", is_crowded(described, "skeleton"))
-    return placed.select(
+    skeletons = checkpoint(
+        described.groupBy("skeleton", "structure", "labels", "missing_counts", "is_cut_off").count()
+    )
+    links = _follow_links(skeletons.where(~F.col("is_cut_off")), min_similarity)
+    grouped = skeletons.join(component_roots(links).toDF("skeleton", "root"), "skeleton", "left")
+    grouped = grouped.select("skeleton", "count", F.coalesce("root", "skeleton").alias("layout_id"))
+    commonest = F.max(F.struct("count", "skeleton"))["skeleton"].alias("skeleton")
+    typical = grouped.groupBy("layout_id").agg(commonest, F.lit(True).alias("is_typical"))
+    layouts = grouped.join(typical, ["layout_id", "skeleton"], "left")
+    crowded = is_crowded(described, "skeleton")
+    return lookup_join(described, layouts, ["skeleton"], "inner", crowded).select(
         *pages.drop("html").columns,
-        F.coalesce("root", "skeleton").alias("layout_id"),
-        F.col("root").isNull().alias("is_typical"),
+        "layout_id",
+        F.isnotnull("is_typical").alias("is_typical"),
         "is_challenge",
+        "is_cut_off",
         "missing_counts",
         "labels",
     )
@@ -55,11 +67,12 @@ def layout_summary(layouts: DataFrame) -> DataFrame:
 
     A layout that shows no count is an `error_page` or a `known_block` if most of its pages failed
     or mention a bot check, and otherwise an `unknown_page`. One that shows some counts has
-    `missing_counts`, and one that shows all is `understood`.
+    `missing_counts`, and one that shows all is `understood`. Incomplete downloads are `cut_off`.
     """
     shows_nothing = F.col("missing_counts") == ",".join(COUNTS)
     verdict = (
-        F.when(shows_nothing & (F.col("http_failures") * 2 > F.col("pages")), "error_page")
+        F.when(F.col("is_cut_off"), "cut_off")
+        .when(shows_nothing & (F.col("http_failures") * 2 > F.col("pages")), "error_page")
         .when(shows_nothing & (F.col("challenges") * 2 > F.col("pages")), "known_block")
         .when(shows_nothing, "unknown_page")
         .when(F.col("missing_counts") != "", "missing_counts")
@@ -68,7 +81,7 @@ def layout_summary(layouts: DataFrame) -> DataFrame:
     fetch_date = utc_date(F.col("fetched_at"))
     example = F.when(F.col("is_typical"), F.col("snapshot_id"))
     return (
-        layouts.groupBy("layout_id", "missing_counts")
+        layouts.groupBy("layout_id", "missing_counts", "is_cut_off")
         .agg(
             F.count("*").alias("pages"),
             F.count_if(~is_http_ok()).alias("http_failures"),
@@ -79,6 +92,7 @@ def layout_summary(layouts: DataFrame) -> DataFrame:
             F.min_by("labels", example).alias("labels"),
         )
         .withColumn("verdict", verdict)
+        .drop("is_cut_off")
     )
 
 
@@ -88,24 +102,39 @@ def structure(page: Outline) -> str:
     return "|".join(sorted(f"{outer}>{inner}" for outer, inner in pairs if inner[0].isalpha()))
 
 
+def _holds_only_text(page: Outline, element: int) -> bool:
+    """False for a container, and for an unclosed element that has swallowed what follows it."""
+    allowed = _INLINE - {page.names[element]}
+    inside = range(element + 1, page.ends[element])
+    return all(page.names[tag] in allowed or page.names[tag][0] == "/" for tag in inside)
+
+
 def labels(page: Outline) -> str:
     """The different headings, bold texts and first cells of table rows that hold no number."""
     elements = [label for name in ("h2", "h3", "strong", "th", "dt") for label in page.find(name)]
     elements += [cell for cell in page.find("td") if page.parents[cell] == cell - 1]
-    short = (element for element in elements if page.ends[element] - element <= _TAGS_IN_A_LABEL)
-    texts = {page.text(element, " ").lower() for element in short}
+    texts = {page.text(label, " ").lower() for label in elements if _holds_only_text(page, label)}
     return "|".join(sorted(text for text in texts if re.fullmatch(r"\D+", text)))
 
 
+def _is_cut_off() -> Column:
+    """Whether the page opens a whole document but ends before its body does."""
+    return F.col("html").rlike(r"(?i)<html\b") & ~F.col("html").rlike(r"(?i)</(?:body|html)\b")
+
+
 def _with_skeleton(pages: DataFrame) -> DataFrame:
     """Replace `html` by `structure`, `labels`, `missing_counts` and their joint hash."""
-    flagged = pages.withColumn("is_challenge", is_challenge())
+    flagged = pages.withColumns({"is_challenge": is_challenge(), "is_cut_off": _is_cut_off()})
+    markup = {
+        name: F.coalesce(F.when(~F.col("is_cut_off"), F.col(name)), F.lit(""))
+        for name in ("structure", "labels")
+    }
     missing = F.concat_ws(",", *(F.when(F.col(name).isNull(), name) for name in COUNTS))
     return (
         extract_fields(flagged, COUNTS, extra_rules=[structure, labels])
         .withColumn("missing_counts", missing)
-        .fillna("", ["structure", "labels"])
-        .withColumn("skeleton", F.xxhash64("structure", "labels", "missing_counts"))
+        .withColumns(markup)
+        .withColumn("skeleton", F.xxhash64(*markup, "missing_counts", "is_cut_off"))
         .drop(*COUNTS)
     )
 

@@ -3,6 +3,7 @@
 import random
 
 from apptally.analytics import layouts
+from apptally.operators.markup import Outline
 from apptally.queries import pages as queries
 from apptally.schema import PAGES
 from tests.support import Page, at, frame, page_html, read_rows, tuples
@@ -37,6 +38,27 @@ def test_planted_layouts_come_out_as_one_group_each(spark, any_size):
     assert found == dict(enumerate(planted))
 
 
+def test_a_layout_is_shown_by_its_commonest_variant_and_cut_off_pages_stay_apart(spark):
+    common = page_html().replace("<body>", FRAME + "".join(f"<h2>{c}</h2>" for c in "abcdefghij"))
+    rare = [common.replace("</table>", f"</table><h2>{extra}</h2>") for extra in "stuvwxyz"]
+    cut_off = [common[:length] for length in range(10, 150, 20)]
+    texts = [*rare, common, common, common, *cut_off]
+    pages = frame(spark, [Page(n, n, at(1), 200, html) for n, html in enumerate(texts)], PAGES)
+    members = layouts.page_layouts(pages)
+    typical = members.where("is_typical AND NOT is_cut_off")
+    assert sorted(row.snapshot_id for row in tuples(typical)) == [8, 9, 10]
+    cut, whole = sorted(tuples(layouts.layout_summary(members)), key=lambda row: row.verdict)
+    assert (cut.verdict, cut.pages) == ("cut_off", len(cut_off))
+    assert (whole.verdict, whole.pages, whole.example_snapshot_id) == ("understood", 11, 8)
+    assert whole.labels == layouts.labels(Outline(common))
+
+
+def test_labels_are_told_from_containers_by_what_they_hold():
+    styled = "<h3><b>Store</b> <i>data</i>" + "<u></u>" * 50 + "</h3>"
+    unclosed = "<div><h2>News<p>of the day</p></div>"
+    assert layouts.labels(Outline(styled + unclosed)) == "store data"
+
+
 def test_a_layout_that_breaks_a_rule_for_some_days_stands_out(spark, data_root):
     folder = str(data_root / "sf0.01")
     summary = tuples(queries.page_layout_groups(spark, folder))
