@@ -3,30 +3,50 @@
 import math
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from apptally.functions.evaluation import once
 from apptally.functions.times import day_or_today
 from apptally.operators.daily import daily_followers
 
-HISTORY_DAYS = 28
 # A count this many times above or below the app's median is taken for a misreading.
 MISREAD_FACTOR = 10
-# Keeps a jump in a very short history from being compounded over the whole horizon.
-MAX_DAILY_GROWTH = 0.25
+
+
+def _sorted_slopes(points: Column) -> Column:
+    """The slope between every two `points`, and one of 0 so that a lone jump is not a trend."""
+
+    def to_earlier(point: Column, place: Column) -> Column:
+        return F.transform(
+            F.slice(points, 1, place),
+            lambda other: (point["level"] - other["level"]) / (point["day"] - other["day"]),
+        )
+
+    return F.sort_array(F.array_append(F.flatten(F.transform(points, to_earlier)), 0.0))
+
+
+def _gentler_median(slopes: Column) -> Column:
+    """The middle of sorted `slopes`; of two, the one nearer to 0."""
+    lower, upper = (slopes[F.shiftright(F.size(slopes) - less, 1)] for less in (1, 0))
+    return F.when(F.abs(lower) < F.abs(upper), lower).otherwise(upper)
 
 
 def follower_forecast(
-    metrics: DataFrame, cutoff: date | None = None, horizon_days: int = 7
+    metrics: DataFrame, cutoff: date | None = None, horizon_days: int = 7, history_days: int = 28
 ) -> DataFrame:
     """For each app with followers on `cutoff`, its forecast and actual count on the next days.
 
-    The app keeps the compound rate at which it grew over the last four weeks, misreadings left
-    out. Rows after `cutoff`, which defaults to today in UTC, serve only as `actual_followers`.
+    The app keeps its usual compound rate of growth: the median of the rates between all pairs of
+    its days (the Theil-Sen slope), misreadings left out. `history_days` sets how many days up to
+    `cutoff` that rate is learnt from; fewer follow a change of pace sooner, and more are steadier.
+    Rows after `cutoff`, which defaults to today in UTC, serve only as `actual_followers`.
     """
+    if min(horizon_days, history_days) < 1:
+        raise ValueError("horizon_days and history_days must be at least 1")
     cutoff = day_or_today(cutoff)
     in_range = F.col("scrape_date").between(
-        cutoff - timedelta(days=HISTORY_DAYS - 1), cutoff + timedelta(days=horizon_days)
+        cutoff - timedelta(days=history_days - 1), cutoff + timedelta(days=horizon_days)
     )
     followers, day, level = F.col("current_followers"), F.col("day"), F.col("level")
     # The lower median is itself a level of the app, so at least one row is always believed.
@@ -42,20 +62,17 @@ def follower_forecast(
         F.bool_or(day == 0).alias("is_current"),
         F.max("sound_day").alias("last_day"),
         F.max_by(level, "sound_day").alias("last_level"),
-        F.try_divide(
-            F.max_by(level, "sound_day") - F.min_by(level, "sound_day"),
-            F.max("sound_day") - F.min("sound_day"),
-        ).alias("growth"),
+        F.collect_list(F.when(F.isnotnull("sound_day"), F.struct(day, level))).alias("points"),
         F.array(
             *(F.max(F.when(day == ahead + 1, followers)) for ahead in range(horizon_days))
         ).alias("actuals"),
     )
-    limit = F.lit(MAX_DAILY_GROWTH)
-    growth = F.least(limit, F.greatest(-limit, F.zeroifnull("growth")))
     ahead = F.col("place") + 1
-    predicted = F.expm1(F.col("last_level") + growth * (ahead - F.col("last_day")))
+    predicted = F.expm1(F.col("last_level") + F.col("growth") * (ahead - F.col("last_day")))
     return (
         apps.where("is_current")
+        .withColumn("slopes", once(_sorted_slopes(F.col("points"))))
+        .withColumn("growth", _gentler_median(F.col("slopes")))
         .select("*", F.posexplode("actuals").alias("place", "actual_followers"))
         .select(
             "app_id",

@@ -139,6 +139,20 @@ def test_the_forecast_ignores_misreadings_and_the_future(spark):
     assert_same_rows(result, expected)
 
 
+def test_the_forecast_follows_fast_growth_but_not_a_lone_jump(spark):
+    rows = [metric(1, number, 2**number - 1) for number in range(6, 11)]
+    rows += [metric(2, 9, 100), metric(2, 10, 900)]
+    rows += [metric(3, number, 500 if number == 10 else 100) for number in range(1, 11)]
+    rows += [metric(4, number, max(2 ** (number - 5), 4) - 1) for number in range(-9, 11)]
+
+    def predicted(**settings):
+        result = forecast.follower_forecast(frame(spark, rows, METRICS), day(10), 1, **settings)
+        return [row.predicted_followers for row in sorted(tuples(result))]
+
+    assert predicted() == [2047, 900, 500, 31]
+    assert predicted(history_days=4) == [2047, 900, 500, 63]
+
+
 def test_held_out_owners_are_as_good_as_a_fit_on_all(spark, data_set):
     apps = latest_complete(read_rows(data_set, "app_metrics"))
     result = tuples(models.owner_estimate_model(spark, data_set))
