@@ -1,26 +1,67 @@
 """Strict JSON reading on Spark's variant type, where `"14"`, `14.0` and `14` stay distinct."""
 
+import uuid
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptally.functions.evaluation import once
 
-_END_MARK = "apptally: end of document"
+# Drawn anew in every process, so that no input can end in it.
+_END_MARK = uuid.uuid4().hex
+# Makes `from_json` as strict as the standard, and lifts its limits on numbers and strings.
+_STRICT_AND_UNLIMITED = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "maxNumLen": str(2**31 - 1),
+    "maxStringLen": str(2**31 - 1),
+}
+
+
+def _framed(text: Column) -> Column:
+    """`text` as the first element of an array, and a mark as the second.
+
+    Spark's parsers stop after the first value and overlook what trails it. A framed text is one
+    well-formed value only if the mark comes out second.
+    """
+    return F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]'))
 
 
-def with_parsed_json(rows: DataFrame, name: str, text: Column) -> DataFrame:
+def with_parsed_json(rows: DataFrame, name: str, text: Column, retry: bool = True) -> DataFrame:
     """Add the variant column `name`: `text` parsed, or null unless it is one well-formed value.
 
-    Spark's parser stops after the first value and overlooks what trails it. So the text is
-    parsed as the first element of an array, and counts only if a known mark comes second.
-    The session is also told to let the last of repeated keys win instead of refusing the text.
+    A variant holds at most 128 MiB; see `json_elements` for larger documents. With `retry`, a
+    refused text goes to a second parser, which also takes numbers of over 1000 digits. The session
+    is told to let the last of repeated keys win instead of refusing the text.
     """
     rows.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    framed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END_MARK}"]')))
-    is_whole = F.try_variant_get(name, "$[1]", "string") == _END_MARK
-    return rows.withColumn(name, once(framed)).withColumn(
-        name, F.when(is_whole, F.try_variant_get(name, "$[0]", "variant"))
-    )
+    elements = F.try_variant_get(F.try_parse_json(_framed(text)), "$", "array<variant>")
+    if retry:
+        second_try = F.from_json(_framed(text), "array<variant>", _STRICT_AND_UNLIMITED)
+        elements = F.coalesce(elements, second_try)
+    is_whole = F.get(name, 1).try_cast("string") == _END_MARK
+    return rows.withColumn(name, once(elements)).withColumn(name, F.when(is_whole, F.get(name, 0)))
+
+
+def is_json(text: Column) -> Column:
+    """Whether `text`, of any size, is one well-formed value. Never null."""
+    elements = F.from_json(_framed(text), "array<string>", _STRICT_AND_UNLIMITED)
+    return F.get(elements, 1).eqNullSafe(_END_MARK)
+
+
+def json_elements(text: Column, keys: Sequence[str]) -> Column:
+    """The array under nested `keys` of a well-formed text of any size, as one variant per element.
+
+    It is null if there is no array.
+    """
+    schema = "array<variant>"
+    for key in reversed(keys):
+        schema = f"struct<`{key}`: {schema}>"
+    value = F.from_json(text, schema, _STRICT_AND_UNLIMITED)
+    for key in keys:
+        value = value[key]
+    return value
 
 
 def json_member(value: Column, key: str) -> Column:

@@ -1,18 +1,29 @@
 """Stored downloads of the app list, and the work lists made from them.
 
 A download is `{"applist": {"apps": [{"appid": 30, "name": "..."}, ...]}}`. Work on one document
-stays within its row, so nothing here shuffles except `catalog_head`.
+stays within its row, so only work lists across documents shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptally.functions.evaluation import once
-from apptally.functions.json_values import json_integer, json_string, with_parsed_json
+from apptally.functions.json_values import (
+    is_json,
+    json_elements,
+    json_integer,
+    json_string,
+    with_parsed_json,
+)
+from apptally.functions.literals import day_literal
 from apptally.functions.text import has_text
+from apptally.functions.times import utc_date
+from apptally.operators.ordering import with_row_number
+from apptally.scratch import checkpoint_measured
 
 DEFAULT_URL_TEMPLATE = "https://charts.example/app/{app_id}/charts/"
 _URL_PLACEHOLDER = "{app_id}"
+_APP = "struct<appid: variant, name: variant>"
 
 
 def _is_answered() -> Column:
@@ -24,21 +35,27 @@ def _is_valid(entry: Column) -> Column:
 
 
 def _with_document(docs: DataFrame) -> DataFrame:
-    return with_parsed_json(docs, "document", F.when(_is_answered(), F.col("body")))
+    return with_parsed_json(docs, "document", F.when(_is_answered(), F.col("body")), retry=False)
 
 
 def _listed_apps() -> Column:
-    """The document's list, null if it has none. An element that is no object is null."""
-    return F.try_variant_get(
-        "document", "$.applist.apps", "array<struct<appid: variant, name: variant>>"
+    """The document's list, null if it has none. An element that is no object is null.
+
+    A well-formed document that is too large for one variant is read again, element by element.
+    """
+    body = F.col("body")
+    whole = F.try_variant_get("document", "$.applist.apps", f"array<{_APP}>")
+    one_by_one = F.transform(
+        json_elements(body, ["applist", "apps"]), lambda app: F.try_variant_get(app, "$", _APP)
     )
+    return F.when(F.isnotnull("document"), whole).when(_is_answered() & is_json(body), one_by_one)
 
 
 def _fault(listed: Column) -> Column:
     """Why a document cannot be read, or null."""
     return (
         F.when(~_is_answered(), "http_error")
-        .when(F.col("document").isNull(), "bad_json")
+        .when(F.col("document").isNull() & ~is_json(F.col("body")), "bad_json")
         .when(listed.isNull(), "no_list")
     )
 
@@ -83,6 +100,26 @@ def catalog_head(entries: DataFrame, max_apps: int | None = None) -> DataFrame:
     return entries.orderBy("doc_id", "pos").limit(max_apps) if max_apps else entries
 
 
+def current_worklist(docs: DataFrame, max_apps: int | None = None) -> DataFrame:
+    """The valid entries of the newest download, with its `catalog_date` and their `work_no`.
+
+    The newest download is all documents of the latest UTC date that has a valid entry. Entries are
+    numbered from 1 by time, document and place, and kept up to `max_apps`; unset or 0 means all.
+    Older documents are parsed only if those of the very latest date are of no use.
+    """
+    _check_cap(max_apps)
+    day = utc_date(F.col("fetched_at"))
+    for candidates in docs.where(_is_answered()), valid_entries(docs):
+        latest = candidates.agg(F.max(day).cast("string")).first()[0]
+        of_day = docs.where(day == day_literal(latest)) if latest else docs.limit(0)
+        entries, seen = checkpoint_measured(valid_entries(of_day).drop("name"), size=F.count("*"))
+        if seen["size"]:
+            break
+    numbered = with_row_number(entries, ["fetched_at", "doc_id", "pos"], "work_no")
+    kept = numbered.where(F.col("work_no") <= max_apps) if max_apps else numbered
+    return kept.select("app_id", day.alias("catalog_date"), "work_no")
+
+
 def document_outcomes(docs: DataFrame) -> DataFrame:
     """For every document, whether it can drive a run or why not, and how much it lists."""
     valid_ids = F.col("valid")["app_id"]

@@ -1,12 +1,14 @@
 """Folders of loose files, as a collector leaves them, read into the declared input schemas.
 
-A file's id is hashed from its path and time, so it stays the same until the file is rewritten.
+The id of a page or staging file is hashed from its path and time, so it stays the same until the
+file is rewritten.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptally.functions.numbers import plain_integer
+from apptally.operators.ordering import with_row_number
 
 _HTTP_OK = 200
 
@@ -15,6 +17,7 @@ def _whole_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     reader = spark.read.format("binaryFile").option("pathGlobFilter", f"*.{extension}")
     return reader.load(folder, recursiveFileLookup=True).select(
         F.xxhash64("path", "modificationTime").alias("id"),
+        "path",
         F.regexp_extract("path", rf"([^/]*)\.{extension}\z", 1).alias("stem"),
         F.col("modificationTime").alias("saved_at"),
         F.col("content").cast("string").alias("text"),
@@ -33,9 +36,11 @@ def read_page_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def read_catalog_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Catalog downloads saved as `*.json`."""
-    return _whole_files(spark, folder, "json").select(
-        F.col("id").alias("doc_id"),
+    """Catalog downloads saved as `*.json`, numbered by time and path since a cap goes by number."""
+    files = _whole_files(spark, folder, "json")
+    numbers = with_row_number(files.select("saved_at", "path"), ["saved_at", "path"], "doc_id")
+    return files.join(numbers.drop("saved_at"), "path").select(
+        "doc_id",
         F.col("saved_at").alias("fetched_at"),
         F.lit(_HTTP_OK).alias("status"),
         F.col("text").alias("body"),

@@ -1,11 +1,14 @@
 import json
+import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from apptally.analytics import listings
 from apptally.operators import catalog
 from apptally.plans.collect import build_worklists
 from apptally.schema import CATALOG_DOCS, METRICS
+from apptally.sources.raw_files import read_catalog_files
 from tests.support import assert_same_rows, at, catalog_body, day, frame, metric, tuples
 
 ENTRIES = [
@@ -77,6 +80,54 @@ def test_the_head_runs_across_documents(spark):
     assert [row.app_id for row in tuples(head)] == [9, 7, 1]
 
 
+def test_an_oversized_number_costs_only_its_own_entry(spark):
+    # These bodies are made up to be refused by the first parser, and most by the second too.
+    huge = f'{{"appid": {"7" * 1200}, "name": "H"}}'
+    body = BODY.replace("]}}", f", {huge}]}}}}")
+    broken = [body[:-1], body + "]", body + " 1", body.replace('"H"', "'H'"), f"[{huge}, NaN]"]
+    broken += [body.replace('"H"', '"\\x"'), body.replace('"H"', '"\t"'), f"[{huge}, 01]"]
+    listless = [huge, f"[{body}]", f'{{"applist": {{"apps": {huge}}}}}', f'{{"applist": [{huge}]}}']
+    rows = [(n, at(1), 200, text) for n, text in enumerate([body, *broken, *listless])]
+    docs = frame(spark, rows, CATALOG_DOCS)
+    entries = [*ENTRIES, (huge, None, "H", False)]
+    expected = [(0, at(1), pos, *values) for pos, (_, *values) in enumerate(entries)]
+    assert_same_rows(catalog.catalog_entries(docs), expected)
+    outcomes = [row.outcome for row in sorted(tuples(catalog.document_outcomes(docs)))]
+    assert outcomes == ["ok"] + ["bad_json"] * len(broken) + ["no_list"] * len(listless)
+
+
+def test_a_document_of_over_128_mib_gives_all_its_entries(spark):
+    count, entry = 140_000, json.dumps({"appid": 5, "name": "n" * 1000})
+    entries = F.repeat(F.lit(entry + ","), F.col("id").cast("int"))
+    body = F.concat(F.lit('{"applist": {"apps": ['), entries, F.lit("null]}}"))
+    docs = spark.range(count, count + 1).select("id", F.now(), F.lit(200), body)
+    outcomes = catalog.document_outcomes(docs.toDF(*CATALOG_DOCS.fieldNames()))
+    assert_same_rows(outcomes, [(count, "ok", count + 1, count, 1)])
+
+
+def test_loose_files_are_capped_by_time_and_path(spark, tmp_path):
+    for app, (name, saved) in enumerate([("z", 1000), ("a", 2000), ("b", 2000), ("c", 3000)]):
+        (tmp_path / f"{name}.json").write_text(catalog_body((app, name)))
+        os.utime(tmp_path / f"{name}.json", (saved, saved))
+    head = catalog.catalog_head(catalog.valid_entries(read_catalog_files(spark, str(tmp_path))), 3)
+    assert [row.app_id for row in tuples(head)] == [0, 1, 2]
+
+
+def test_the_current_worklist_is_the_latest_date_with_a_valid_entry(spark):
+    downloads = [
+        (at(2, hour=23), catalog_body((5, "e"), (3, "c"))),
+        (at(2, hour=0), catalog_body((3, "c"), (9, " "), (4, "d"))),
+        (at(1, hour=23), catalog_body((1, "a"))),
+        (at(3), catalog_body((6, ""))),
+        (None, catalog_body((7, "g"))),
+    ]
+    rows = [(n, when, 200, body) for n, (when, body) in enumerate(downloads)]
+    docs = frame(spark, rows, CATALOG_DOCS)
+    expected = [(app, day(2), number) for number, app in enumerate([3, 4, 5, 3], start=1)]
+    assert_same_rows(catalog.current_worklist(docs), expected)
+    assert_same_rows(catalog.current_worklist(docs.where("doc_id < 3"), 2), expected[:2])
+
+
 def test_bad_parameters_are_refused(docs):
     with pytest.raises(ValueError, match="negative"):
         catalog.document_worklists(docs, -1)

@@ -125,11 +125,13 @@ def test_text_and_date_of_an_instant_are_in_utc(spark):
 
 
 def test_only_whole_json_documents_are_parsed(spark):
-    # Apart from the first three, these texts are made up to be broken or of the wrong type.
+    # The texts without a number are made up to be broken or of the wrong type.
     cases = {'{"a": 1}': 1, ' {"a": 1, "a": -2}\n': -2, '{"\\u0061": 3}': 3}
     cases |= dict.fromkeys(['{"a": 1} x', '{"a": 1}]', '{"a": 1}, 2', '{"a": 1,}', "{'a': 1}"])
     cases |= dict.fromkeys(['{"a": 1.0}', '{"a": 1e0}', '{"a": "1"}', '{"a": true}', '{"A": 1}'])
     cases |= dict.fromkeys([f'{{"a": {2**63}}}', '{"a": 1', "[1]", "", None])
+    cases |= {'{"a": 1},"apptally: end of document"] junk': None, '{"a": 1, "b": NaN}': None}
+    cases |= {f'{{"a": 4, "b": {"9" * 1200}}}': 4, f'{{"a": {"9" * 1200}}}': None}
     texts = frame(spark, [(value,) for value in cases], columns(text=StringType()))
     parsed = json_values.with_parsed_json(texts, "value", F.col("text"))
     number = json_values.json_integer(json_values.json_member(F.col("value"), "a"))
