@@ -74,8 +74,16 @@ def daily_series_filled(metrics: DataFrame) -> DataFrame:
     )
 
 
+def day_bit(day: Column) -> Column:
+    """1 for the first day of a month, 2 for the second, 4 for the third and so on."""
+    return F.call_function("shiftleft", F.lit(1), F.dayofmonth(day) - 1)
+
+
 def monthly_rollup(metrics: DataFrame) -> DataFrame:
-    """One row per app and month: the range and mean of followers, and each count's last value."""
+    """One row per app and month: the range and mean of followers, and each count's last value.
+
+    `day_bits` tells which days of the month the figures cover.
+    """
     return (
         daily_rows(metrics)
         .groupBy("app_id", F.trunc("scrape_date", "month").alias("month_start"))
@@ -88,6 +96,7 @@ def monthly_rollup(metrics: DataFrame) -> DataFrame:
                 F.max_by(count, _date_if_known(count)).alias(name)
                 for count, name in zip(COUNTS, _MONTH_END_NAMES)
             ),
+            F.bit_or(day_bit(F.col("scrape_date"))).alias("day_bits"),
         )
     )
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from apptally.functions.literals import day_literal
 from apptally.functions.times import day_or_today, utc_date
 from apptally.operators.catalog import valid_entries
 from apptally.operators.daily import greatest_per_key, has_any_count
@@ -20,10 +21,9 @@ def catalog_changes(docs: DataFrame) -> DataFrame:
     entries = valid_entries(docs.where(F.col("fetched_at").isNotNull()))
     dated = entries.withColumn("day", utc_date(F.col("fetched_at")))
     named = greatest_per_key(dated, ("app_id", "day"), ("fetched_at", "doc_id", "pos"))
-    listings, seen = checkpoint_measured(
-        named.select("app_id", "day", "name"), days=F.collect_set("day")
-    )
-    days = F.lit(sorted(seen["days"])).cast("array<date>")
+    in_order = F.sort_array(F.collect_set("day")).cast("array<string>")
+    listings, seen = checkpoint_measured(named.select("app_id", "day", "name"), days=in_order)
+    days = F.lit(list(seen["days"])).cast("array<date>")
 
     turn, name = F.col("turn"), F.col("name")
     by_turn = Window.partitionBy("app_id").orderBy("turn")
@@ -60,12 +60,12 @@ def catalog_changes(docs: DataFrame) -> DataFrame:
 
 def pending_worklist(docs: DataFrame, metrics: DataFrame, day: date | None = None) -> DataFrame:
     """The catalog's apps without any count on `day`, numbered from the longest neglected."""
-    day = day_or_today(day)
+    last_day = day_literal(day_or_today(day))
     covered = (
-        metrics.where((F.col("scrape_date") <= day) & has_any_count())
+        metrics.where((F.col("scrape_date") <= last_day) & has_any_count())
         .groupBy("app_id")
         .agg(F.max("scrape_date").alias("last_covered"))
     )
     apps = valid_entries(docs).select("app_id").distinct().join(covered, "app_id", "left")
-    pending = apps.where(~F.col("last_covered").eqNullSafe(day))
+    pending = apps.where(~F.col("last_covered").eqNullSafe(last_day))
     return with_row_number(pending, ["last_covered", "app_id"], "work_no")

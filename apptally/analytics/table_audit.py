@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from apptally.functions.literals import day_literal, distinct_texts, is_among
 from apptally.functions.text import is_known_title
 from apptally.functions.times import day_or_today, utc_date
 from apptally.operators.daily import app_history, daily_rows, has_any_count, has_key
@@ -37,7 +38,7 @@ def quality_audit(metrics: DataFrame) -> DataFrame:
 
 def scrape_gaps(metrics: DataFrame, today: date | None = None) -> DataFrame:
     """The stretches of days without a row between each app's first date and `today`."""
-    last_day = F.lit(day_or_today(today))
+    last_day = day_literal(day_or_today(today))
     present = metrics.where(has_key() & (F.col("scrape_date") <= last_day)).select(*KEY).distinct()
     gaps = present.select(
         "app_id",
@@ -88,9 +89,9 @@ def reconcile(pages: DataFrame, metrics: DataFrame) -> DataFrame:
         return daily.select(*KEY, F.struct(*FIELDS).alias(name), scraped_at)
 
     from_pages, seen = checkpoint_measured(
-        daily_rows(metric_rows(extract_observations(pages))), days=F.collect_set("scrape_date")
+        daily_rows(metric_rows(extract_observations(pages))), days=distinct_texts("scrape_date")
     )
-    from_table = daily_rows(metrics.where(F.col("scrape_date").isin(seen["days"])))
+    from_table = daily_rows(metrics.where(is_among("scrape_date", seen["days"])))
     verdict = (
         F.when(F.col("stored").isNull(), "not_stored")
         .when(F.col("page").isNull(), "no_page")

@@ -4,11 +4,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def distinct_values(column: str) -> Column:
-    """The different values of `column`, null included. Only for columns with few, like days."""
-    return F.collect_set(F.struct(column))[column]
-
-
 def last_known(column: str, time: str) -> Column:
     """`column` where it is last non-null by `time`; the greater value on equal times."""
     return F.max(F.when(F.col(column).isNotNull(), F.struct(time, column)))[column]

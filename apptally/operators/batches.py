@@ -8,15 +8,20 @@ follow from the masks, and the table is rewritten once instead of once per batch
 
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apptally.functions.aggregates import distinct_values
+from apptally.functions.literals import distinct_texts
 from apptally.operators.daily import has_key
-from apptally.operators.merge import merge_rows, row_values, rows_per_key, rows_with_values
+from apptally.operators.merge import (
+    merge_rows,
+    narrowed_to,
+    row_values,
+    rows_per_key,
+    rows_with_values,
+)
 from apptally.operators.skew import is_crowded, lookup_join
 from apptally.schema import KEY
 from apptally.scratch import checkpoint
@@ -26,9 +31,9 @@ BATCHES_PER_PASS = 62
 _TABLE_BIT = 1
 
 
-def batch_groups(staged: DataFrame) -> Iterator[dict[int, set[date | None]]]:
+def batch_groups(staged: DataFrame) -> Iterator[dict[int, set[str | None]]]:
     """The batches in ascending order, each with its days, in groups that one pass can resolve."""
-    waiting = staged.groupBy("batch_id").agg(distinct_values("scrape_date"))
+    waiting = staged.groupBy("batch_id").agg(distinct_texts("scrape_date"))
     while group := waiting.orderBy("batch_id").take(BATCHES_PER_PASS):
         yield {batch_id: set(days) for batch_id, days in group}
         if len(group) < BATCHES_PER_PASS:
@@ -151,7 +156,7 @@ def _merged_ids(tallies: DataFrame, batch_ids: Collection[int]) -> list[int]:
 
 def merge_stats(staged: DataFrame, stored: DataFrame) -> DataFrame:
     """`BatchSequence.outcomes` for any number of batches, without changing the table."""
-    stored_keys = rows_per_key(stored)
+    stored_keys = rows_per_key(narrowed_to(stored, staged))
     sequences: list[BatchSequence] = []
     for batch_ids in list(batch_groups(staged)) or [[]]:
         if sequences:

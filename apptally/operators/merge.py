@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from apptally.functions.aggregates import last_known
+from apptally.functions.literals import distinct_texts, is_among
+from apptally.operators import skew
 from apptally.operators.daily import daily_rows, has_key
 from apptally.operators.skew import is_crowded, lookup_join
 from apptally.schema import COUNTS, FIELDS, KEY, METRIC_COLUMNS, RECENCY
@@ -25,21 +27,66 @@ def rows_per_key(stored: DataFrame) -> DataFrame:
     return stored.where(has_key()).groupBy(*KEY).agg(F.count("*").alias("stored_rows"))
 
 
-def merge_rows(stored: DataFrame, incoming: DataFrame, only_if_newer: bool = False) -> DataFrame:
-    """The stored rows after the upsert, each with its `merge_action`: kept, updated or inserted.
+def _with_keys_of(rows: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """Drop the rows whose key is not `wanted`, if those `size` rows are few enough to broadcast."""
+    if size > skew.BROADCAST_IDS:
+        return rows
+    return rows.join(F.broadcast(wanted.select(*KEY)), list(KEY), "left_semi").select(*rows.columns)
 
-    An update is taken whole, so its nulls overwrite stored values, and no stored row is ever
-    removed. A null key matches nothing, so such rows are inserted. `incoming` must not repeat a
-    key; see `batches` for input that may.
+
+def narrowed_to(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """At least those of `rows` whose key is in `wanted`, found without shuffling `rows`.
+
+    Only the wanted days are read, and if the keys are few, only their rows go on.
     """
+    days, size = wanted.where(has_key()).agg(distinct_texts("scrape_date"), F.count("*")).first()
+    return _with_keys_of(rows.where(is_among("scrape_date", days)), wanted.where(has_key()), size)
+
+
+def _paired(stored: DataFrame, incoming: DataFrame, crowded: Column) -> DataFrame:
+    """The key and the `old` and `new` values of each stored row and each unmatched incoming one."""
     old = stored.select(*KEY, row_values().alias("old"))
     new = incoming.select(*KEY, row_values().alias("new"))
-    paired = lookup_join(old, new.where(has_key()), KEY, "full", is_crowded(stored, "app_id"))
+    matched = lookup_join(old, new.where(has_key()), KEY, "full", crowded)
+    return matched.unionByName(new.where(~has_key()), allowMissingColumns=True)
+
+
+def _action(only_if_newer: bool) -> Column:
     replaces = F.col("new") > F.col("old") if only_if_newer else F.col("new").isNotNull()
-    return rows_with_values(
-        paired.unionByName(new.where(~has_key()), allowMissingColumns=True),
-        F.when(replaces, F.col("new")).otherwise(F.coalesce("old", "new")),
-        F.when(F.col("old").isNull(), "inserted").when(replaces, "updated").otherwise("kept"),
+    return F.when(F.col("old").isNull(), "inserted").when(replaces, "updated").otherwise("kept")
+
+
+def merge_rows(
+    stored: DataFrame,
+    incoming: DataFrame,
+    only_if_newer: bool = False,
+    crowded: Column | None = None,
+) -> DataFrame:
+    """The stored rows after the upsert, each with its `merge_action`: kept, updated or inserted.
+
+    An update is taken whole, so its nulls overwrite stored values, and no stored row is ever
+    removed. A null key matches nothing, so such rows are inserted. `incoming` must not repeat a
+    key; see `batches` for input that may. `crowded` is `is_crowded` of the stored apps, if known.
+    """
+    paired = _paired(stored, incoming, is_crowded(stored, "app_id") if crowded is None else crowded)
+    action = _action(only_if_newer)
+    values = F.when(action == "kept", F.col("old")).otherwise(F.col("new"))
+    return rows_with_values(paired, values, action)
+
+
+def merge_effects(
+    stored: DataFrame, incoming: DataFrame, size: int, only_if_newer: bool, crowded: Column
+) -> DataFrame:
+    """One row on what `merge_rows` would do with `size` incoming rows.
+
+    It counts the rows `inserted` and `updated`, and lists the `days` on which any value changes.
+    """
+    action = _action(only_if_newer)
+    changes = (action != "kept") & ~F.col("new").eqNullSafe(F.col("old"))
+    changed_day = F.when(changes, F.struct(F.col("scrape_date").cast("string").alias("day")))
+    return _paired(_with_keys_of(stored, incoming, size), incoming, crowded).agg(
+        *(F.count_if(action == name).alias(name) for name in ("inserted", "updated")),
+        F.collect_set(changed_day)["day"].alias("days"),
     )
 
 
@@ -68,7 +115,7 @@ def merge_conflicts(staged: DataFrame, stored: DataFrame) -> DataFrame:
         .agg(F.sum("count").alias("staged_rows"), F.count("*").alias("distinct_rows"))
         .where(F.col("staged_rows") > 1)
     )
-    return repeated.join(rows_per_key(stored), list(KEY), "left").select(
+    return repeated.join(rows_per_key(narrowed_to(stored, staged)), list(KEY), "left").select(
         "batch_id",
         *KEY,
         "staged_rows",
@@ -101,7 +148,7 @@ def change_feed(staged: DataFrame, stored: DataFrame) -> DataFrame:
     )
     return (
         side(staged, "new")
-        .join(side(stored, "old"), list(KEY), "left")
+        .join(side(narrowed_to(stored, staged), "old"), list(KEY), "left")
         .select(*KEY, F.col("old").isNull().alias("is_new_key"), F.inline(F.array(*comparisons)))
         .where(~old_value.eqNullSafe(new_value))
         .select(*KEY, "field", change_type.alias("change_type"), old_value, new_value)

@@ -3,7 +3,6 @@
 import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
-from datetime import date
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -81,7 +80,7 @@ def merge_batches(staged: DataFrame, table: StoredTable) -> list[BatchReport]:
 
 
 def _merge_group(
-    staged: DataFrame, days_of_batch: dict[int, set[date | None]], table: StoredTable
+    staged: DataFrame, days_of_batch: dict[int, set[str | None]], table: StoredTable
 ) -> list[BatchReport]:
     def touched_by(batch_ids: Iterable[int]) -> DataFrame:
         return table.read_for_update({day for batch in batch_ids for day in days_of_batch[batch]})

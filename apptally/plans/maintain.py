@@ -3,19 +3,20 @@
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType
+from pyspark.sql.types import DateType, DoubleType, IntegerType, LongType
 
-from apptally.analytics.history import monthly_rollup
-from apptally.functions.times import day_or_today, is_on_utc_day
+from apptally.analytics.history import day_bit, monthly_rollup
+from apptally.functions.literals import day_literal, distinct_texts
+from apptally.functions.times import day_or_today, is_on_utc_day, utc_date
 from apptally.operators.daily import daily_rows, has_key
-from apptally.operators.merge import fill_missing_counts, newest_counts, rows_per_key
+from apptally.operators.merge import fill_missing_counts, narrowed_to, newest_counts, rows_per_key
 from apptally.operators.pages import extract_observations, metric_rows
-from apptally.plans.upsert import MergeCounts, store_merged
-from apptally.schema import columns
-from apptally.scratch import checkpoint_measured
-from apptally.sources.tables import StoredTable, TableLayout
+from apptally.plans.upsert import MergeCounts
+from apptally.schema import COUNTS, KEY, columns
+from apptally.scratch import checkpoint, checkpoint_measured
+from apptally.sources.tables import Partition, StoredTable, TableLayout
 
 log = logging.getLogger(__name__)
 
@@ -33,6 +34,7 @@ MONTHLY_ROLLUP = TableLayout(
         last_positive=LongType(),
         last_negative=LongType(),
         last_owners=LongType(),
+        day_bits=IntegerType(),
     ),
     partition_by="month_start",
     cluster_by=("app_id",),
@@ -40,24 +42,22 @@ MONTHLY_ROLLUP = TableLayout(
 )
 
 
-def delete_day(table: StoredTable, day: date | None = None) -> list[date]:
+def delete_day(table: StoredTable, day: date | None = None) -> list[Partition]:
     """Remove one day, today in UTC by default, from storage. Returns it if it was there."""
-    day = day_or_today(day)
-    return table.drop_partitions(lambda stored: stored == day)
+    return table.drop_partitions(table.is_in([day_or_today(day)]))
 
 
-def _last_expired_day(today: date | None, retention_days: int) -> date:
+def _last_expired_day(today: date | None, retention_days: int) -> Column:
     if retention_days < 1:
         raise ValueError(f"retention_days must be at least 1, got {retention_days}")
-    return day_or_today(today) - timedelta(days=retention_days)
+    return day_literal(day_or_today(today) - timedelta(days=retention_days))
 
 
 def expire_days(
     table: StoredTable, today: date | None = None, retention_days: int = RETENTION_DAYS
-) -> list[date]:
+) -> list[Partition]:
     """Remove and list the days at least `retention_days` before `today`. Undated rows stay."""
-    last_expired = _last_expired_day(today, retention_days)
-    return table.drop_partitions(lambda stored: stored <= last_expired)
+    return table.drop_partitions(F.col("scrape_date") <= _last_expired_day(today, retention_days))
 
 
 def reload_day(pages: DataFrame, table: StoredTable, day: date | None = None) -> int:
@@ -76,17 +76,35 @@ def reload_day(pages: DataFrame, table: StoredTable, day: date | None = None) ->
 
 
 def backfill_missing_counts(pages: DataFrame, table: StoredTable) -> MergeCounts:
-    """Fill null counts from the newest accepted page of the same app and day that shows them."""
+    """Fill null counts from the newest accepted page of the same app and day that shows them.
+
+    Only the pages of rows with a null count are parsed, and only days that gain one are written.
+    """
+    dated = pages.withColumn("scrape_date", utc_date(F.col("fetched_at")))
+    incomplete = table.read_for_update(table.partitions_of(dated)).where(
+        has_key() & F.greatest(*map(F.isnull, COUNTS))
+    )
+    lacking = (F.bool_or(F.isnull(name)).alias(f"lacks_{name}") for name in COUNTS)
+    gaps = checkpoint(incomplete.groupBy(*KEY).agg(*lacking))
+    observations = extract_observations(narrowed_to(dated, gaps).drop("scrape_date"))
+    fills_a_gap = F.greatest(*(F.col(f"lacks_{name}") & F.isnotnull(name) for name in COUNTS))
     counts, seen = checkpoint_measured(
-        newest_counts(metric_rows(extract_observations(pages))), days=F.collect_set("scrape_date")
+        newest_counts(metric_rows(observations)).join(gaps, list(KEY)).where(fills_a_gap),
+        days=distinct_texts("scrape_date"),
     )
-    return store_merged(table, fill_missing_counts(table.read_for_update(seen["days"]), counts))
+    if not seen["days"]:
+        return MergeCounts()
+    filled, updates = fill_missing_counts(table.read(seen["days"]), counts), Observation()
+    table.replace_partitions(filled.observe(updates, F.expr("count_if(merge_action = 'updated')")))
+    (updated,) = updates.get.values()
+    log.info("%s: %d rows filled", table.name, updated)
+    return MergeCounts(updated=updated, affected=updated)
 
 
-def compact(table: StoredTable) -> list[date]:
+def compact(table: StoredTable) -> list[Partition]:
     """Keep only the newest row of each key, and all rows without one. Lists the rewritten days."""
     repeated = rows_per_key(table.read_for_update()).where(F.col("stored_rows") > 1)
-    days = sorted(table.partitions_of(repeated))
+    days = table.partitions_of(repeated)
     if days:
         stored = table.read(days)
         table.replace_partitions(daily_rows(stored).unionByName(stored.where(~has_key())))
@@ -102,9 +120,21 @@ def roll_up_months(
 ) -> None:
     """Bring a `MONTHLY_ROLLUP` table up to date with the daily table.
 
-    Once a month's first day is past retention its stored figures are final, since the daily table
-    may no longer hold all of it.
+    A month keeps its stored figures if they cover a day that is past retention and gone from the
+    daily table. Every other month is worked out again, and dropped if it has no rows any more.
     """
-    last_expired = _last_expired_day(today, retention_days)
-    final = [month for month in rollup.partitions() if month <= last_expired]
-    rollup.replace_partitions(monthly_rollup(metrics).where(~F.col("month_start").isin(final)))
+    fresh = checkpoint(monthly_rollup(metrics))
+
+    def days_of(months: DataFrame, name: str) -> DataFrame:
+        return months.groupBy("month_start").agg(F.bit_or("day_bits").alias(name))
+
+    last_expired, month = _last_expired_day(today, retention_days), F.col("month_start")
+    expired = F.when(month <= last_expired, day_bit(F.least(last_expired, F.last_day(month))))
+    lost = F.col("stored").bitwiseAND(F.bitwise_not(F.zeroifnull("held")))
+    months = days_of(rollup.read_for_update(), "stored").join(
+        days_of(fresh, "held"), "month_start", "left"
+    )
+    final = rollup.partitions_of(months.where(lost.bitwiseAND(expired + (expired - 1)) != 0))
+    current = fresh.where(~rollup.is_in(final))
+    rollup.replace_partitions(current)
+    rollup.drop_partitions(~rollup.is_in(final + rollup.partitions_of(current)))

@@ -1,14 +1,15 @@
-"""Upserts into the stored daily table. Each reads and rewrites only the days that it touches."""
+"""Upserts into the stored daily table. Each rewrites only the days on which a value changes."""
 
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apptally.functions.aggregates import distinct_values
+from apptally.functions.literals import distinct_texts
 from apptally.operators.daily import daily_rows
-from apptally.operators.merge import merge_rows
+from apptally.operators.merge import merge_effects, merge_rows
+from apptally.operators.skew import is_crowded
 from apptally.scratch import checkpoint_measured, scratch_folder
 from apptally.sources.staging_csv import read_staging_csv, write_staging_csv
 from apptally.sources.tables import StoredTable
@@ -25,31 +26,26 @@ class MergeCounts:
     affected: int = 0
 
 
-def store_merged(
-    table: StoredTable, merged: DataFrame, receipts: DataFrame | None = None
-) -> MergeCounts:
-    """Store whole days of rows that carry a `merge_action`, counting them on the way."""
-    actions = Observation()
-    action = F.col("merge_action")
-    tallies = (F.count_if(action == name).alias(name) for name in ("inserted", "updated"))
-    table.replace_partitions(merged.observe(actions, *tallies), receipts)
-    counts = MergeCounts(**actions.get, affected=sum(actions.get.values()))
-    log.info("%s: %s", table.name, counts)
-    return counts
-
-
 def upsert(
     table: StoredTable,
     rows: DataFrame,
     only_if_newer: bool = False,
     receipts: DataFrame | None = None,
 ) -> MergeCounts:
-    """Merge `rows`, which must not repeat a key. Without rows the table is not touched."""
-    rows, seen = checkpoint_measured(rows, days=distinct_values("scrape_date"))
-    if not seen["days"]:
+    """Merge `rows`, which must not repeat a key. Rows that lose or change nothing cost no write."""
+    rows, seen = checkpoint_measured(rows, days=distinct_texts("scrape_date"), size=F.count("*"))
+    if not seen["size"]:
         return MergeCounts()
-    merged = merge_rows(table.read_for_update(seen["days"]), rows, only_if_newer)
-    return store_merged(table, merged, receipts)
+    stored = table.read_for_update(seen["days"])
+    crowded = is_crowded(stored, "app_id")
+    effects = merge_effects(stored, rows, seen["size"], only_if_newer, crowded).first()
+    if effects.days or receipts is not None:
+        of_days = rows.where(table.is_in(effects.days))
+        merged = merge_rows(table.read(effects.days), of_days, only_if_newer, crowded)
+        table.replace_partitions(merged, receipts)
+    counts = MergeCounts(effects.inserted, effects.updated, effects.inserted + effects.updated)
+    log.info("%s: %s", table.name, counts)
+    return counts
 
 
 def upsert_through_csv(table: StoredTable, rows: DataFrame) -> MergeCounts:

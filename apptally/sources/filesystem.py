@@ -22,6 +22,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    system, location = _resolve(spark, path)
+    return system.exists(location) and system.getFileStatus(location).isFile()
+
+
 def children(spark: SparkSession, folder: str) -> list[str]:
     """The paths directly inside `folder`; none if it does not exist."""
     system, location = _resolve(spark, folder)

@@ -7,7 +7,7 @@ writer finishes any ready change before it reads. There must be one writer at a
 
 import logging
 import math
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import date
 
@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from apptally.functions.literals import distinct_texts, is_among, sql_text
+from apptally.scratch import checkpoint
 from apptally.session import set_default
 from apptally.sources import filesystem
 from apptally.sources.filesystem import OwnFolder
@@ -29,7 +31,8 @@ _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 _PENDING, _RECEIPTS = "_pending", "_receipts/ids"
 _READY, _DONE = "ready", "done"
 
-Partition = date | int | None
+# A day may be given as its text, and comes back as text if Python has no date for it.
+Partition = date | str | int | None
 
 
 @dataclass(frozen=True)
@@ -43,17 +46,13 @@ class TableLayout:
     labels: Mapping[str, str] = field(default_factory=dict)
 
 
-def _literal(value: object) -> str:
-    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-
 def quoted_name(name: str) -> str:
     """A possibly dotted table or view name, safe to place in SQL."""
     return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
 
 
 def create_database(spark: SparkSession, name: str, location: str) -> None:
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(name)} LOCATION {_literal(location)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted_name(name)} LOCATION {sql_text(location)}")
 
 
 class StoredTable:
@@ -68,6 +67,7 @@ class StoredTable:
         self.spark, self.name, self.layout = spark, name, layout
         self._sql_name = quoted_name(name)
         self._external_location = location and filesystem.absolute(spark, location)
+        self._partition_type = layout.schema[layout.partition_by].dataType
         # Spark would otherwise start a task for every partition just to list its files.
         set_default(spark, _LISTING_TASKS, spark.sparkContext.defaultParallelism)
 
@@ -81,7 +81,7 @@ class StoredTable:
         is_in_storage = location and filesystem.exists(self.spark, location)
         if not (create or is_in_storage):
             raise FileNotFoundError(f"there is no table {self.name}")
-        place = f"LOCATION {_literal(location)}" if location else ""
+        place = f"LOCATION {sql_text(location)}" if location else ""
         self.spark.sql(
             f"CREATE TABLE {self._sql_name} ({self.layout.schema.toDDL()}) USING parquet "
             f"PARTITIONED BY ({self.layout.partition_by}) {place}"
@@ -91,11 +91,24 @@ class StoredTable:
             self.spark.catalog.recoverPartitions(self._sql_name)
         return self
 
+    def companion(self, suffix: str, layout: TableLayout) -> "StoredTable":
+        """Open the table that has this one's name and location, each followed by `suffix`."""
+        location = self._external_location and self._external_location + suffix
+        return StoredTable(self.spark, self.name + suffix, layout, location).open()
+
     def replace(self, rows: DataFrame) -> "StoredTable":
-        """Create the table from `rows`, a scan or checkpoint. Nothing of an earlier one remains."""
-        writer = self._clustered(rows).write.format("parquet").mode("overwrite")
-        if location := self._external_location:
+        """Create the table from `rows`, a scan or checkpoint. Nothing of an earlier one remains.
+
+        An earlier one is dropped only once all rows have been computed into the shared folder.
+        """
+        location = self._external_location
+        if location:
             filesystem.check_holds_only(self.spark, location, f"{self.layout.partition_by}=*")
+        is_in_storage = location and filesystem.exists(self.spark, location)
+        if is_in_storage or self.spark.catalog.tableExists(self._sql_name):
+            rows = checkpoint(self._conformed(rows))
+        writer = self._clustered(rows).write.format("parquet").mode("overwrite")
+        if location:
             writer = writer.option("path", location)
         writer = writer.option("partitionOverwriteMode", "static")
         writer.partitionBy(self.layout.partition_by).saveAsTable(self._sql_name)
@@ -105,28 +118,31 @@ class StoredTable:
     def read(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """The rows of the given partitions, or all rows."""
         rows = self.spark.table(self._sql_name).select(*self.layout.schema.fieldNames())
-        if partitions is None:
-            return rows
-        column = F.col(self.layout.partition_by)
-        wanted = column.isin([value for value in partitions if value is not None])
-        return rows.where(wanted | column.isNull() if None in partitions else wanted)
+        return rows if partitions is None else rows.where(self.is_in(partitions))
+
+    def is_in(self, partitions: Collection[Partition]) -> Column:
+        """Whether a row falls into one of `partitions`."""
+        return is_among(self.layout.partition_by, partitions, self._partition_type.simpleString())
 
     def read_for_update(self, partitions: Collection[Partition] | None = None) -> DataFrame:
         """Like `read`, after catching up with what other writers did or left half done."""
         self._catch_up()
         return self.read(partitions)
 
-    def partitions(self) -> list[Partition]:
-        """The table's partitions, from the catalog alone."""
-        is_date = self.layout.schema[self.layout.partition_by].dataType == DateType()
-        parse = date.fromisoformat if is_date else int
-        listed = self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").collect()
-        values = (row.partition.partition("=")[2] for row in listed)
-        return [None if value == _NULL_PARTITION else parse(value) for value in values]
+    def partitions(self, where: Column | None = None) -> list[Partition]:
+        """The table's partitions, or those that meet a condition, from the catalog alone."""
+        column = self.layout.partition_by
+        value = F.nullif(F.substring_index("partition", "=", -1), F.lit(_NULL_PARTITION))
+        listed = self.spark.sql(f"SHOW PARTITIONS {self._sql_name}").select(
+            value.cast(self._partition_type).alias(column)
+        )
+        wanted = listed if where is None else listed.where(where)
+        return [self._parsed(row[0]) for row in wanted.select(wanted[0].cast("string")).collect()]
 
     def partitions_of(self, rows: DataFrame) -> list[Partition]:
         """The partitions into which `rows` fall. Their number does not grow with the rows."""
-        return [row[0] for row in rows.select(self.layout.partition_by).distinct().collect()]
+        texts = rows.agg(F.sort_array(distinct_texts(self.layout.partition_by))).first()[0]
+        return [self._parsed(text) for text in texts]
 
     def replace_partitions(self, rows: DataFrame, receipts: DataFrame | None = None) -> None:
         """Make `rows` the content of the partitions they fall into, and leave the others alone.
@@ -155,11 +171,11 @@ class StoredTable:
         recorded = self._read_receipts(self._path(_RECEIPTS))
         return recorded.where(F.col("kind") == kind).select(F.col("id").alias(kind))
 
-    def drop_partitions(self, is_dropped: Callable[[Partition], bool]) -> list[Partition]:
-        """Drop the non-null partitions that pass `is_dropped`, files included, and list them."""
+    def drop_partitions(self, where: Column) -> list[Partition]:
+        """Drop the non-null partitions that meet a condition, files included, and list them."""
         self._catch_up()
-        dropped = [value for value in self.partitions() if value is not None and is_dropped(value)]
-        specs = [f"PARTITION ({self.layout.partition_by} = {_literal(value)})" for value in dropped]
+        dropped = [value for value in self.partitions(where) if value is not None]
+        specs = [f"PARTITION ({self.layout.partition_by} = {sql_text(value)})" for value in dropped]
         if self._details()["Type"] != "MANAGED":
             # The catalog leaves an external table's files behind, so overwrite them first.
             nulls = ", ".join(["NULL"] * (len(self.layout.schema) - 1))
@@ -169,6 +185,13 @@ class StoredTable:
             self.spark.sql(f"ALTER TABLE {self._sql_name} DROP IF EXISTS {', '.join(specs)}")
         return dropped
 
+    def _parsed(self, text: str | None) -> Partition:
+        if text is None:
+            return None
+        if self._partition_type != DateType():
+            return int(text)
+        return text if text.startswith(("0000", "+", "-")) else date.fromisoformat(text)
+
     def _publish(self, change: str, sizes: Mapping[str, int] | None = None) -> None:
         """Copy a ready change into the table. Doing so twice has no further effect."""
         rows = self.spark.read.schema(self.layout.schema).parquet(f"{change}/rows")
@@ -230,7 +253,7 @@ class StoredTable:
 
     def _describe_in_catalog(self) -> None:
         properties = {"comment": self.layout.description, **self.layout.labels}
-        pairs = ", ".join(f"{_literal(key)} = {_literal(text)}" for key, text in properties.items())
+        pairs = ", ".join(f"{sql_text(key)} = {sql_text(text)}" for key, text in properties.items())
         self.spark.sql(f"ALTER TABLE {self._sql_name} SET TBLPROPERTIES ({pairs})")
 
     def _details(self) -> dict[str, str]:

@@ -1,23 +1,21 @@
 """Every app's day-to-day follower changes, kept current and corrected when rows come late."""
 
-from datetime import date, timedelta
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StringType, TimestampType
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, TimestampType
 
+from apptally.functions.literals import day_literal, distinct_texts
 from apptally.operators.daily import app_history, daily_rows
+from apptally.operators.merge import narrowed_to
 from apptally.operators.skew import IdSet
 from apptally.schema import KEY, columns
 from apptally.scratch import checkpoint_measured
 from apptally.sources.tables import StoredTable, TableLayout
-from apptally.streaming.increments import run_until_caught_up
+from apptally.streaming.increments import append_segment, run_until_caught_up
 
 # What decides which of a day's rows gives its followers.
 _VERSION = ("scraped_at", "title_name", "current_followers")
 _DERIVED = ("previous_date", "previous_followers", "followers_change")
-# Nearly every app has a row this many days before a new one. Only the rest need older partitions.
-_USUAL_GAP_DAYS = 7
 
 FOLLOWER_CHANGES = TableLayout(
     columns(
@@ -34,58 +32,95 @@ FOLLOWER_CHANGES = TableLayout(
     cluster_by=("app_id",),
     description="The newest row of every app and day, with its change in followers",
 )
+LAST_DAYS = TableLayout(
+    columns(app_id=LongType(), last_day=DateType(), segment=IntegerType()),
+    partition_by="segment",
+    cluster_by=("app_id",),
+    description="Per segment of increments, the last day on which each app has a row",
+)
 
 
 def track_follower_changes(metrics: DataFrame, table: StoredTable, progress_path: str) -> DataFrame:
     """Bring a `FOLLOWER_CHANGES` table up to date with the stream; return its days with followers.
 
     Days whose newest row has no followers are stored too, so that an older row cannot revive them.
+    A second table, `TABLE_last_days`, tells where each app's latest row is.
     """
-    run_until_caught_up(metrics, progress_path, lambda increment, _: _apply(table, increment))
+    last_days = table.companion("_last_days", LAST_DAYS)
+    if table.partitions() and not last_days.partitions():
+        append_segment(last_days, table.read().select(*KEY).toDF("app_id", "last_day"), _latest)
+    run_until_caught_up(metrics, progress_path, lambda rows, _: _apply(table, last_days, rows))
     with_followers = table.read().where(F.col("current_followers").isNotNull())
     return with_followers.select(*KEY, "current_followers", *_DERIVED)
 
 
-def _apply(table: StoredTable, increment: DataFrame) -> None:
+def _latest(days: DataFrame) -> DataFrame:
+    return days.groupBy("app_id").agg(F.max("last_day").alias("last_day"))
+
+
+def _apply(table: StoredTable, last_days: StoredTable, increment: DataFrame) -> None:
     """Rewrite just the days on which the increment adds or alters a row."""
-    arrived, span = checkpoint_measured(
-        daily_rows(increment).select(*KEY, *_VERSION), first_day=F.min("scrape_date")
+    arrived, totals = checkpoint_measured(
+        daily_rows(increment).select(*KEY, *_VERSION), rows=F.count("*")
     )
-    if span["first_day"] is None:
+    if not totals["rows"]:
         return
-    context = _context(table.read_for_update(), IdSet.of(arrived), span["first_day"])
+    context = stored_context(table.read_for_update(), last_days.read_for_update(), arrived)
     changed, seen = checkpoint_measured(
-        _changed_rows(context, arrived).where(F.col("scrape_date") >= span["first_day"]),
-        days=F.collect_set("scrape_date"),
+        _changed_rows(context, arrived), days=distinct_texts("scrape_date")
     )
     if seen["days"]:
         unchanged = table.read(seen["days"]).join(changed, list(KEY), "left_anti")
         table.replace_partitions(unchanged.unionByName(changed))
+    append_segment(last_days, arrived.select(*KEY).toDF("app_id", "last_day"), _latest)
 
 
-def _context(stored: DataFrame, apps: IdSet, first_day: date) -> DataFrame:
-    """The apps' stored rows from `first_day` on, and back to the last one with followers."""
-    day, horizon = F.col("scrape_date"), first_day - timedelta(days=_USUAL_GAP_DAYS)
-    recent = apps.keep(stored.where(day >= horizon))
-    has_followers = F.col("current_followers").isNotNull()
-    anchored = recent.where((day < first_day) & has_followers)
-    adrift = IdSet.of(apps.ids.join(anchored, "app_id", "left_anti"))
-    return recent.unionByName(adrift.keep(stored.where((day < horizon) & has_followers)))
+def stored_context(stored: DataFrame, last_days: DataFrame, arrived: DataFrame) -> DataFrame:
+    """The stored rows on which `arrived` builds or that it may alter.
+
+    For an app whose rows come in order that is its latest row, and for one with a late row, all
+    from that day on. An app without a last day is new, or else is being written again after a stop.
+    """
+    first_days = arrived.groupBy("app_id").agg(F.min("scrape_date").alias("first_day"))
+    is_late = F.col("first_day") < F.col("last_day")
+    known, seen = checkpoint_measured(
+        first_days.join(_latest(last_days), "app_id"),
+        size=F.count("*"),
+        earliest=F.min(F.when(is_late, F.col("first_day"))).cast("string"),
+    )
+    if not seen["size"]:
+        return stored.limit(0)
+    latest = known.where(~is_late).select("app_id", "last_day").toDF(*KEY)
+    context = narrowed_to(stored, latest).join(latest, list(KEY), "left_semi")
+    if seen["earliest"] is None:
+        return context
+    late = known.where(is_late)
+    since = IdSet.of(late).keep(stored.where(F.col("scrape_date") >= day_literal(seen["earliest"])))
+    altered = since.join(late, "app_id").where(F.col("scrape_date") >= F.col("first_day"))
+    return context.unionByName(altered.select(*stored.columns))
 
 
 def _changed_rows(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """An app's rows before `stored` are not needed: the first stored one names the last of them."""
     derived = F.struct(*_DERIVED)
     old = stored.select(*KEY, F.struct(*_VERSION).alias("old"), derived.alias("old_derived"))
     new = arrived.select(*KEY, F.struct(*_VERSION).alias("new"))
     followers = F.col("current_followers")
     earlier = app_history().rowsBetween(Window.unboundedPreceding, -1)
     known = F.when(followers.isNotNull(), F.struct("scrape_date", followers))
+    whole = Window.partitionBy("app_id")
+    pointer = F.struct(
+        F.col("old_derived.previous_date").alias("scrape_date"),
+        F.col("old_derived.previous_followers").alias("current_followers"),
+    )
+    before_all = F.max(F.when(pointer["scrape_date"] < F.col("start"), pointer)).over(whole)
     is_same = F.col("newest").eqNullSafe(F.col("old")) & (derived == F.col("old_derived"))
     return (
         old.join(new, list(KEY), "full")
         .withColumn("newest", F.greatest("old", "new"))
         .select("*", "newest.*")
-        .withColumn("previous", F.last(known, ignorenulls=True).over(earlier))
+        .withColumn("start", F.min("scrape_date").over(whole))
+        .withColumn("previous", F.coalesce(F.last(known, True).over(earlier), before_all))
         .withColumns(
             {
                 "previous_date": F.col("previous.scrape_date"),

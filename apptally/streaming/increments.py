@@ -8,11 +8,15 @@ last increment again, so every job is built to be unaffected by seeing rows twic
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from apptally.functions.aggregates import distinct_values
+from apptally.functions.literals import distinct_texts
 from apptally.scratch import checkpoint_measured
 from apptally.sources.tables import Partition, StoredTable
 
+# This many segments of a table are folded into one, then this many of those, and so on.
+SEGMENTS_PER_FOLD = 8
+
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
@@ -51,8 +55,27 @@ def fold_into(
     table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
 ) -> list[Partition]:
     """Replace the partitions that `rows` touch by `combine` of them and `rows`, and list those."""
-    partitions = distinct_values(table.layout.partition_by)
+    partitions = distinct_texts(table.layout.partition_by)
     rows, seen = checkpoint_measured(combine(rows), partitions=partitions)
     if touched := seen["partitions"]:
         table.replace_partitions(combine(table.read_for_update(touched).unionByName(rows)))
     return touched
+
+
+def append_segment(
+    table: StoredTable, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Add `combine` of `rows` as a new partition of a table that is partitioned by `segment`.
+
+    An increment so writes only what it brings, and readers `combine` all segments. `combine` must
+    be unaffected by repeated rows, which a replay or a stop while folding leaves behind.
+    """
+    stored, segments = table.read_for_update(), table.partitions()
+    number, span = max(segments, default=0) + 1, 1
+    while number % (span * SEGMENTS_PER_FOLD) == 0:
+        span *= SEGMENTS_PER_FOLD
+    is_folded = table.is_in([segment for segment in segments if segment > number - span])
+    combined = combine(stored.where(is_folded).drop("segment").unionByName(rows))
+    table.replace_partitions(combined.withColumn("segment", F.lit(number)))
+    if span > 1:
+        table.drop_partitions(is_folded)

@@ -8,10 +8,7 @@ from apptally.operators.catalog import valid_entries
 from apptally.schema import columns
 from apptally.sources.parquet import spread
 from apptally.sources.tables import StoredTable, TableLayout
-from apptally.streaming.increments import fold_into, run_until_caught_up
-
-# Stored rows are found again by this number, so it must not change for an existing register.
-_BUCKETS = 16
+from apptally.streaming.increments import append_segment, run_until_caught_up
 
 APP_REGISTER = TableLayout(
     columns(
@@ -21,11 +18,11 @@ APP_REGISTER = TableLayout(
         last_listed_at=TimestampType(),
         first_doc_id=LongType(),
         first_pos=IntegerType(),
-        bucket=IntegerType(),
+        segment=IntegerType(),
     ),
-    partition_by="bucket",
+    partition_by="segment",
     cluster_by=("app_id",),
-    description="Every app ever listed, with its first entry and its last listing",
+    description="Per segment of catalog downloads, each app's first entry and last listing",
 )
 
 
@@ -41,18 +38,23 @@ def register_apps(docs: DataFrame, table: StoredTable, progress_path: str) -> Da
             F.col("fetched_at").alias("first_listed_at"),
             F.col("fetched_at").alias("last_listed_at"),
             *(F.col(name).alias(f"first_{name}") for name in ("name", "doc_id", "pos")),
-            F.pmod(F.xxhash64("app_id"), F.lit(_BUCKETS)).cast("int").alias("bucket"),
         )
-        fold_into(table, sightings, _first_and_last)
+        append_segment(table, sightings, _first_and_last)
 
     run_until_caught_up(docs.where(F.col("fetched_at").isNotNull()), progress_path, register)
-    return table.read().select("app_id", "first_listed_at", "first_name", "last_listed_at")
+    return read_register(table)
+
+
+def read_register(table: StoredTable) -> DataFrame:
+    """One row per app, from all segments of an `APP_REGISTER` table."""
+    apps = _first_and_last(table.read())
+    return apps.select("app_id", "first_listed_at", "first_name", "last_listed_at")
 
 
 def _first_and_last(sightings: DataFrame) -> DataFrame:
     first = F.min(F.struct("first_listed_at", "first_doc_id", "first_pos", "first_name"))
     return (
-        sightings.groupBy("app_id", "bucket")
+        sightings.groupBy("app_id")
         .agg(first.alias("first"), F.max("last_listed_at").alias("last_listed_at"))
-        .select("app_id", "bucket", "first.*", "last_listed_at")
+        .select("app_id", "first.*", "last_listed_at")
     )

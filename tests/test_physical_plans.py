@@ -5,10 +5,12 @@ import re
 import pytest
 
 from apptally.analytics import reports
+from apptally.operators import batches, merge
 from apptally.plans.publish import REPORTS
 from apptally.queries import dataset
 from apptally.queries.index import named_queries
-from tests.support import day, metric
+from apptally.schema import STAGED_METRICS
+from tests.support import day, frame, metric
 
 
 def plan_of(result):
@@ -42,6 +44,18 @@ def test_a_day_filter_on_the_view_reaches_the_partitions(spark, store):
     assert "partial_max" in text
 
 
+@pytest.mark.parametrize("preview", [merge.merge_conflicts, merge.change_feed, batches.merge_stats])
+def test_previews_of_a_merge_read_only_the_staged_days(spark, store, monkeypatch, preview):
+    plans, checkpoint = [], batches.checkpoint
+    monkeypatch.setattr(
+        batches, "checkpoint", lambda rows: plans.append(plan_of(rows)) or checkpoint(rows)
+    )
+    staged = frame(spark, [(1, *metric(1, 2))] * 2, STAGED_METRICS)
+    plans.append(plan_of(preview(staged, store([metric(1, 1), metric(1, 2)]).read())))
+    assert re.search(r"PartitionFilters: \[[^\]]*= 2024-01-02", plans[0])
+    assert re.search("BroadcastHashJoin .* LeftSemi", plans[0])
+
+
 @pytest.mark.parametrize("name", ["extract_observations", "accepted_records", "extract_title"])
 def test_pages_are_parsed_once_and_never_shuffled(plan, name):
     assert (plan(name).count("MapInArrow"), shuffles(plan(name))) == (1, 0)

@@ -9,17 +9,27 @@ from pyspark.errors import StreamingQueryException
 
 from apptally.queries import streams as queries
 from apptally.queries.dataset import TABLES
-from apptally.schema import METRICS, PAGES
+from apptally.schema import CATALOG_DOCS, METRICS, PAGES
 from apptally.sources.parquet import read_landed
 from apptally.sources.tables import StoredTable
-from apptally.streaming import fetch_health, follower_changes, ingest, new_apps, retry_bursts
+from apptally.streaming import (
+    fetch_health,
+    follower_changes,
+    increments,
+    ingest,
+    new_apps,
+    retry_bursts,
+)
 from tests import table_model
 from tests.support import (
     Page,
     arrow_table,
     assert_same_rows,
     at,
+    catalog_body,
     data_files,
+    day,
+    frame,
     metric,
     read_rows,
     run_sql,
@@ -121,6 +131,28 @@ def test_new_apps(spark, feed, table_name, small):
     assert_same_rows(result, run_sql(queries.STREAM_NEW_APPS_SQL, small))
 
 
+def test_a_download_adds_to_the_register_until_a_fold(spark, tmp_path, table_name, monkeypatch):
+    monkeypatch.setattr(increments, "SEGMENTS_PER_FOLD", 3)
+    table = open_table(spark, table_name, new_apps.APP_REGISTER)
+    landing, files = Landing(spark, tmp_path, CATALOG_DOCS), []
+    for number, apps in (5, [(1, "a"), (2, "b")]), (6, [(1, "later")]), (4, [(2, "earlier")]):
+        landing.land([(number, at(number), 200, catalog_body(*apps))])
+        register = new_apps.register_apps(landing.stream, table, landing.progress)
+        files.append(data_files(table))
+    assert [sorted(each) for each in files] == [["1"], ["1", "2"], ["3"]]
+    assert files[0]["1"] == files[1]["1"]
+    assert_same_rows(register, [(1, at(5), "a", at(6)), (2, at(4), "earlier", at(5))])
+
+
+def test_a_late_row_brings_in_the_history_of_its_own_app_only(spark, any_size):
+    stored = frame(spark, [metric(app, on) for app in (1, 2, 3) for on in range(1, 6)], METRICS)
+    last_days = stored.selectExpr("app_id", "scrape_date AS last_day")
+    arrived = frame(spark, [metric(1, 3), metric(2, 20), metric(4, 1)], METRICS)
+    context = follower_changes.stored_context(stored, last_days, arrived)
+    expected = [(1, day(3)), (1, day(4)), (1, day(5)), (2, day(5))]
+    assert_same_rows(context.select("app_id", "scrape_date"), expected)
+
+
 @pytest.fixture
 def track_bursts(spark, table_name):
     attempts = open_table(spark, f"{table_name}_attempts", retry_bursts.ATTEMPTS)

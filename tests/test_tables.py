@@ -2,10 +2,12 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from apptally import scratch
 from apptally.plans import load, maintain
-from apptally.plans.upsert import upsert
+from apptally.plans.upsert import MergeCounts, upsert
 from apptally.schema import METRICS, STAGED_METRICS
 from apptally.sources import filesystem, tables
 from apptally.sources.metrics_table import metrics_table
@@ -37,6 +39,27 @@ def test_replacing_leaves_nothing_of_the_old_table(spark, table):
     assert table.receipts("file_id").isEmpty()
 
 
+def test_a_failed_replacement_leaves_the_old_table(spark, table, tmp_path):
+    table.replace(frame(spark, [metric(1, 1)], METRICS))
+    frame(spark, [metric(2, 2)], METRICS).write.parquet(str(tmp_path / "new"))
+    broken = spark.read.parquet(str(tmp_path / "new")).withColumn(
+        "title_name", F.raise_error("made-up failure").cast("string")
+    )
+    with pytest.raises(PySparkException, match="made-up failure"):
+        table.replace(broken)
+    assert_same_rows(table.read(), [metric(1, 1)])
+
+
+def test_rows_that_lose_or_change_nothing_leave_their_days_alone(spark, store, any_size):
+    table = store([metric(1, 1, 5), metric(1, 2, 6), metric(1, 3, 7)])
+    before = data_files(table)
+    assert upsert(table, frame(spark, [metric(1, 1, 5)], METRICS)) == MergeCounts(0, 1, 1)
+    assert data_files(table) == before
+    rows = frame(spark, [metric(1, 1, 9, hour=1), metric(1, 2, 6), metric(1, 3, 8)], METRICS)
+    assert upsert(table, rows, only_if_newer=True) == MergeCounts(0, 1, 1)
+    assert [name for name in before if data_files(table)[name] != before[name]] == ["2024-01-03"]
+
+
 @pytest.mark.parametrize("is_filled", [True, False])
 def test_schema_and_metadata_are_in_the_catalog(spark, table, is_filled):
     table = table.replace(frame(spark, [metric(1, 1)], METRICS)) if is_filled else table.open()
