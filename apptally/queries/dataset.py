@@ -1,12 +1,14 @@
 """Where the named queries read and write."""
 
 import re
+import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from apptally import schema
 from apptally.scratch import scratch_folder
+from apptally.sources.filesystem import absolute, is_file
 from apptally.sources.metrics_table import metrics_table
 from apptally.sources.parquet import read_landed, read_table, spread
 from apptally.sources.tables import StoredTable, TableLayout, create_database
@@ -37,9 +39,29 @@ def documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table as a stream. The path is a glob, since a stream cannot be opened on a single file."""
-    literal_folder = re.sub(r"([*?\[\]{}])", r"\\\1", str(folder))
-    return read_landed(spark, f"{literal_folder}/{{{name}.parquet}}", TABLES[name])
+    """A table as a stream. A stream cannot be opened on a single file, so that is given as a glob."""
+    path = f"{folder}/{name}.parquet"
+    if is_file(spark, path):
+        path = re.sub(r"([*?\[\]{}])", r"\\\1", str(folder)) + f"/{{{name}.parquet}}"
+    return read_landed(spark, path, TABLES[name])
+
+
+def live_daily_table(spark: SparkSession, folder: str) -> str:
+    """A name for the folder's daily table under which SQL always finds its current rows.
+
+    A DataFrame keeps the list of files that it began with, so this is a view in SQL text over the
+    path. Spark cannot define that while there is no file, and the table is then put in the catalog.
+    """
+    path = absolute(spark, f"{folder}/app_metrics.parquet")
+    name = f"app_metrics_{uuid.uuid5(uuid.NAMESPACE_URL, path).hex}"
+    if not table(spark, folder, "app_metrics").inputFiles():
+        return metrics_table(spark, name, path).open().name
+    typed = (f"CAST({c.name} AS {c.dataType.simpleString()}) AS {c.name}" for c in schema.METRICS)
+    spark.sql(
+        f"CREATE OR REPLACE TEMPORARY VIEW {name} AS "
+        f"SELECT {', '.join(typed)} FROM parquet.`{path.replace('`', '``')}`"
+    )
+    return name
 
 
 class Sandbox:

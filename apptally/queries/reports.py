@@ -1,6 +1,5 @@
 """The latest view and the four standing reports."""
 
-import uuid
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from apptally.analytics import reports, trend
 from apptally.operators import daily
 from apptally.queries.common_sql import EIGHT_COLUMNS, FOUR_COUNTS, TODAY, newest_per_key
-from apptally.queries.dataset import EXPORT_DAY, table
+from apptally.queries.dataset import EXPORT_DAY, live_daily_table, table
 
 _REVIEW_METRICS = f"""{EIGHT_COLUMNS}, positive_reviews + negative_reviews AS total_reviews,
     CASE WHEN total_reviews > 0 THEN round(positive_reviews / total_reviews * 100 * 100) / 100 END
@@ -33,8 +32,7 @@ REVIEW_METRICS_SQL = f"SELECT {_REVIEW_METRICS} FROM app_metrics"
 
 def latest_view(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the view of newest rows with their review figures, and answer from it."""
-    source = f"app_metrics_{uuid.uuid5(uuid.NAMESPACE_URL, str(folder)).hex}"
-    table(spark, folder, "app_metrics").createOrReplaceTempView(source)
+    source = live_daily_table(spark, folder)
     return reports.create_latest_view(spark, source, f"{source}_latest")
 
 
