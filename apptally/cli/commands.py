@@ -84,6 +84,15 @@ def ingest_batch(run: Invocation):
     )
 
 
+@command(CATALOG, PAGES, *TABLE, OUTPUT, MAX_APPS)
+def ingest_current_catalog(run: Invocation):
+    """Ingest the pages of the newest catalog download's apps, and write an account of each app."""
+    inputs = run.documents(CATALOG), run.documents(PAGES), run.target_table()
+    report, accounts = ingest.ingest_current_catalog(*inputs, run.args.max_apps)
+    write_result(accounts, run.args.output)
+    return report
+
+
 @command(CATALOG, app_ids(required=True), PAGES, *TABLE)
 def ingest_watchlist(run: Invocation):
     """Extract the pages of hand-picked apps, stage them as CSV and merge them."""

@@ -1,6 +1,6 @@
 """Whole runs, from the catalog and the stored pages to the daily table.
 
-Both runs give the same table when they are repeated, so a stopped one is simply started again.
+All runs give the same table when they are repeated, so a stopped one is simply started again.
 """
 
 import logging
@@ -9,15 +9,16 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from apptally.operators.catalog import catalog_head, valid_entries
-from apptally.operators.daily import daily_rows
+from apptally.functions.times import utc_date
+from apptally.operators.catalog import catalog_head, current_worklist, valid_entries
+from apptally.operators.daily import daily_rows, greatest_per_key
 from apptally.operators.merge import rows_per_key
 from apptally.operators.pages import metric_rows, observe_apps, rejected
 from apptally.operators.skew import IdSet
 from apptally.plans.collect import PageCounts, keep_observations
 from apptally.plans.upsert import MergeCounts, upsert, upsert_through_csv
-from apptally.schema import KEY, METRIC_COLUMNS
-from apptally.scratch import checkpoint
+from apptally.schema import FIELDS, KEY, METRIC_COLUMNS, RECENCY
+from apptally.scratch import checkpoint, checkpoint_measured
 from apptally.sources.outputs import set_aside
 from apptally.sources.tables import StoredTable
 
@@ -40,6 +41,15 @@ class WatchlistReport:
     rows: MergeCounts = MergeCounts()
 
 
+@dataclass(frozen=True)
+class CatalogRunReport:
+    """`valid_ids` counts the work list's entries, and `succeeded` its apps with an accepted page."""
+
+    valid_ids: int = 0
+    succeeded: int = 0
+    rows: MergeCounts = MergeCounts()
+
+
 def ingest_batch(
     docs: DataFrame,
     pages: DataFrame,
@@ -91,6 +101,60 @@ def ingest_watchlist(
     return report, _merged_keys(table.read(days), actions)
 
 
+def ingest_current_catalog(
+    docs: DataFrame, pages: DataFrame, table: StoredTable, max_apps: int | None = None
+) -> tuple[CatalogRunReport, DataFrame]:
+    """Upsert the pages of the apps in the newest catalog download, or in its first `max_apps` ids.
+
+    Without such a download nothing changes. Besides the report, this returns an account of every
+    listed app: its first `work_no`, its `pages` and `accepted_pages`, the `rows_inserted` and
+    `rows_updated` for it, and the values of its newest row in the table afterwards.
+    """
+    worklist = current_worklist(docs, max_apps)
+    apps = IdSet.of(worklist)
+    if not apps.size:
+        log.warning("there is no current catalog; %s is left as it is", table.name)
+        nothing = table.read([])
+        work = _work_per_app(observe_apps(pages.limit(0), apps), nothing)
+        return CatalogRunReport(), _accounts(worklist, work, nothing)
+    observations, _ = keep_observations(observe_apps(pages, apps))
+    rows = metric_rows(observations)
+    work, totals = checkpoint_measured(
+        _work_per_app(observations, apps.keep(table.read_for_update(table.partitions_of(rows)))),
+        succeeded=F.count_if(F.col("accepted_pages") > 0),
+    )
+    report = CatalogRunReport(apps.listed, totals["succeeded"], upsert(table, daily_rows(rows)))
+    log.info("%s", report)
+    return report, _accounts(worklist, work, apps.keep(table.read()))
+
+
+def _work_per_app(observations: DataFrame, stored: DataFrame) -> DataFrame:
+    """Each app's pages, and the rows that merging them into `stored` inserts and updates."""
+    day = utc_date(F.col("fetched_at")).alias("scrape_date")
+    per_key = observations.groupBy("app_id", day).agg(
+        F.count("*").alias("pages"), F.count_if(F.col("error").isNull()).alias("accepted")
+    )
+    is_merged = F.col("accepted") > 0
+    return (
+        per_key.join(rows_per_key(stored), list(KEY), "left")
+        .groupBy("app_id")
+        .agg(
+            F.sum("pages").alias("pages"),
+            F.sum("accepted").alias("accepted_pages"),
+            F.count_if(is_merged & F.col("stored_rows").isNull()).alias("rows_inserted"),
+            F.sum(F.when(is_merged, F.col("stored_rows"))).alias("rows_updated"),
+        )
+    )
+
+
+def _accounts(worklist: DataFrame, work: DataFrame, stored: DataFrame) -> DataFrame:
+    listed = worklist.groupBy("app_id", "catalog_date").agg(F.min("work_no").alias("work_no"))
+    newest = greatest_per_key(stored.drop("scrape_date"), ["app_id"], RECENCY)
+    counts = (F.zeroifnull(name).alias(name) for name in work.drop("app_id").columns)
+    joined = listed.join(work, "app_id", "left").join(newest, "app_id", "left")
+    return joined.select(*listed.columns, *counts, *FIELDS, "scraped_at")
+
+
 def _planned_actions(rows: DataFrame, stored: DataFrame) -> DataFrame:
     keys = rows.select(*KEY).distinct().join(rows_per_key(stored), list(KEY), "left")
     action = F.when(F.col("stored_rows").isNull(), "inserted").otherwise("updated")

@@ -29,6 +29,13 @@ def ingest_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return merged_keys
 
 
+def ingest_current_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """What a run over the newest catalog download does for each of its apps."""
+    stored = Sandbox(spark).daily_table(folder)
+    _, accounts = ingest.ingest_current_catalog(*_docs_and_pages(spark, folder), stored)
+    return accounts
+
+
 def ingest_and_report(spark: SparkSession, folder: str, day: date = EXPORT_DAY) -> DataFrame:
     """Ingest the pages, publish the view and all four reports, and read the trend back."""
     sandbox = Sandbox(spark)
@@ -98,7 +105,7 @@ def monthly_app_rollup(spark: SparkSession, folder: str, day: date = EXPORT_DAY)
     """Store one row per app and month in a table of its own, and read it back."""
     rollup = Sandbox(spark).empty_table("monthly_rollup", maintain.MONTHLY_ROLLUP)
     maintain.roll_up_months(table(spark, folder, "app_metrics"), rollup, day)
-    return rollup.read()
+    return rollup.read().drop("day_bits")
 
 
 MONTHLY_APP_ROLLUP_SQL = f"""

@@ -52,6 +52,8 @@ def test_a_day_from_loose_files_to_reports_and_back_out(run, tmp_path, table_nam
         "pages": {"accepted": 2, "rejected": 0},
         "rows": {"inserted": 2, "updated": 0, "affected": 2},
     }
+    capped = run("ingest-current-catalog", *inputs, *table, "--max-apps", 1, "--output", out / "a")
+    assert (capped["valid_ids"], capped["succeeded"], capped["rows"]["updated"]) == (1, 1, 1)
     assert run("ingest-watchlist", *inputs, *table, "--ids", 3, 9)["succeeded"] == 1
     assert run("report", *table, "--output", out)["top_followers"] == 3
     assert run("query", "top_followers", "--data", tmp_path, "--output", out / "top") == {"rows": 3}

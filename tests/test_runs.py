@@ -96,6 +96,23 @@ def test_a_watchlist_run_tells_what_happened_to_each_key(spark, inputs, store):
     assert table.read().count() == len(STORED) + 1
 
 
+def test_a_run_over_the_current_catalog_accounts_for_every_app(spark, inputs, store, any_size):
+    bodies = [catalog_body((4, "gone")), catalog_body((3, "c"), (1, "a"), (3, "c"), (8, "h"))]
+    docs = frame(spark, [(n, at(n), 200, body) for n, body in enumerate(bodies)], CATALOG_DOCS)
+    undated = metric(3, None, 77)._replace(scraped_at=at(9))
+    table = store([*STORED, undated])
+    report, accounts = ingest.ingest_current_catalog(docs, inputs[1], table)
+    assert report == ingest.CatalogRunReport(4, 2, MergeCounts(1, 2, 3))
+    expected = [
+        (3, day(1), 1, 2, 1, 1, 0, *undated[1:7]),
+        (1, day(1), 2, 2, 2, 0, 2, *ROW_OF_APP[1][1:7]),
+        (8, day(1), 4, 0, 0, 0, 0, *[None] * 6),
+    ]
+    assert_same_rows(accounts, expected)
+    written = [ROW_OF_APP[app] for app in (1, 1, 3)]
+    assert_same_rows(table.read(), [STORED[0], STORED[3], undated, *written])
+
+
 def test_reports_are_replaced_and_the_view_follows_the_table(spark, inputs, store, tmp_path):
     table = store(STORED)
     publish.publish_reports(table, str(tmp_path), day(2))
@@ -129,11 +146,25 @@ def test_backfill_takes_each_count_from_the_newest_page_that_has_it(spark, store
     ]
     untouched = [metric(None, 1), metric(1, None), metric(1, 2)]
     table = store([metric(1, 1), metric(1, 1, 0, None, 0), *untouched])
-    runs = [maintain.backfill_missing_counts(frame(spark, pages, PAGES), table) for _ in range(2)]
-    assert [counts.updated for counts in runs] == [2, 0]
+    pages.append(Page(5, 1, at(2), 200, "<p>shows nothing</p>"))
+    files = [data_files(table)]
+    for updated in 2, 0:
+        assert maintain.backfill_missing_counts(frame(spark, pages, PAGES), table).updated == updated
+        files.append(data_files(table))
+    assert [name for name in files[0] if files[0][name] != files[1][name]] == ["2024-01-01"]
+    assert files[1] == files[2]
     assert_same_rows(table.read(), [metric(1, 1, 5, 2, 3), metric(1, 1, 0, 2, 0), *untouched])
 
 
+def test_backfill_parses_only_the_pages_of_incomplete_rows(inputs, store, monkeypatch):
+    parsed, extract = [], maintain.extract_observations
+    monkeypatch.setattr(
+        maintain, "extract_observations", lambda pages: parsed.append(pages) or extract(pages)
+    )
+    maintain.backfill_missing_counts(inputs[1], store([ROW_OF_APP[1], metric(4, 2, 1)]))
+    assert [page.snapshot_id for page in tuples(*parsed)] == [7]
+
+
 def test_compaction_rewrites_only_days_with_repeated_keys(store):
     keyless = [metric(None, 1), metric(None, 1), metric(None, 2), metric(1, None), metric(1, None)]
     table = store(STORED + keyless)
@@ -151,6 +182,15 @@ def test_rolled_up_months_outlive_retention(spark, table_name):
     assert_same_rows(months, [(day(-30), 1, 5), (day(1), 2, 20), (day(32), 2, 33)])
 
 
+def test_months_that_lost_nothing_to_expiry_are_rolled_up_again(spark, table_name):
+    rollup = StoredTable(spark, table_name, maintain.MONTHLY_ROLLUP).open()
+    for days in [-10, 1, 31, 32, 61], [-20, -10, 1, 61]:
+        rows = frame(spark, [metric(1, number) for number in days], METRICS)
+        maintain.roll_up_months(rows, rollup, day(70), retention_days=60)
+    months = rollup.read().select("month_start", "days_seen")
+    assert_same_rows(months, [(day(-30), 2), (day(1), 1), (day(61), 1)])
+
+
 def test_ingesting_and_reporting_stored_pages(spark, data_set):
     listed = {row.app_id for row in tuples(catalog_valid(spark, data_set))}
     rows = table_model.page_rows(table_model.observations(data_set))
@@ -174,6 +214,27 @@ def test_ingesting_the_stored_watchlist(spark, data_set):
     assert_same_rows(queries.ingest_watchlist(spark, data_set), expected)
 
 
+def test_ingesting_the_newest_stored_catalog(spark, data_set):
+    fetched = {doc.doc_id: doc.fetched_at for doc in read_rows(data_set, "catalog_docs")}
+    valid = tuples(catalog_valid(spark, data_set))
+    entries = sorted((fetched[row.doc_id], *row) for row in valid if fetched[row.doc_id])
+    latest = entries[-1][0].date()
+    listed = [app for when, *_, app in entries if when.date() == latest]
+    numbers = {app: number for number, app in reversed(list(enumerate(listed, start=1)))}
+    observed = table_model.grouped(table_model.observations(data_set), lambda one: one.page.app_id)
+    stored = table_model.grouped(read_rows(data_set, "app_metrics"), lambda row: row.app_id)
+
+    def account(app):
+        rows, held = table_model.page_rows(observed[app]), Counter(map(table_model.key, stored[app]))
+        matched = [held[key] for key in table_model.newest(rows)]
+        after = table_model.upsert_newest(stored[app], rows)
+        newest = max(after, key=table_model.recency, default=[None] * 7)
+        counts = len(observed[app]), len(rows), matched.count(0), sum(matched)
+        return app, latest, numbers[app], *counts, *newest[1:7]
+
+    assert_same_rows(queries.ingest_current_catalog(spark, data_set), [*map(account, numbers)])
+
+
 def test_reloading_a_stored_day(spark, data_set):
     usable = [one for one in table_model.observations(data_set) if not table_model.failure(one)]
     fresh = table_model.newest(table_model.page_rows(usable)).values()
