@@ -193,7 +193,7 @@ def near_duplicate_groups(
         sets = workspace.keep(
             named.where("n_shingles > 0")
             .groupBy("digest", "n_shingles", "signature")
-            .agg(F.min("doc_id").alias("doc_id"), F.min_by("text_hash", "doc_id").alias("text_hash"))
+            .agg(F.expr("min(doc_id) AS doc_id"), F.expr("min_by(text_hash, doc_id) AS text_hash"))
         )
         roots = _set_roots(workspace, sets, texts, shingle_words, Fraction(str(threshold)))
         components = workspace.keep(

@@ -88,7 +88,7 @@ class Bucket:
             rows = active[part]
             long_enough = np.searchsorted(-self._norms, -needed[rows], "right")
             local_cosines = needed[rows] / max(self._norms[0], 1)
-            # A direction within some angle of the query's differs from it by no more towards an axis.
+            # The angles of two directions to an axis differ by at most the angle between them.
             leeway = np.where(local_cosines > 0, np.arccos(local_cosines), np.pi)[:, None]
             low = np.cos(np.minimum(queries.focus_angles[rows] + leeway, np.pi)) - _SLACK
             high = np.cos(np.maximum(queries.focus_angles[rows] - leeway, 0)) + _SLACK
@@ -116,7 +116,8 @@ class Bucket:
     ) -> None:
         """Verify the vectors whose direction is within bounds on every focus coordinate."""
         firsts, counts = self._list_ranges(queries.focus[rows, 0], low[:, 0], high[:, 0])
-        found, members = np.repeat(np.arange(len(rows)), counts), self._listed[ranges(firsts, counts)]
+        found = np.repeat(np.arange(len(rows)), counts)
+        members = self._listed[ranges(firsts, counts)]
         values = self._directions[members[:, None], queries.focus[rows[found]]]
         fits = ((values >= low[found]) & (values <= high[found])).all(axis=1)
         rows, members = rows[found[fits]], members[fits]

@@ -110,7 +110,8 @@ def _featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batch["text"]):
             indices, values, offsets = hashed_features(batch["text"][block])
             features = split_values(indices, offsets), split_values(values, offsets)
-            yield pa.record_batch([*features, batch["label"][block]], ["indices", "values", "label"])
+            labels = batch["label"][block]
+            yield pa.record_batch([*features, labels], ["indices", "values", "label"])
 
 
 def _train_shard(

@@ -91,17 +91,17 @@ def judge_quality(
     A group with fewer than `min_documents` such texts is compared with the whole corpus, and if
     that has too few as well, the distance is null and they are kept. A null or empty text has no
     words and fails. A null language or source is a group like any other. Every row is judged,
-    also with a null or repeated id, but copies count once towards what is usual. Other columns are ignored.
+    also with a null or repeated id, but copies count once towards what is usual. Other columns are
+    ignored.
     """
     words = F.col("n_words")
     failed = (words < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * words)
-    statistics = text_statistics(documents, ["doc_id", *by]).withColumn("base_failed", failed)
+    counted = text_statistics(documents, ["doc_id", *by]).withColumn("base_failed", failed)
+    statistics = keep_result(counted, "text_statistics")
     passed = ~F.col("base_failed")
     coordinates = [
         F.when(passed, F.sqrt(F.try_divide(part, whole)) / unit) for part, whole, unit in _SHARES
     ]
-    measured = with_robust_distance(
-        keep_result(statistics, "text_statistics"), F.struct(*by), coordinates, support, min_documents
-    )
+    measured = with_robust_distance(statistics, F.struct(*by), coordinates, support, min_documents)
     cutoff = chi_square_quantile(1 - false_alarms, len(coordinates))
     return measured.withColumn("kept", passed & (F.zeroifnull("distance") <= cutoff))

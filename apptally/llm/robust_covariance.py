@@ -34,7 +34,7 @@ _CONVERGED, _MAX_STEPS = 0.02, 20
 
 
 def chi_square_share(value: float, freedom: int) -> float:
-    """The chance that a chi-square variable is at most `value`, by the series for the gamma ratio."""
+    """The chance that a chi-square variable is at most `value`, summed as a power series."""
     total, half = 0.0, value / 2
     for power in count(freedom / 2):
         term = exp(power * log(half) - half - lgamma(power + 1))
@@ -67,7 +67,7 @@ class _Algebra:
         return [F.expr(f"sum(weight * {name}) AS {name}") for name in self._terms]
 
     def median_start(self) -> list[Column]:
-        """Aggregates for an estimate at the coordinates' medians, with the identity as covariance."""
+        """Aggregates for an estimate at the medians, with the identity as covariance."""
         medians = [f"percentile_approx(point[{i}], 0.5, 1000) AS m{i}" for i in self._axes]
         identity = [f"{float(i == j)}D AS l{i}_{j}" for i, j in self._triangle()]
         return [*map(F.expr, ["sum(1.0D) AS n", "0.0D AS log_determinant", *medians, *identity])]

@@ -65,7 +65,9 @@ class _SpanEncoder:
         return character_at[byte_offsets[:-1]], character_at[byte_offsets[1:] - 1]
 
     def _splitting_by(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "ranks", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
     def _encode(self, text: str) -> np.ndarray:
         try:
@@ -114,7 +116,7 @@ class _Tiling:
 def _allocate(
     firsts: np.ndarray, lasts: np.ndarray, cuts: np.ndarray, rule: str
 ) -> tuple[np.ndarray, np.ndarray]:
-    """Per stretch between `cuts`: the tokens inside it, and the crossing tokens that it is given."""
+    """Per stretch between `cuts`: the tokens inside it, and the crossing ones that it gets."""
     # Tokens and cuts both ascend, so the tokens around each cut are found by bisection.
     ended, begun = np.searchsorted(lasts, cuts), np.searchsorted(firsts, cuts)
     inside = np.maximum(ended[1:] - begun[:-1], 0)

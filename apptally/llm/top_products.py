@@ -65,7 +65,9 @@ def _searched(asked: pa.Table, floors: np.ndarray | int, shard: pa.Table, k: int
     return queries
 
 
-def _probe(k: int, longest: pa.Table, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _probe(
+    k: int, longest: pa.Table, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         queries = _searched(pa.table(batch), NO_SCORE, longest, k)
         floors = queries.thresholds()
@@ -88,7 +90,7 @@ def _search_meeting(k: int, asked: pa.Table, shard: pa.Table) -> pa.Table:
 
 
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Each query's `k` best vectors, or all if there are fewer: `query_id`, `rank`, `vec_id`, `score`.
+    """Each query's `k` best vectors, or all if fewer: `query_id`, `rank`, `vec_id` and `score`.
 
     `vectors` has `vec_id` and `queries` has `query_id`, and both have `vector`, an array of
     integers such as `quantized` gives. A vector with the query's own id is no candidate. Ranks
@@ -106,7 +108,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     count, width = ranked.agg(F.count("*"), F.max(F.size("vector"))).first()
     block_rows = max(BLOCK_COMPONENTS // (width or 1), 1)
     shard_rows = min(block_rows, count // spark.sparkContext.defaultParallelism + 1)
-    sharded = ranked.select(F.expr(f"(place - 1) div {shard_rows} AS shard"), "id", "vector", "norm")
+    sharded = ranked.selectExpr(f"(place - 1) div {shard_rows} AS shard", "id", "vector", "norm")
 
     longest = ranked.where(F.col("place") <= min(_PROBED_VECTORS, block_rows))
     probe = partial(_probe, k, longest.select("id", "vector").toArrow())
@@ -119,7 +121,7 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     meetings = (
         blocked.groupBy("block")
         .agg(F.min("needed").alias("needed"))
-        .withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(count // shard_rows))))
+        .withColumn("shard", F.expr(f"explode(sequence(0L, {count // shard_rows}))"))
         .join(sharded.groupBy("shard").agg(F.max("norm").alias("longest")), "shard")
         .where("longest >= needed")
     )

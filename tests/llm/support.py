@@ -14,8 +14,8 @@ from tests.support import frame
 DOCUMENTS = columns(doc_id=LongType(), text=StringType(), lang=StringType(), source=StringType())
 
 # Names that the operators give to columns of their own.
-CLASHING = """row rest place start length ids piece part score kept group point label count key spans
-words cut text_hash n_words digest root repeat sequence_id offset pseudonyms decoded""".split()
+CLASHING = """row rest place start length ids piece part score kept group point label count key
+spans words cut text_hash n_words digest root repeat sequence_id offset pseudonyms""".split()
 
 # Made up to be awkward: every kind of white space, special tokens, rare characters, long runs.
 ODD_TEXTS = [

@@ -84,7 +84,8 @@ def test_the_sample_is_bounded(spark):
 @pytest.mark.parametrize("rows", [[], [(1, "text")]])
 def test_without_examples_every_score_is_one_half(spark, rows):
     weights = train_classifier(documents(spark, rows), spark.createDataFrame([], LABELS))
-    assert tuples(documents(spark, rows).select(quality_score(spark, weights))) == [(0.5,)] * len(rows)
+    scores = documents(spark, rows).select(quality_score(spark, weights))
+    assert tuples(scores) == [(0.5,)] * len(rows)
 
 
 def test_held_out_labels_are_never_learnt(spark, tmp_path):

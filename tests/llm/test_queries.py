@@ -23,6 +23,7 @@ def test_query_matches_its_sql(spark, data_root, query, sql):
             database.read_parquet(str(folder / f"{name}.parquet")).create_view(name)
         expected = database.sql(sql).to_arrow_table()
     actual = query(spark, str(folder)).toArrow()
-    assert (actual.column_names, actual.schema.types) == (expected.column_names, expected.schema.types)
+    assert actual.column_names == expected.column_names
+    assert actual.schema.types == expected.schema.types
     assert len(expected) > 0
     assert_same_rows(actual, expected)

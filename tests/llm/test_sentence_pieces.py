@@ -31,7 +31,8 @@ def made_up_model(chance, kind, byte_fallback):
     model.pieces.add(piece="<unk>", type=model.SentencePiece.UNKNOWN)
     for byte in range(256 * byte_fallback):
         model.pieces.add(piece=f"<0x{byte:02X}>", type=model.SentencePiece.BYTE)
-    longer = (chance.choice("▁abc") + "".join(chance.choices("abc", k=n % 4 + 1)) for n in range(90))
+    tails = ("".join(chance.choices("abc", k=n % 4 + 1)) for n in range(90))
+    longer = (chance.choice("▁abc") + tail for tail in tails)
     for piece in dict.fromkeys([*"▁abc", *longer]):
         model.pieces.add(piece=piece, score=-chance.randint(1, 6 if kind == "BPE" else 900))
     return model

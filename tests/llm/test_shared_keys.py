@@ -17,7 +17,7 @@ def test_every_shared_key_is_found_through_several_shuffles(spark, tiny_limits):
         yield shared_keys.occurrences(mix(values), batch["doc_id"].to_numpy(), np.diff(offsets))
 
     found = shared_keys.find_shared(
-        spark.createDataFrame(pa.table({"doc_id": [*keys], "keys": [*keys.values()]})).repartition(3),
+        spark.createDataFrame([*keys.items()], "doc_id long, keys array<long>").repartition(3),
         keys_of,
         100_000,
         lambda shared: pa.record_batch({name: shared[name].astype(np.int64) for name in FIELDS}),
@@ -43,5 +43,6 @@ def test_every_shared_key_is_found_through_several_shuffles(spark, tiny_limits):
 def test_a_key_that_every_document_holds_is_spread_over_all_buckets():
     count = 20_000
     records = shared_keys.occurrences(np.full(count, 7), np.arange(count), np.ones(count, int))
-    parcels = shared_keys._Route(fan_out=10, hops=1, tasks=1).pack(shared_keys._settle(records), 0, 1)
+    route = shared_keys._Route(fan_out=10, hops=1, tasks=1)
+    parcels = route.pack(shared_keys._settle(records), origin=0, hop=1)
     assert max(parcels["size"].to_pylist()) < 1.2 * count / 10

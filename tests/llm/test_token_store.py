@@ -82,7 +82,7 @@ def test_odd_rows_make_one_stream_in_order_of_id(
     assert_same_rows(found, [(position, stream[position]) for position in wanted])
 
 
-def test_an_empty_table_gives_an_empty_store_that_is_not_overwritten(spark, tmp_path, tokenizer_path):
+def test_an_empty_store_can_be_read_but_not_overwritten(spark, tmp_path, tokenizer_path):
     write_token_store(documents(spark, []), str(tmp_path), tokenizer_path, end_id=1)
     assert tuples(read_token_store(spark, str(tmp_path))) == []
     with pytest.raises(FileExistsError):
