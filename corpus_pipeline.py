@@ -22,7 +22,7 @@ MIN_PASSAGE_WORDS = 50
 
 
 def _rewritten(docs: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """`docs` with the texts that `rewrite` gives and their `n_chars`; other columns are untouched."""
+    """`docs` with the texts that `rewrite` gives, their `n_chars`, and all else untouched."""
     packed = docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
     new = {"text": F.col("text"), "n_chars": F.length("text").cast("long")}
     columns = (new.get(name, F.col("rest")[name]).alias(name) for name in docs.columns)
@@ -82,7 +82,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's `documents`. Each result is written as Parquet and reread."""
+    """Apply all stages to the folder's `documents`, writing each result as Parquet."""
     docs = queries.read(spark, sf_dir, "documents")
     *cleaning, (last_name, last_stage) = STAGES
     with Workspace(spark, "corpus") as workspace:
