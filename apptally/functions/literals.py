@@ -27,6 +27,7 @@ def distinct_texts(column: str) -> Column:
 
 def is_among(column: str, values: Collection[object], kind: str = "date") -> Column:
     """Whether `column` is one of `values`, null included, as a test that prunes partitions."""
-    listed = ", ".join(f"CAST({sql_text(value)} AS {kind})" for value in values if value is not None)
+    texts = (sql_text(value) for value in values if value is not None)
+    listed = ", ".join(f"CAST({text} AS {kind})" for text in texts)
     is_listed = F.expr(f"`{column}` IN ({listed})") if listed else F.lit(False)
     return is_listed | F.col(column).isNull() if None in values else is_listed

@@ -43,7 +43,7 @@ class WatchlistReport:
 
 @dataclass(frozen=True)
 class CatalogRunReport:
-    """`valid_ids` counts the work list's entries, and `succeeded` its apps with an accepted page."""
+    """`valid_ids` counts the work list's entries, `succeeded` its apps with an accepted page."""
 
     valid_ids: int = 0
     succeeded: int = 0

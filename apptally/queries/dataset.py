@@ -39,7 +39,7 @@ def documents(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def stream(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """A table as a stream. A stream cannot be opened on a single file, so that is given as a glob."""
+    """A table as a stream. A single file is given as a glob, since a stream cannot open it."""
     path = f"{folder}/{name}.parquet"
     if is_file(spark, path):
         path = re.sub(r"([*?\[\]{}])", r"\\\1", str(folder)) + f"/{{{name}.parquet}}"

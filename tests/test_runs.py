@@ -149,7 +149,8 @@ def test_backfill_takes_each_count_from_the_newest_page_that_has_it(spark, store
     pages.append(Page(5, 1, at(2), 200, "<p>shows nothing</p>"))
     files = [data_files(table)]
     for updated in 2, 0:
-        assert maintain.backfill_missing_counts(frame(spark, pages, PAGES), table).updated == updated
+        counts = maintain.backfill_missing_counts(frame(spark, pages, PAGES), table)
+        assert counts.updated == updated
         files.append(data_files(table))
     assert [name for name in files[0] if files[0][name] != files[1][name]] == ["2024-01-01"]
     assert files[1] == files[2]
@@ -225,7 +226,8 @@ def test_ingesting_the_newest_stored_catalog(spark, data_set):
     stored = table_model.grouped(read_rows(data_set, "app_metrics"), lambda row: row.app_id)
 
     def account(app):
-        rows, held = table_model.page_rows(observed[app]), Counter(map(table_model.key, stored[app]))
+        rows = table_model.page_rows(observed[app])
+        held = Counter(map(table_model.key, stored[app]))
         matched = [held[key] for key in table_model.newest(rows)]
         after = table_model.upsert_newest(stored[app], rows)
         newest = max(after, key=table_model.recency, default=[None] * 7)

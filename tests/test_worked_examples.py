@@ -45,7 +45,8 @@ def test_a_spike_is_at_least_a_hundred_times_both_neighbours(query):
 
 
 def test_gaps_run_from_the_first_row_to_today(query):
-    rows = [metric(1, on) for on in (25, 25, 27, 30)] + [metric(2, 28), metric(2, 31), metric(3, 31)]
+    rows = [metric(1, on) for on in (25, 25, 27, 30)]
+    rows += [metric(2, 28), metric(2, 31), metric(3, 31)]
     expected = [
         (1, day(26), day(26), 1, False),
         (1, day(28), day(29), 2, False),
@@ -68,8 +69,8 @@ def test_the_audit_counts_each_defect(query):
 
 
 def test_the_current_state_takes_each_field_where_it_was_last_known(query):
-    rows = [metric(1, 1, 5, 6, title="Old"), metric(1, 2, 7, title="N/A"), metric(1, 2, 8, title="")]
-    rows.append(metric(1, 9, 99)._replace(scraped_at=None))
+    rows = [metric(1, 1, 5, 6, title="Old"), metric(1, 2, 7, title="N/A")]
+    rows += [metric(1, 2, 8, title=""), metric(1, 9, 99)._replace(scraped_at=None)]
     assert_same_rows(query("current_app_state", rows), [(1, "Old", 8, 6, None, None, at(1), at(2))])
 
 
@@ -90,7 +91,8 @@ def test_counts_are_carried_forward_and_never_back(query):
         (1, day(2), False, 5, None, None, None),
         (1, day(3), True, 5, 7, None, None),
     ]
-    assert_same_rows(query("daily_series_filled", [metric(1, 1, 5), metric(1, 3, None, 7)]), expected)
+    rows = [metric(1, 1, 5), metric(1, 3, None, 7)]
+    assert_same_rows(query("daily_series_filled", rows), expected)
 
 
 def test_recent_reviews_are_counted_from_at_least_thirty_days_back(query):
@@ -142,8 +144,8 @@ def test_ties_share_a_rank_and_moves_need_the_day_before(query):
 
 
 def test_tiers_begin_at_powers_of_ten(query):
-    rows = [metric(1, 1, 10, 3, 1, 1000), metric(2, 1, 9, 9, None, 9999), metric(3, 1, 0, 0, 0, 999)]
-    rows += [metric(4, 1, 1, owners=0), metric(5, 1, 1)]
+    rows = [metric(1, 1, 10, 3, 1, 1000), metric(2, 1, 9, 9, None, 9999)]
+    rows += [metric(3, 1, 0, 0, 0, 999), metric(4, 1, 1, owners=0), metric(5, 1, 1)]
     expected = [
         (day(1), 1000, 2, 605.5, 75.0),
         (day(1), 100, 1, None, None),
@@ -180,7 +182,7 @@ def test_the_change_feed_names_each_kind_of_change(query):
 
 
 def test_a_summary_counts_entries_with_repeats_and_pages_once(query):
-    pages = [(1, 200, " "), (1, 200, "x"), (1, 200, "y"), (2, 200, ""), (2, 404, "x"), (3, 200, "x")]
+    pages = [(1, 200, html) for html in " xy"] + [(2, 200, ""), (2, 404, "x"), (3, 200, "x")]
     result = query(
         "run_summary",
         catalog_docs=[(1, at(1), 200, catalog_body((1, "a"), (1, "a"), (2, " ")))],
@@ -192,7 +194,8 @@ def test_a_summary_counts_entries_with_repeats_and_pages_once(query):
 
 def test_one_bad_time_fails_its_run(query):
     time = "2024-01-01T00:00:00Z"
-    payloads = [(1, record(1, time)), (1, "{"), (1, record(2, None, error="")), (1, record(None, time))]
+    first_run = [record(1, time), "{", record(2, None, error=""), record(None, time)]
+    payloads = [(1, payload) for payload in first_run]
     payloads += [(2, record(1, time)), (2, record(2, "yesterday"))]
     result = query("run_outcomes", scraped_records=[(n, *row) for n, row in enumerate(payloads)])
     assert_same_rows(result, [(1, 4, 1, 1, 1, 1, 0, False, 1), (2, 2, 1, 0, 0, 0, 1, True, 0)])
