@@ -157,6 +157,26 @@ def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
+def _layout(workspace: Workspace, sizes: DataFrame, capacity: int, search: Search) -> DataFrame:
+    """`key`, `sequence_id` and `offset` of every piece that fits. A full one needs no search."""
+    length = F.col("length")
+    fitting = sizes.where(length.between(1, capacity)).withColumn("room", capacity - length)
+    ranked = with_row_number(fitting, ["room", "doc_id", "piece", "key"], "place")
+    short = ranked.where("room > 0")
+    pool_count = max(-(-short.count() // search.pool_size), 1)
+    members = F.sort_array(F.collect_list(F.struct("place", length.cast("int").alias("size"))))
+    pools = workspace.keep(
+        short.groupBy((F.col("place") % pool_count).alias("pool"))
+        .agg(members.alias("members"))
+        .selectExpr("pool", "members.place AS places", "members.size AS lengths")
+    )
+    packed = pools.join(_best_packings(workspace, pools, pool_count, capacity, search), "pool")
+    shared = packed.mapInArrow(_lay_out, "place long, sequence_id long, offset long")
+    return ranked.join(shared, "place", "left").selectExpr(
+        "key", "nvl(sequence_id, place) AS sequence_id", "nvl(offset, 0) AS offset"
+    )
+
+
 def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) -> DataFrame:
     """Add `sequence_id` and `offset`, which place every piece in a sequence without gaps.
 
@@ -165,30 +185,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, search: Search = Search()) ->
     length are taken by `doc_id` and `piece`. A length that is null or not from 1 to `capacity`
     fits nowhere and gets nulls. No pool takes more sequences than best fit decreasing would.
     """
-    length = F.col("length")
+    # Pieces are costly to make and to move, so they are stored once and shuffled once.
+    rows = pieces.drop("sequence_id", "offset").select(F.struct("*").alias("row"))
+    stored = keep_result(rows.withColumn("key", F.monotonically_increasing_id()), "pieces")
+    sizes = stored.select("key", "row.doc_id", "row.piece", "row.length")
     with Workspace(pieces.sparkSession, "packing") as workspace:
-        # Sorting reads its input twice, and pieces are costly to make.
-        stored = workspace.keep(pieces.drop("sequence_id", "offset"))
-        keyed = stored.select(F.struct("*").alias("row"), length, (-length).alias("longest"))
-        ranked = with_row_number(keyed, ["longest", "row.doc_id", "row.piece"], "place")
-        partial_pieces = ranked.where(length.between(1, capacity - 1))
-        pool_count = max(-(-partial_pieces.count() // search.pool_size), 1)
-        members = F.sort_array(F.collect_list(F.struct("place", length.cast("int").alias("size"))))
-        pools = workspace.keep(
-            partial_pieces.groupBy((F.col("place") % pool_count).alias("pool"))
-            .agg(members.alias("members"))
-            .selectExpr("pool", "members.place AS places", "members.size AS lengths")
-        )
-        packed = pools.join(_best_packings(workspace, pools, pool_count, capacity, search), "pool")
-        layout = keep_result(
-            packed.mapInArrow(_lay_out, "place long, sequence_id long, offset long"), "packing"
-        )
-    is_full = length == capacity
-    return ranked.join(layout, "place", "left").select(
-        "row.*",
-        F.when(is_full, F.col("place")).otherwise(F.col("sequence_id")).alias("sequence_id"),
-        F.when(is_full, 0).otherwise(F.col("offset")).alias("offset"),
-    )
+        layout = keep_result(_layout(workspace, sizes, capacity, search), "sequences")
+    return stored.join(layout, "key", "left").select("row.*", "sequence_id", "offset")
 
 
 def assemble_sequences(packed: DataFrame, capacity: int, pad_id: int) -> DataFrame:
