@@ -154,3 +154,17 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", is_held_out().alias("held_out"), learnt_quality(documents, folder).alias("score")
     )
     return scored.withColumn("predicted", (F.col("score") >= MIN_QUALITY_SCORE).cast("int"))
+
+
+NAMED_QUERIES = (
+    sentence_piece_ids,
+    embedding_neighbours,
+    near_duplicate_components,
+    repeated_span_removal,
+    pseudonymized_documents,
+    quality_rule_verdicts,
+    stored_token_ids,
+    section_token_counts,
+    packed_sequences,
+    quality_scores,
+)
