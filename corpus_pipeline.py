@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptally.llm import queries
+from apptally.llm.command_line import run_command
 from apptally.llm.near_duplicates import drop_near_duplicates
 from apptally.llm.packing import cut_pieces, pack_pieces
 from apptally.llm.pseudonyms import pseudonymize
@@ -89,3 +90,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in cleaning:
             docs = workspace.keep(stage(spark, docs, sf_dir))
         return keep_result(last_stage(spark, docs, sf_dir), last_name)
+
+
+if __name__ == "__main__":
+    run_command([run])
