@@ -7,14 +7,15 @@ are skipped. Otherwise candidates are cut down by their lengths or by their coor
 leaves less work, and then multiplied out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
 from apptally.llm.arrays import ranges, size_blocks
 
-# Below every real score, since squared lengths are below its magnitude.
-NO_SCORE = -(1 << 62)
+# Scores beyond 64 bits stop at this magnitude.
+MAX_SCORE = (1 << 63) - 1
+NO_SCORE = -MAX_SCORE - 1
 
 # A bucket ends where lengths fall below this share of its longest, within these sizes.
 _LENGTH_SHARE = 0.9
@@ -36,6 +37,17 @@ def needed_norms(thresholds: np.ndarray, query_norms: np.ndarray) -> np.ndarray:
     return np.maximum(thresholds, 0) / np.maximum(query_norms, 1) * (1 - _SLACK)
 
 
+def _scores(multiply: Callable, ours: np.ndarray, theirs: np.ndarray, bound: float) -> np.ndarray:
+    """Inner products of at most `bound`, in the fastest type of number that keeps them exact."""
+    kind = np.float64 if bound < 2**52 else np.int64 if bound < 2**62 else object
+    products = multiply(ours.astype(kind), theirs.astype(kind))
+    return (products.clip(-MAX_SCORE, MAX_SCORE) if kind is object else products).astype(np.int64)
+
+
+def _row_products(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
+    return (ours * theirs).sum(axis=1)
+
+
 class Queries:
     """Integer vectors with their `k` best `scores` and `ids` so far, best first.
 
@@ -63,7 +75,7 @@ class Queries:
         rows = np.concatenate([rows[enters], np.repeat(changed, k)])
         ids = np.concatenate([ids[enters], self.ids[changed].ravel()])
         scores = np.concatenate([scores[enters], self.scores[changed].ravel()])
-        order = np.lexsort((ids, -scores, rows))
+        order = np.lexsort((ids, ~scores, rows))
         best = order[np.searchsorted(rows[order], changed)[:, None] + np.arange(k)]
         self.scores[changed], self.ids[changed] = scores[best], ids[best]
 
@@ -101,15 +113,15 @@ class Bucket:
         return len(active) > 0
 
     def prune_by_length(self, queries: Queries, rows: np.ndarray, count: int) -> None:
-        """Verify the `count` longest vectors. Doubles are faster, and exact below 2^53."""
-        kind = np.float64 if queries.norms[rows].max() * self._norms[0] < 2**52 else np.int64
-        products = queries.vectors[rows].astype(kind) @ self._vectors[:count].astype(kind).T
+        """Verify the `count` longest vectors."""
+        bound = queries.norms[rows].max() * self._norms[0]
+        products = _scores(np.matmul, queries.vectors[rows], self._vectors[:count].T, bound)
         cutoffs, k = queries.thresholds()[rows], queries.ids.shape[1]
         if count > k:
             others = np.where(self._ids[:count] == queries.own_ids[rows, None], NO_SCORE, products)
             cutoffs = np.maximum(cutoffs, np.partition(others, -k)[:, -k])
         found, members = np.nonzero(products >= cutoffs[:, None])
-        queries.offer(rows[found], self._ids[members], products[found, members].astype(np.int64))
+        queries.offer(rows[found], self._ids[members], products[found, members])
 
     def prune_by_coordinates(
         self, queries: Queries, rows: np.ndarray, low: np.ndarray, high: np.ndarray
@@ -120,10 +132,12 @@ class Bucket:
         members = self._listed[ranges(firsts, counts)]
         values = self._directions[members[:, None], queries.focus[rows[found]]]
         fits = ((values >= low[found]) & (values <= high[found])).all(axis=1)
+        bound = queries.norms[rows].max() * self._norms[0]
         rows, members = rows[found[fits]], members[fits]
         for part in size_blocks(np.full(len(rows), self._vectors.shape[1]), _NUMBERS_AT_ONCE):
-            pairs = queries.vectors[rows[part]], self._vectors[members[part]]
-            queries.offer(rows[part], self._ids[members[part]], np.einsum("ij,ij->i", *pairs))
+            ours, theirs = queries.vectors[rows[part]], self._vectors[members[part]]
+            scores = _scores(_row_products, ours, theirs, bound)
+            queries.offer(rows[part], self._ids[members[part]], scores)
 
     def _list_ranges(
         self, coordinates: np.ndarray, low: np.ndarray, high: np.ndarray

@@ -26,11 +26,11 @@ _PROBED_VECTORS = 1024
 
 
 def quantized(vector: Column, scale: int) -> Column:
-    """Each component as floor(`scale` * x), or null if that is no 64-bit integer."""
+    """Each component as floor(`scale` * x), stopping at 64 bits; null if it is not finite."""
 
     def whole(component: Column) -> Column:
-        scaled = component.cast("double") * scale
-        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled))
+        value = component.cast("double")
+        return F.when(F.abs(value) < float("inf"), F.floor(value * scale))
 
     return F.transform(vector, whole)
 
@@ -43,7 +43,7 @@ def _usable(rows: DataFrame, id_column: str) -> DataFrame:
         F.col("vector").cast("array<long>"),
         F.sqrt(squares).alias("norm"),
     )
-    return typed.where(F.col("id").isNotNull() & (F.col("norm") < 2.0**31))
+    return typed.where(F.isnotnull("id") & F.isnotnull("norm"))
 
 
 def _matrices(*columns: pa.Array) -> list[np.ndarray]:
@@ -96,9 +96,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int) -> DataFr
     integers such as `quantized` gives. A vector with the query's own id is no candidate. Ranks
     count from 1, and equal scores go to the smaller id.
 
-    A row takes no part if its id, its vector or a component is null, or if its length is 2^31 or
-    more, where scores could exceed 64 bits. Shorter arrays are padded with zeros. Repeated rows
-    are separate candidates or queries. Other columns are ignored; empty tables give no rows.
+    A row takes no part if its id, its vector or a component is null. Shorter arrays are padded with
+    zeros, and a score beyond 64 bits stops at 2^63 - 1 or its negative. Repeated rows are separate
+    candidates or queries. Other columns are ignored; empty tables give no rows.
     """
     if k < 1:
         raise ValueError("k must be at least 1")

@@ -13,13 +13,13 @@ from tests.support import assert_same_rows, frame, tuples
 VECTORS = columns(vec_id=LongType(), vector=ArrayType(LongType()))
 
 
+def score_of(query, vector):
+    return max(1 - 2**63, min(2**63 - 1, sum(x * y for x, y in zip(query, vector))))
+
+
 def brute_force(vectors, queries, k):
     for query_id, query in queries:
-        scored = sorted(
-            (-sum(x * y for x, y in zip(query, vector)), vec_id)
-            for vec_id, vector in vectors
-            if vec_id != query_id
-        )
+        scored = sorted((-score_of(query, vector), n) for n, vector in vectors if n != query_id)
         for rank, (loss, vec_id) in enumerate(scored[:k], start=1):
             yield query_id, rank, vec_id, -loss
 
@@ -70,7 +70,8 @@ def test_odd_rows_across_many_shards_and_blocks(spark, tiny_limits):
     rows = list(enumerate((lengths * chance.normal(size=(300, 4))).astype(int).tolist()))
     rows += [(1000 + n, [9, 9, 0, 0]) for n in range(150)]
     rows += [(2000, []), (2005, [0, 0]), (2010, [-50]), (2015, [1, 2, 3, 4, 5]), rows[5], rows[5]]
-    unusable = [(None, [99] * 4), (3000, None), (3005, [99, None]), (3010, [2**62, 2**62])]
+    rows += [(2020, [2**55 + 1, -(2**55)]), (2025, [-(2**63), 2**62])]
+    unusable = [(None, [99] * 4), (3000, None), (3005, [99, None])]
     clashing = dict.fromkeys(["id", "norm", "place", "score", "shard"], F.lit(0))
     vectors = frame(spark, rows + unusable, VECTORS).withColumns(clashing)
     queries = vectors.withColumnRenamed("vec_id", "query_id").where("nvl(query_id, 0) % 5 = 0")
@@ -88,4 +89,5 @@ def test_fewer_candidates_than_places(spark, rows):
 def test_components_are_floored_and_those_without_a_value_are_null(spark):
     floats = [0.5, -0.001, None, float("nan"), float("-inf"), 1e30]
     row = frame(spark, [(floats,)], columns(embedding=ArrayType(FloatType())))
-    assert tuples(row.select(quantized(F.col("embedding"), 256))) == [([128, -1, *[None] * 4],)]
+    expected = [128, -1, None, None, None, 2**63 - 1]
+    assert tuples(row.select(quantized(F.col("embedding"), 256))) == [(expected,)]
