@@ -1,6 +1,7 @@
 """All ways to cut a text into pieces, and the search for the one that a model prefers."""
 
 from collections.abc import Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
@@ -11,6 +12,8 @@ from apptally.llm.suffix_array import Patterns
 
 # The piece number of a character that is no piece. It indexes the last entry of a table by piece.
 UNKNOWN = -1
+# Where fewer segments than this are left, edges are faster to relax one by one than as arrays.
+_FEW_SEGMENTS = 4
 
 
 class Lattice:
@@ -36,6 +39,8 @@ class Lattice:
         self._depths = ranges(0, sizes).astype(np.min_scalar_type(sizes.max()))
         order = np.argsort(self._depths[starts], kind="stable")
         self._starts, self._numbers = starts[order], numbers[order]
+        usual_size = np.sort(sizes)[-_FEW_SEGMENTS:][0]
+        self._in_steps = np.count_nonzero(self._depths[starts] < usual_size)
 
     def best_scored_path(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and numbers of the pieces with the greatest sum of `scores`, by Viterbi."""
@@ -45,6 +50,9 @@ class Lattice:
             totals = scores[numbers] + (best[starts] if depth else 0)
             better = totals > best[stops]
             best[stops[better]], arriving[stops[better]] = totals[better], numbers[better]
+        for start, stop, number in self._remaining_edges():
+            if best[start] + scores[number] > best[stop]:
+                best[stop], arriving[stop] = best[start] + scores[number], number
         return self._trace_back(arriving)
 
     def merged_path(self, merges: MergeOrder) -> tuple[np.ndarray, np.ndarray]:
@@ -56,13 +64,22 @@ class Lattice:
         for depth, (starts, stops, numbers) in enumerate(self._steps()):
             allowed = merges.stay_apart(arriving[starts], numbers) if depth else slice(None)
             arriving[stops[allowed]] = numbers[allowed]
+        may_follow = cache(lambda *pair: merges.stay_apart(*np.array(pair)[:, None])[0])
+        last_piece = memoryview(arriving)
+        for start, stop, number in self._remaining_edges():
+            if may_follow(last_piece[start], number):
+                last_piece[stop] = number
         return self._trace_back(arriving)
 
     def _steps(self) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        for first, stop in pairwise(run_bounds(self._depths[self._starts])):
+        for first, stop in pairwise(run_bounds(self._depths[self._starts[: self._in_steps]])):
             starts, numbers = self._starts[first:stop], self._numbers[first:stop]
             yield starts, starts + self._lengths[numbers], numbers
 
+    def _remaining_edges(self) -> Iterator[tuple[int, int, int]]:
+        starts, numbers = self._starts[self._in_steps :], self._numbers[self._in_steps :]
+        return zip(*map(memoryview, (starts, starts + self._lengths[numbers], numbers)))
+
     def _trace_back(self, arriving: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         is_stop = np.zeros(len(arriving), bool)
         stops = self._segment_stops
