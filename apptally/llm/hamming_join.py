@@ -20,25 +20,21 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from apptally.llm.arrays import mix, run_bounds, size_blocks, split_values
-from apptally.llm.shared_keys import BUCKET_KEYS, find_shared, occurrences
+from apptally.llm.arrays import mix, ranges, run_bounds, size_blocks, split_values
+from apptally.llm.shared_keys import BUCKET_KEYS, Batches, find_shared, occurrences
 from apptally.llm.workspace import Workspace
 from apptally.operators.skew import is_crowded, lookup_join
 
 # A signature is an array of chunks. A chunk is a long whose low bytes are its 8-bit symbols.
 CHUNK_SYMBOLS = 6
 # A bucket's members are compared in tiles of about this many by this many.
-TILE = 512
+TILE = 1024
 
 _CHUNK_BITS = 8 * CHUNK_SYMBOLS
-_LOW_BITS = int.from_bytes(b"\x7f" * CHUNK_SYMBOLS)
+_PAIRS_AT_ONCE = 1 << 13
 
-
-def _differing_symbols(chunk: Column, other: Column) -> Column:
-    """The number of non-zero bytes in their difference: adding 0x7F carries into the top bit."""
-    difference = chunk.bitwiseXOR(other)
-    carried = (difference.bitwiseAND(_LOW_BITS) + _LOW_BITS).bitwiseOR(difference)
-    return F.bit_count(carried.bitwiseAND(~_LOW_BITS))
+# Given a batch of items, makes a test that tells for two arrays of row numbers which pairs count.
+Sieve = Callable[[pa.RecordBatch], Callable[[np.ndarray, np.ndarray], np.ndarray]]
 
 
 @dataclass(frozen=True)
@@ -58,37 +54,26 @@ class MultiIndex:
         kept = combinations(range(CHUNK_SYMBOLS), CHUNK_SYMBOLS - self.errors)
         return [sum(0xFF << 8 * place for place in places) for places in kept]
 
+    def signatures(self, items: pa.RecordBatch) -> np.ndarray:
+        return items["signature"].flatten().to_numpy().reshape(-1, self.chunks)
+
     def keys(self, signatures: np.ndarray) -> np.ndarray:
         """Per signature and slot, a masked chunk under the slot's number."""
-        masked = (signatures[:, :, None] & np.array(self.masks)).reshape(len(signatures), -1)
-        return masked | np.arange(masked.shape[1]) << _CHUNK_BITS
+        masks = np.array(self.masks)
+        slots = np.arange(self.chunks * len(masks))
+        return (signatures[:, :, None] & masks).reshape(-1, len(slots)) | slots << _CHUNK_BITS
 
     def key(self, signature: Column, slot: Column) -> Column:
         """One of `keys`, as an expression."""
-        mask = F.lit(self.masks).cast("array<long>")[slot % len(self.masks)]
-        masked = signature[self._chunk_of(slot)].bitwiseAND(mask)
+        chunk = signature[F.floor(slot / len(self.masks)).cast("int")]
+        masked = chunk.bitwiseAND(F.lit(self.masks).cast("array<long>")[slot % len(self.masks)])
         return masked.bitwiseOR(F.shiftleft(slot.cast("long"), _CHUNK_BITS))
 
-    def is_close(self, signature: Column, other: Column) -> Column:
-        differing = F.zip_with(signature, other, _differing_symbols)
-        return F.aggregate(differing, F.lit(0), lambda total, more: total + more) <= self.radius
-
-    def shares_earlier_chunk(self, key: Column, signature: Column, other: Column) -> Column:
-        chunk = self._chunk_of(F.shiftright(key, _CHUNK_BITS))
-        return F.exists(
-            F.sequence(F.lit(0), chunk),
-            lambda i: (i < chunk) & (_differing_symbols(signature[i], other[i]) <= self.errors),
-        )
-
-    def _chunk_of(self, slot: Column) -> Column:
-        return F.floor(slot / len(self.masks)).cast("int")
-
 
 def _key_occurrences(index: MultiIndex, batch: pa.RecordBatch) -> Iterator[np.ndarray]:
-    signatures = batch["signature"].flatten().to_numpy().reshape(-1, index.chunks)
     counts = np.full(len(batch), index.chunks * len(index.masks))
     for block in size_blocks(counts, BUCKET_KEYS // 4):
-        keys = mix(index.keys(signatures[block]).ravel())
+        keys = mix(index.keys(index.signatures(batch[block])).ravel())
         yield occurrences(keys, batch["doc_id"][block].to_numpy(), counts[block])
 
 
@@ -113,38 +98,59 @@ def shared_slots(items: DataFrame, index: MultiIndex) -> DataFrame:
     )
 
 
-def with_both_sides(pairs: DataFrame, values: DataFrame) -> DataFrame:
-    """Add to stored `pairs` the value of `doc_id` as `one`, and that of `other_id` as `other`.
-
-    `values` has two columns, a unique id and its value.
-    """
-    joined = pairs
-    for column, name in ("other_id", "other"), ("doc_id", "one"):
-        crowded = is_crowded(pairs, column)
-        joined = lookup_join(joined, values.toDF(column, name), [column], "inner", crowded)
-    return joined
+def _whole_tiles(batches: Batches) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    """Sorted batches, cut anew so that none ends inside a tile, with the bounds of their tiles."""
+    waiting = []
+    for batch in filter(len, batches):
+        seats = pa.concat_batches([*waiting, batch])
+        bounds = run_bounds(seats["key"].to_numpy(), seats["tile"].to_numpy())[:-1]
+        waiting = [seats[bounds[-1] :]]
+        if bounds[-1]:
+            yield seats[: bounds[-1]], bounds
+    for seats in waiting:
+        yield seats, np.array([0, len(seats)])
+
+
+def _meetings(seats: pa.RecordBatch, bounds: np.ndarray) -> Iterator[np.ndarray]:
+    """Row numbers of hosts and visitors of one tile. Two outsiders meet in one order only."""
+    is_host, is_insider, groups = (np.array(seats[c]) for c in ("is_host", "is_insider", "group"))
+    visitors = np.flatnonzero(~is_host)
+    tiles = np.searchsorted(bounds, visitors, "right") - 1
+    counts = np.add.reduceat(is_host, bounds[:-1], dtype=np.int64)[tiles]
+    for part in size_blocks(counts, _PAIRS_AT_ONCE):
+        hosts = ranges(bounds[tiles[part]], counts[part])
+        pairs = np.stack([hosts, np.repeat(visitors[part], counts[part])])
+        yield pairs.compress(is_insider[hosts] | (groups[hosts] > groups[pairs[1]]), axis=1)
+
+
+def _compare(index: MultiIndex, sieve: Sieve, first_key_only: bool, batches: Batches) -> Batches:
+    for seats, bounds in _whole_tiles(batches):
+        signatures, counts_as_pair = index.signatures(seats), sieve(seats)
+        keys, doc_ids = seats["key"].to_numpy(), seats["doc_id"].to_numpy()
+        for pairs in _meetings(seats, bounds):
+            hosts, visitors = pairs.compress(counts_as_pair(*pairs), axis=1)
+            one, other = signatures[hosts], signatures[visitors]
+            wanted = np.count_nonzero((one ^ other).view(np.uint8), axis=1) <= index.radius
+            if first_key_only:
+                first_slots = (index.keys(one) == index.keys(other)).argmax(axis=1)
+                wanted &= first_slots == keys[hosts] >> _CHUNK_BITS
+            if wanted.any():
+                ends = [doc_ids[hosts[wanted]], doc_ids[visitors[wanted]]]
+                yield pa.record_batch(ends, ["doc_id", "other_id"])
 
 
 class HammingJoin:
     """Close pairs, as `doc_id` and `other_id`, of stored `items` that have their shared `slots`.
 
-    `may_pair` is a cheap further condition on two items, each given as a struct of its columns.
+    Only pairs that pass the `sieve`, which sees all columns of the items, are given.
     """
 
-    def __init__(
-        self,
-        workspace: Workspace,
-        items: DataFrame,
-        index: MultiIndex,
-        may_pair: Callable[[Column, Column], Column],
-    ):
+    def __init__(self, workspace: Workspace, items: DataFrame, index: MultiIndex, sieve: Sieve):
         self._keep = workspace.keep
         self._items = items
         self._index = index
-        self._may_pair = may_pair(F.col("one"), F.col("other"))
-        self._is_close = index.is_close(F.col("one.signature"), F.col("other.signature"))
-        self._structs = items.drop("slots").select("doc_id", F.struct("*").alias("item"))
-        self._crowded = is_crowded(self._members(items), "key")
+        self._sieve = sieve
+        self._crowded_keys = is_crowded(self._members(items), "key")
 
     def leader_pairs(self) -> DataFrame:
         """Each item with the leaders of its buckets, where they are close.
@@ -155,17 +161,21 @@ class HammingJoin:
         members = self._members(self._items)
         sized = self._per_key(members, members.groupBy("key").count().where("count > 1"))
         ranked = sized.withColumn("weight", F.sum("count").over(Window.partitionBy("doc_id")))
-        leader = F.max_by("doc_id", F.struct("weight", "doc_id")).alias("other_id")
-        led = self._per_key(members, ranked.groupBy("key").agg(leader))
-        pairs = self._keep(led.where("doc_id != other_id").select("doc_id", "other_id").distinct())
-        close = with_both_sides(pairs, self._structs).where(self._may_pair & self._is_close)
-        return self._keep(close.select("doc_id", "other_id"))
+        leader = F.max_by("doc_id", F.struct("weight", "doc_id")).alias("leader")
+        led = self._per_key(members, ranked.groupBy("key").agg(leader)).where("doc_id != leader")
+        # Every item hosts a tile of its own, which its leaders visit.
+        seated = F.explode(F.array_append(F.collect_set("leader"), F.col("key"))).alias("doc_id")
+        seats = self._keep(led.selectExpr("doc_id AS key", "leader").groupBy("key").agg(seated))
+        is_host, zero = F.col("doc_id") == F.col("key"), F.lit(0)
+        roles = {"tile": zero, "group": zero, "is_host": is_host, "is_insider": is_host}
+        return self._close_pairs(seats.withColumns(roles), is_crowded(seats, "doc_id"), False)
 
     def pairs_across(self, roots: DataFrame) -> DataFrame:
         """Every close pair whose items are in different groups, once.
 
         `roots` has two columns, an item and its group; an item without a row names its own group.
-        Only members outside a bucket's largest group need to be compared with the others.
+        A bucket is a grid of tiles. Every member hosts one row of it, and only those outside its
+        largest group visit a column.
         """
         grouped = self._items.join(roots.toDF("doc_id", "group"), "doc_id", "left")
         members = self._members(grouped.withColumn("group", F.coalesce("group", "doc_id")), "group")
@@ -175,25 +185,21 @@ class HammingJoin:
             .groupBy("key")
             .agg(
                 F.max_by("group", "count").alias("largest"),
-                F.ceil(F.sum("count") / TILE).alias("n_rows"),
-                F.ceil((F.sum("count") - F.max("count")) / TILE).alias("n_columns"),
+                F.ceil(F.sum("count") / TILE).alias("rows"),
+                F.ceil((F.sum("count") - F.max("count")) / TILE).alias("columns"),
             )
         )
-        mixed = self._keep(self._per_key(members, buckets.where("n_columns > 0")))
-        placed = mixed.join(self._structs, "doc_id")
-        everyone = _tiled(placed, "row", "column").withColumnRenamed("item", "one")
-        outsiders = _tiled(placed.where("group != largest"), "column", "row").selectExpr(
-            "key", "row", "column", "doc_id AS other_id", "group AS other_group", "item AS other"
-        )
-        is_new = F.expr("group = largest OR group > other_group")
-        was_met = self._index.shares_earlier_chunk(
-            F.col("key"), F.col("one.signature"), F.col("other.signature")
+        row, column = (f"pmod(xxhash64(doc_id), {count})" for count in ("rows", "columns"))
+        hosted = f"sequence({row} * columns, ({row} + 1) * columns - 1)"
+        visited = f"sequence({column}, rows * columns - 1, columns)"
+        seats = (
+            self._per_key(members, buckets.where("columns > 0"))
+            .withColumn("is_insider", F.col("group") == F.col("largest"))
+            .withColumn("is_host", F.explode(F.array_distinct(F.array(F.lit(True), "is_insider"))))
+            .withColumn("tile", F.expr(f"explode(if(is_host, {hosted}, {visited}))"))
+            .drop("largest", "rows", "columns")
         )
-        close = everyone.join(outsiders, ["key", "row", "column"]).where(
-            is_new & self._may_pair & ~was_met & self._is_close
-        )
-        ends = (end("doc_id", "other_id") for end in (F.greatest, F.least))
-        return self._keep(close.select(*ends).toDF("doc_id", "other_id").distinct())
+        return self._close_pairs(self._keep(seats), F.lit(False), True)
 
     def _members(self, items: DataFrame, *columns: str) -> DataFrame:
         slotted = items.withColumn("slot", F.explode("slots"))
@@ -201,11 +207,13 @@ class HammingJoin:
         return slotted.select(key.alias("key"), "doc_id", *columns)
 
     def _per_key(self, members: DataFrame, buckets: DataFrame) -> DataFrame:
-        return lookup_join(members, self._keep(buckets), ["key"], "inner", self._crowded)
-
-
-def _tiled(members: DataFrame, own_axis: str, other_axis: str) -> DataFrame:
-    """Give each member one place along its own axis of the bucket's tiles, and all on the other."""
-    return members.withColumn(own_axis, F.pmod(F.xxhash64("doc_id"), f"n_{own_axis}s")).withColumn(
-        other_axis, F.explode(F.sequence(F.lit(0), F.col(f"n_{other_axis}s") - 1))
-    )
+        return lookup_join(members, self._keep(buckets), ["key"], "inner", self._crowded_keys)
+
+    def _close_pairs(self, seats: DataFrame, crowded: Column, first_key_only: bool) -> DataFrame:
+        compare = partial(_compare, self._index, self._sieve, first_key_only)
+        return self._keep(
+            lookup_join(seats, self._items.drop("slots"), ["doc_id"], "inner", crowded)
+            .repartition("key", "tile")
+            .sortWithinPartitions("key", "tile", F.desc("is_host"))
+            .mapInArrow(compare, "doc_id long, other_id long")
+        )

@@ -3,8 +3,8 @@
 1. Every text gets a MinHash signature of 240 symbols of 8 bits (Li and König, "b-Bit Minwise
    Hashing", 2010). Documents with equal sets are reduced to one.
 2. A multi-index Hamming join finds the sets with close signatures.
-3. The shingles that only one of those sets has bound its overlap with any other. That rules out,
-   exactly and without pairs, the many documents that merely share a long passage.
+3. Exact bounds on their overlap rule out the many documents that merely share a long passage, and
+   the pairs of near copies that fall just short, before any pair is made.
 4. The remaining pairs are confirmed on their full sets, and the links are closed into groups.
 """
 
@@ -18,18 +18,13 @@ from math import comb
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from apptally.llm.arrays import mix, offsets_of, run_bounds, split_values, text_blocks
-from apptally.llm.hamming_join import (
-    CHUNK_SYMBOLS,
-    HammingJoin,
-    MultiIndex,
-    shared_slots,
-    with_both_sides,
-)
-from apptally.llm.shared_keys import find_shared, occurrences
+from apptally.llm.hamming_join import CHUNK_SYMBOLS, HammingJoin, MultiIndex, shared_slots
+from apptally.llm.overlap_bounds import OverlapBound, is_similar, shared_members
+from apptally.llm.shared_keys import occurrences
 from apptally.llm.words import Words, whole_text
 from apptally.llm.workspace import Workspace, keep_result
 from apptally.operators.components import component_roots
@@ -66,13 +61,15 @@ def _shingle_hashes(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """One row of chunks for each array of shingle hashes."""
-    # Multiplying by an odd number permutes the 32-bit numbers.
-    multipliers = mix(np.arange(1, SYMBOLS + 1)).astype(np.uint32) | 1
+    # Flipping bits and multiplying by an odd number permutes the 32-bit numbers. Without the flips
+    # the permutations would be linearly related, and their minima not quite independent.
+    flips, multipliers = mix(np.arange(2 * SYMBOLS)).astype(np.uint32).reshape(2, -1) | 1
     least = np.full((len(sets), SYMBOLS), np.iinfo(np.uint32).max, np.uint32)
     for row, hashes in zip(least, sets):
         for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
-            some = hashes[start : start + _SHINGLES_AT_ONCE, None].astype(np.uint32) | 1
-            np.minimum(row, (some * multipliers).min(axis=0), out=row)
+            some = hashes[start : start + _SHINGLES_AT_ONCE, None].astype(np.uint32) ^ flips
+            some *= multipliers
+            np.minimum(row, some.min(axis=0), out=row)
     chunks = np.zeros((len(sets), CHUNKS, 8), np.uint8)
     chunks[:, :, :CHUNK_SYMBOLS] = mix(least).astype(np.uint8).reshape(-1, CHUNKS, CHUNK_SYMBOLS)
     return chunks.view("<i8")[:, :, 0]
@@ -101,33 +98,26 @@ def _shingle_occurrences(shingle_words: int, batch: pa.RecordBatch) -> Iterator[
         yield occurrences(np.concatenate(sets), batch["doc_id"][block].to_numpy(), counts)
 
 
-def _count_per_document(shared: np.ndarray) -> pa.RecordBatch:
-    doc_ids, counts = np.unique(shared["doc_id"], return_counts=True)
-    return pa.record_batch({"doc_id": doc_ids, "n_shared": counts})
-
-
-def _reaches(threshold: Fraction, common, size, other_size):
-    """Whether sets of these sizes with `common` members are similar, for numbers or columns."""
-    return common * threshold.denominator >= (size + other_size - common) * threshold.numerator
-
-
 def _confirmed(
     pairs: DataFrame, texts: DataFrame, shingle_words: int, threshold: Fraction
 ) -> DataFrame:
-    """The pairs whose full sets of shingles, as words and not as hashes, are similar."""
+    """The stored pairs whose full sets of shingles, as words and not as hashes, are similar."""
 
     def shingles(text: pa.Scalar) -> set[tuple[bytes, ...]]:
         words = text.as_buffer().to_pybytes().lower().split()
         return set(zip(*(words[shift:] for shift in range(min(shingle_words, len(words))))))
 
     @F.arrow_udf("boolean")
-    def is_similar(ones: pa.Array, others: pa.Array) -> pa.Array:
+    def are_linked(ones: pa.Array, others: pa.Array) -> pa.Array:
         sets = zip(map(shingles, ones), map(shingles, others))
-        verdicts = [_reaches(threshold, len(a & b), len(a), len(b)) for a, b in sets]
+        verdicts = [is_similar(threshold, len(a & b), len(a), len(b)) for a, b in sets]
         return pa.array(verdicts, pa.bool_())
 
-    both = with_both_sides(pairs, texts)
-    return both.where(is_similar("one", "other")).select("doc_id", "other_id")
+    joined = pairs
+    for end in pairs.columns:
+        own_text = texts.toDF(end, f"text_of_{end}")
+        joined = lookup_join(joined, own_text, [end], "inner", is_crowded(pairs, end))
+    return joined.where(are_linked("text_of_doc_id", "text_of_other_id")).select(*pairs.columns)
 
 
 def _set_roots(
@@ -135,30 +125,24 @@ def _set_roots(
 ) -> DataFrame:
     """`node` and `root` for each of the distinct `sets` that is linked to one with a smaller id."""
     index = index_for(float(threshold))
-    suspects = workspace.keep(sets.drop("digest").join(shared_slots(sets, index), "doc_id"))
+    sets = sets.selectExpr("doc_id", "text_hash", "signature", "n_shingles AS size")
+    suspects = workspace.keep(sets.join(shared_slots(sets, index), "doc_id"))
     row_key = ["doc_id", "text_hash"]
     texts = workspace.keep(
         texts.join(suspects, row_key, "left_semi").dropDuplicates(row_key).select("doc_id", "text")
     )
-    overlaps = find_shared(
-        texts,
-        partial(_shingle_occurrences, shingle_words),
-        suspects.agg(F.sum("n_shingles")).first()[0] or 0,
-        _count_per_document,
-        "doc_id long, n_shared long",
-    )
-
-    def may_link(one: Column, other: Column) -> Column:
-        most = F.least(one["n_shared"], other["n_shared"])
-        return _reaches(threshold, most, one["n_shingles"], other["n_shingles"])
-
+    total = suspects.agg(F.sum("size")).first()[0] or 0
+    overlaps = shared_members(texts, partial(_shingle_occurrences, shingle_words), total)
     # The best partner that a set could have consists of just its shared shingles.
-    is_viable = _reaches(threshold, F.col("n_shared"), F.col("n_shingles"), F.col("n_shared"))
+    is_viable = is_similar(threshold, F.col("n_shared"), F.col("size"), F.col("n_shared"))
     viable = workspace.keep(suspects.drop("text_hash").join(overlaps, "doc_id").where(is_viable))
-    join = HammingJoin(workspace, viable, index, may_link)
-    links = workspace.keep(_confirmed(join.leader_pairs(), texts, shingle_words, threshold))
-    roots = component_roots(links)
-    bridges = workspace.keep(_confirmed(join.pairs_across(roots), texts, shingle_words, threshold))
+    join = HammingJoin(workspace, viable, index, partial(OverlapBound, threshold))
+
+    def links_among(pairs: DataFrame) -> DataFrame:
+        return workspace.keep(_confirmed(pairs, texts, shingle_words, threshold))
+
+    roots = component_roots(links_among(join.leader_pairs()))
+    bridges = links_among(join.pairs_across(roots))
     return roots if bridges.isEmpty() else component_roots(roots.union(bridges))
 
 

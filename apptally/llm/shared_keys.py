@@ -37,7 +37,10 @@ Batches = Iterator[pa.RecordBatch]
 
 
 def occurrences(keys: np.ndarray, doc_ids: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Well-mixed 64-bit `keys`, of which each of `doc_ids` holds the next `counts` in turn."""
+    """Well-mixed 64-bit `keys`, of which each of `doc_ids` holds the next `counts` in turn.
+
+    `place` is each key's number in its document. It may be set to any other from 0 to 2^31 - 1.
+    """
     records = np.zeros(len(keys), _OCCURRENCE)
     records["key"], records["doc_id"] = keys, np.repeat(doc_ids, counts)
     records["place"], records["source_place"] = ranges(0, counts), -1
@@ -147,9 +150,9 @@ def find_shared(
 
     `keys_of` turns a batch of `rows`, whose `doc_id` is never null, into `occurrences`.
     `summarize` gets all shared occurrences of some documents, in any order, and returns rows of
-    `schema`. Each has `doc_id` and `place`, the key's number in its row, and names an occurrence of
-    the same key by `source_id` and `source_place`: one in an earlier document if there is any.
-    `expected_keys` only sizes the buckets.
+    `schema`. Each has its `doc_id` and `place`, and names an occurrence of the same key by
+    `source_id` and `source_place`: one in an earlier document if there is any. `expected_keys` only
+    sizes the buckets.
     """
     route = _Route.for_keys(expected_keys, rows.sparkSession.sparkContext.defaultParallelism)
 

@@ -78,7 +78,7 @@ def test_the_hamming_join_gives_exactly_the_pairs_within_its_radius(spark, error
     items = spark.createDataFrame(pa.table({"doc_id": range(120), "signature": signatures}))
     with Workspace(spark, "test") as workspace:
         slotted = workspace.keep(items.join(shared_slots(items, index), "doc_id"))
-        join = HammingJoin(workspace, slotted, index, lambda *_: F.lit(True))
+        join = HammingJoin(workspace, slotted, index, lambda _: np.not_equal)
         pairs = tuples(join.pairs_across(spark.range(1, 40).withColumn("root", F.lit(0))))
     assert sorted(tuple(sorted(pair)) for pair in pairs) == [
         (one, other)
