@@ -14,7 +14,7 @@ from math import ceil, log
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptally.llm.arrays import mix, ranges, run_bounds
@@ -79,10 +79,12 @@ class _Route:
     tasks: int
 
     @classmethod
-    def for_keys(cls, count: int, cores: int) -> "_Route":
-        buckets = max(ceil(count / BUCKET_KEYS), cores, 2)
+    def for_keys(cls, spark: SparkSession, count: int) -> "_Route":
+        """A task takes its buckets one at a time, so their size does not depend on the session."""
+        buckets = max(ceil(count / BUCKET_KEYS), spark.sparkContext.defaultParallelism, 2)
         hops = ceil(log(buckets, FAN_OUT))
-        return cls(ceil(buckets ** (1 / hops)), hops, max(buckets // 4, cores))
+        tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        return cls(ceil(buckets ** (1 / hops)), hops, tasks)
 
     def pack(self, records: np.ndarray, origin: int, hop: int) -> pa.RecordBatch:
         """Parcels for shuffle number `hop`. The digits that are still open come from `origin`."""
@@ -154,7 +156,7 @@ def find_shared(
     `source_id` and `source_place`: one in an earlier document if there is any. `expected_keys` only
     sizes the buckets.
     """
-    route = _Route.for_keys(expected_keys, rows.sparkSession.sparkContext.defaultParallelism)
+    route = _Route.for_keys(rows.sparkSession, expected_keys)
 
     def send_by_key(batches: Batches) -> Batches:
         for records in _gathered(part for batch in batches for part in keys_of(batch)):
