@@ -130,7 +130,8 @@ def roll_up_months(
 
     last_expired, month = _last_expired_day(today, retention_days), F.col("month_start")
     expired = F.when(month <= last_expired, day_bit(F.least(last_expired, F.last_day(month))))
-    lost = F.col("stored").bitwiseAND(F.bitwise_not(F.zeroifnull("held")))
+    # Figures that do not tell their days are taken to cover all of them.
+    lost = F.coalesce("stored", F.lit(-1)).bitwiseAND(F.bitwise_not(F.zeroifnull("held")))
     months = days_of(rollup.read_for_update(), "stored").join(
         days_of(fresh, "held"), "month_start", "left"
     )

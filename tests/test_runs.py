@@ -192,6 +192,14 @@ def test_months_that_lost_nothing_to_expiry_are_rolled_up_again(spark, table_nam
     assert_same_rows(months, [(day(-30), 2), (day(1), 1), (day(61), 1)])
 
 
+def test_an_expired_month_that_does_not_tell_its_days_stays(spark, table_name):
+    month = (1, day(1), 3, *[None] * 8)
+    rollup = StoredTable(spark, table_name, maintain.MONTHLY_ROLLUP)
+    rollup.replace(frame(spark, [month], rollup.layout.schema))
+    maintain.roll_up_months(frame(spark, [], METRICS), rollup, day(100), retention_days=60)
+    assert_same_rows(rollup.read(), [month])
+
+
 def test_ingesting_and_reporting_stored_pages(spark, data_set):
     listed = {row.app_id for row in tuples(catalog_valid(spark, data_set))}
     rows = table_model.page_rows(table_model.observations(data_set))

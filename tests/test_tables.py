@@ -53,8 +53,9 @@ def test_a_failed_replacement_leaves_the_old_table(spark, table, tmp_path):
 def test_rows_that_lose_or_change_nothing_leave_their_days_alone(spark, store, any_size):
     table = store([metric(1, 1, 5), metric(1, 2, 6), metric(1, 3, 7)])
     before = data_files(table)
-    assert upsert(table, frame(spark, [metric(1, 1, 5)], METRICS)) == MergeCounts(0, 1, 1)
-    assert data_files(table) == before
+    same, receipts = frame(spark, [metric(1, 1, 5)], METRICS), spark.range(1).toDF("file_id")
+    assert upsert(table, same, receipts=receipts) == MergeCounts(0, 1, 1)
+    assert (data_files(table), table.receipts("file_id").count()) == (before, 1)
     rows = frame(spark, [metric(1, 1, 9, hour=1), metric(1, 2, 6), metric(1, 3, 8)], METRICS)
     assert upsert(table, rows, only_if_newer=True) == MergeCounts(0, 1, 1)
     assert [name for name in before if data_files(table)[name] != before[name]] == ["2024-01-03"]
