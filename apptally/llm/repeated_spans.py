@@ -253,4 +253,6 @@ def remove_repeated_spans(documents: DataFrame, min_words: int) -> DataFrame:
         "n_removed": F.col("cut.n_removed"),
     }
     given = {name.lower(): F.col("row")[name].alias(name) for name in documents.columns}
-    return joined.withColumn("cut", cut(text, "spans")).select(*(given | added).values())
+    # Otherwise Catalyst would copy the call into a later filter on the counts, and run it twice.
+    once = cut.asNondeterministic()
+    return joined.withColumn("cut", once(text, "spans")).select(*(given | added).values())

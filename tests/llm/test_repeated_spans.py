@@ -57,6 +57,11 @@ def test_the_rest_of_a_text_keeps_its_layout(spark):
     assert_same_rows(cut["doc_id", "text"], list(enumerate(cases.values())))
 
 
+def test_a_filter_on_the_counts_does_not_cut_again(spark):
+    filtered = remove_repeated_spans(documents(spark, [(1, "a")]), 3).where("n_removed = 0")
+    assert filtered._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_spans_name_their_source_and_never_rest_on_equal_hashes_alone(spark, monkeypatch):
     monkeypatch.setattr(repeated_spans, "occurrences", lambda keys, *of: occurrences(keys * 0, *of))
     rows = [(1, "p a b c d"), (2, "q r a b c d s"), (3, "t u v w")]
