@@ -26,7 +26,8 @@ from apptally.llm.arrays import (
 from apptally.llm.bin_evolution import Island
 from apptally.llm.tokenizing import ID_TYPE, MEMO_BLOCK_BYTES, TextEncoder, shared_encoder
 from apptally.llm.words import whole_text
-from apptally.llm.workspace import PerWorker, Workspace, keep_result
+from apptally.llm.workers import PerWorker
+from apptally.llm.workspace import Workspace, keep_result
 from apptally.operators.ordering import with_row_number
 from apptally.sources.parquet import spread
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from apptally.llm.arrays import text_blocks
 from apptally.llm.feistel import Substitution
 from apptally.llm.private_formats import CLUE, FORMATS
+from apptally.llm.workers import use_small_batches
 
 _SPANS = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "stop": pa.int32()}))
 _RESULT = "text string, spans array<struct<kind: string, start: int, stop: int>>"
@@ -75,6 +76,7 @@ def pseudonymize(documents: DataFrame, key: bytes, reverse: bool = False) -> Dat
     """
     if not key:
         raise ValueError("pseudonyms need a secret key")
+    use_small_batches(documents.sparkSession)
     substitute = Substitution(key, reverse)
 
     @F.arrow_udf(_RESULT)

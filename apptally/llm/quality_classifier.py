@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from apptally.llm.arrays import joined_values, ranges, run_bounds, split_values, text_blocks
 from apptally.llm.words import Words, whole_text
+from apptally.llm.workers import use_small_batches
 from apptally.scratch import checkpoint
 
 # The model has 2^18 weights whatever the corpus, so it is one megabyte.
@@ -159,6 +160,7 @@ def train_classifier(
     are ignored. An id with several labels gets their mean, and one with several texts the greatest.
     Without any example all weights are 0, so that every score is one half.
     """
+    use_small_batches(documents.sparkSession)
     examples = _examples(documents, labels.select("doc_id", "label"), training)
     state = np.zeros((2, 1 << FEATURE_BITS))
     for _ in range(training.epochs):
@@ -178,6 +180,7 @@ def quality_score(spark: SparkSession, weights: np.ndarray) -> Column:
     Nothing but the text counts, so rows are independent. A null text is scored as an empty one,
     which has no n-grams.
     """
+    use_small_batches(spark)
     shared = spark.sparkContext.broadcast(weights)
 
     @F.arrow_udf("double")

@@ -30,7 +30,7 @@ from apptally.llm.piece_lattice import UNKNOWN, Lattice
 from apptally.llm.suffix_array import Patterns
 from apptally.llm.tokenizing import MEMO_BLOCK_BYTES, WordMemo
 from apptally.llm.words import whole_text
-from apptally.llm.workspace import PerWorker
+from apptally.llm.workers import PerWorker
 
 # Stands for a space in pieces and in normalised text.
 SPACE_MARK = "▁"

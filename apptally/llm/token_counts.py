@@ -27,7 +27,7 @@ from apptally.llm.arrays import (
     text_blocks,
 )
 from apptally.llm.words import whole_text
-from apptally.llm.workspace import PerWorker
+from apptally.llm.workers import PerWorker
 from apptally.sources.parquet import spread
 
 # How byte-level BPE vocabularies in the style of GPT-2 split a text before merging.

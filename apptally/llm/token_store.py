@@ -21,7 +21,8 @@ from apptally.llm.addressable_codes import CodeReader, encode
 from apptally.llm.arrays import offsets_of, run_bounds, split_bytes, split_values, text_blocks
 from apptally.llm.tokenizing import ID_TYPE, MEMO_BLOCK_BYTES, TextEncoder, shared_encoder
 from apptally.llm.words import whole_text
-from apptally.llm.workspace import PerWorker, Workspace
+from apptally.llm.workers import PerWorker
+from apptally.llm.workspace import Workspace
 from apptally.sources.filesystem import absolute, children
 
 # A shard is closed once it has this many ids.

@@ -12,7 +12,7 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from apptally.llm.arrays import joined_values, offsets_of, split_values, text_blocks
-from apptally.llm.workspace import PerWorker
+from apptally.llm.workers import PerWorker
 
 # How token ids are laid out in binary columns.
 ID_TYPE = np.dtype("<u4")

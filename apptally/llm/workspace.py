@@ -1,16 +1,14 @@
-"""Intermediate tables of operators that take several jobs, and objects that tasks share."""
+"""Intermediate tables of operators that take several jobs."""
 
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from contextlib import contextmanager
-from typing import Generic, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from apptally.llm.workers import use_small_batches
 from apptally.scratch import scratch_folder
 
-T = TypeVar("T")
-
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -33,6 +31,7 @@ class Workspace:
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
+        use_small_batches(spark)
         self._spark = spark
         self._folder = scratch_folder(spark, purpose)
 
@@ -53,20 +52,3 @@ class Workspace:
 def keep_result(rows: DataFrame, purpose: str) -> DataFrame:
     """Like `Workspace.keep`, for a table that the caller goes on reading and so has to stay."""
     return Workspace(rows.sparkSession, purpose).keep(rows)
-
-
-class PerWorker(Generic[T]):
-    """An object that is slow to build, such as a tokenizer, built once in each Python worker.
-
-    The arguments are broadcast, so they must be plain values of a bounded size.
-    """
-
-    def __init__(self, spark: SparkSession, build: Callable[..., T], *arguments):
-        self._build = build
-        self._shared = spark.sparkContext.broadcast({"arguments": arguments})
-
-    def get(self) -> T:
-        state = self._shared.value
-        if "built" not in state:
-            state["built"] = self._build(*state["arguments"])
-        return state["built"]
