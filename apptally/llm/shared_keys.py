@@ -1,7 +1,7 @@
 """Finding the keys, such as hashes of word windows, that occur in more than one document.
 
 A corpus has about as many such keys as words. Spark therefore shuffles them not as rows but as
-compressed parcels of about nine bytes per key, addressed to buckets of a bounded size. Equal keys
+compressed parcels of about ten bytes per key, addressed to buckets of a bounded size. Equal keys
 are settled before every shuffle, and only those of the earliest document travel on to their bucket,
 so a key that a third of all documents hold crowds no task.
 """
