@@ -2,9 +2,10 @@
 
 A page is reduced to a skeleton: which kinds of element stand in which, and its labels, the words
 in front of its values. Equal skeletons are counted once. MinHash buckets then bring similar
-skeletons together, each is compared only with the commonest of every bucket it is in, and follows
-the most similar of those. As a skeleton follows only one other, and only a commoner one, a rare
-page halfway between two layouts cannot fuse them.
+skeletons together. Each is compared with the commonest of every bucket it is in, and follows the
+most similar of those. If none is similar enough, it is compared with all commoner members of its
+buckets. As a skeleton follows only one other, and only a commoner one, a rare page halfway between
+two layouts cannot fuse them.
 """
 
 import re
@@ -24,6 +25,8 @@ from apptally.scratch import checkpoint
 # Skeletons that share 70% of their features meet in a bucket 99 times in 100.
 _BANDS = 12
 _HASHES_PER_BAND = 3
+# A bucket is compared in tiles with about this many skeletons on either side.
+_TILE = 256
 # A layout's usual period leaves out this share of its pages at either end.
 _STRAGGLERS = 0.02
 # The elements that only style or break a run of text, and the comment. A label holds no others.
@@ -139,10 +142,54 @@ def _with_skeleton(pages: DataFrame) -> DataFrame:
     )
 
 
-def _jaccard(left: str, right: str) -> Column:
+def _jaccard(left: Column, right: Column) -> Column:
     return F.array_size(F.array_intersect(left, right)) / F.array_size(F.array_union(left, right))
 
 
+def _match(other: Column) -> Column:
+    """The `similarity` of `other` to the skeleton in `own`, and its `skeleton`."""
+    alike = {name: _jaccard(F.col("own")[name], other[name]) for name in ("structure", "labels")}
+    # A changed label breaks a rule more often than a changed element, so labels weigh double.
+    similarity = alike["structure"] * F.pow(alike["labels"], 2)
+    return F.struct(similarity.alias("similarity"), other["skeleton"].alias("skeleton"))
+
+
+def _best_links(rows: DataFrame, match: Column, min_similarity: float) -> DataFrame:
+    """Each `skeleton` in `own` with the `leader` of its best `match`, if that is similar enough."""
+    return (
+        rows.select("own.skeleton", once(match).alias("match"))
+        .where(F.col("match.similarity") >= min_similarity)
+        .groupBy("skeleton")
+        .agg(F.max("match")["skeleton"].alias("leader"))
+    )
+
+
+def _tiles(members: DataFrame, crowded: Column) -> DataFrame:
+    """Lists of `strays` and `others`, in which each stray meets every member of its bucket once."""
+    counts = {"strays": F.count_if("is_stray"), "others": F.count("*")}
+    grids = (
+        members.groupBy("bucket")
+        .agg(*(F.ceil(count / _TILE).alias(f"{side}_blocks") for side, count in counts.items()))
+        .where("strays_blocks > 0")
+    )
+    placed = lookup_join(members, grids, ["bucket"], "inner", crowded)
+
+    def blocks(rows: DataFrame, side: str, opposite: str) -> DataFrame:
+        block = F.pmod("skeleton", f"{side}_blocks").alias(f"{side}_block")
+        facing = F.explode(F.sequence(F.lit(0), F.col(f"{opposite}_blocks") - 1))
+        return (
+            rows.groupBy("bucket", block, f"{opposite}_blocks")
+            .agg(F.collect_list("own").alias(side))
+            .withColumn(f"{opposite}_block", facing)
+        )
+
+    tile = ["bucket", "strays_block", "others_block"]
+    strays = blocks(placed.where("is_stray"), "strays", "others")
+    # Tiles are small but slow to compare, so Spark must not merge their tasks by size.
+    tasks = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return strays.join(blocks(placed, "others", "strays"), tile).repartition(tasks, F.hash(*tile))
+
+
 def _follow_links(skeletons: DataFrame, min_similarity: float) -> DataFrame:
     """Pairs of a skeleton and the commoner one that it follows."""
 
@@ -165,14 +212,17 @@ def _follow_links(skeletons: DataFrame, min_similarity: float) -> DataFrame:
         )
     ).select("own", F.explode("buckets").alias("bucket"))
     leaders = bucketed.groupBy("bucket").agg(F.max("own").alias("leader"))
-    # A changed label breaks a rule more often than a changed element, so labels weigh double.
-    labels_alike = _jaccard("own.labels", "leader.labels")
-    similarity = _jaccard("own.structure", "leader.structure") * F.pow(labels_alike, 2)
-    return (
-        lookup_join(bucketed, leaders, ["bucket"], "inner", is_crowded(bucketed, "bucket"))
-        .where(F.col("own.skeleton") != F.col("leader.skeleton"))
-        .withColumn("similarity", once(similarity))
-        .where(F.col("similarity") >= min_similarity)
-        .groupBy("own.skeleton")
-        .agg(F.max(F.struct("similarity", "leader.skeleton"))["skeleton"].alias("leader"))
+    crowded = is_crowded(bucketed, "bucket")
+    with_leader = lookup_join(bucketed, leaders, ["bucket"], "inner", crowded)
+    followers = with_leader.where(F.col("own.skeleton") != F.col("leader.skeleton"))
+    led = checkpoint(_best_links(followers, _match(F.col("leader")), min_similarity))
+
+    members = (
+        bucketed.withColumn("skeleton", F.col("own.skeleton"))
+        .join(led, "skeleton", "left")
+        .withColumn("is_stray", F.isnull("leader"))
     )
+    strays = _tiles(members, crowded).select(F.explode("strays").alias("own"), "others")
+    commoner = F.filter("others", lambda other: other > F.col("own"))
+    nearest = F.array_max(F.transform(commoner, _match))
+    return led.unionByName(_best_links(strays, nearest, min_similarity))

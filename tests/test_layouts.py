@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from apptally.analytics import layouts
 from apptally.operators.markup import Outline
 from apptally.queries import pages as queries
@@ -53,6 +55,27 @@ def test_a_layout_is_shown_by_its_commonest_variant_and_cut_off_pages_stay_apart
     assert whole.labels == layouts.labels(Outline(common))
 
 
+@pytest.mark.parametrize("tile", [2, 256])
+def test_similar_variants_meet_behind_an_unlike_commoner_page(spark, any_size, monkeypatch, tile):
+    monkeypatch.setattr(layouts, "_TILE", tile)
+    # The shared labels put all pages into the same buckets, whatever their elements.
+    headings = "".join(f"<h2>{a}{b}</h2>" for a in "abcdefghijklmnop" for b in "abcdefghijklmnop")
+
+    def page(*names):
+        return headings + "".join(f"<{name}></{name}>" for name in names)
+
+    families = [
+        [page("nav", "form", "main")] * 5,
+        [page(*(f"x{n}" for n in range(first, first + 6))) for first in [0, 0, 0, 1, 1, 2]],
+        [page("ol", "ul", "dl", "pre", "div", extra) for extra in ("aside", "footer", "header")],
+    ]
+    texts = [(family, html) for family, variants in enumerate(families) for html in variants]
+    pages = [Page(n, family, at(1), 200, html) for n, (family, html) in enumerate(texts)]
+    members = tuples(layouts.page_layouts(frame(spark, pages, PAGES)))
+    found = grouped(members, lambda row: row.layout_id).values()
+    assert sorted([row.app_id for row in rows] for rows in found) == [[0] * 5, [1] * 6, [2] * 3]
+
+
 def test_labels_are_told_from_containers_by_what_they_hold():
     styled = "<h3><b>Store</b> <i>data</i>" + "<u></u>" * 50 + "</h3>"
     unclosed = "<div><h2>News<p>of the day</p></div>"
