@@ -17,15 +17,17 @@ from apptally.llm.workspace import keep_result
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
 
-# Each share that is compared: its part, its whole, and the difference in its square root that is
-# too small to matter. The root evens out the spread of rare and of frequent events.
+# Each share that is compared: its part, its whole, a padding of the whole, and the difference in
+# its square root that is too small to matter. The root evens out the spread of rare and of frequent
+# events. One chance repeat is a large share of a short text; the padding damps that, and fades as
+# texts grow.
 _SHARES = (
-    ("n_words", "word_chars", 0.02),
-    ("n_symbols", "word_chars", 0.02),
-    ("n_capitals", "word_chars", 0.04),
-    ("n_marks", "word_chars", 0.04),
-    ("n_dup_lines", "n_lines", 0.16),
-    ("n_repeat_words", "n_words", 0.16),
+    ("n_words", "word_chars", 0, 0.02),
+    ("n_symbols", "word_chars", 0, 0.02),
+    ("n_capitals", "word_chars", 0, 0.04),
+    ("n_marks", "word_chars", 0, 0.04),
+    ("n_dup_lines", "n_lines", 8, 0.08),
+    ("n_repeat_words", "n_words", 100, 0.08),
 )
 
 
@@ -100,7 +102,8 @@ def judge_quality(
     statistics = keep_result(counted, "text_statistics")
     passed = ~F.col("base_failed")
     coordinates = [
-        F.when(passed, F.sqrt(F.try_divide(part, whole)) / unit) for part, whole, unit in _SHARES
+        F.when(passed, F.sqrt(F.try_divide(part, F.col(whole) + padding)) / unit)
+        for part, whole, padding, unit in _SHARES
     ]
     measured = with_robust_distance(statistics, F.struct(*by), coordinates, support, min_documents)
     cutoff = chi_square_quantile(1 - false_alarms, len(coordinates))
