@@ -3,7 +3,8 @@
 Documents are cut only where they exceed a sequence. The pieces are dealt, in order of length, into
 pools of a bounded size, so that every pool has the corpus's own mix of lengths. Several islands
 search for a packing of each pool, and after every epoch each island's best packing migrates to
-the next one in a ring. Only lengths take part in the search.
+the next one in a ring. The emptiest bins of several pools are then packed again as one pool, and so
+on until a single pool is left. Only lengths take part in the search.
 """
 
 from collections.abc import Iterator
@@ -33,6 +34,9 @@ from apptally.sources.parquet import spread
 
 _ISLANDS = "pool long, island int, lengths array<int>, packings array<array<int>>, n_bins long"
 _ISLANDS_PER_TASK = 32
+_PACKED = "pool long, places array<long>, lengths array<int>, packing array<int>"
+# The emptiest bins of this many pools make up a new one.
+_POOLS_PER_MERGE = 8
 
 
 @dataclass(frozen=True)
@@ -143,6 +147,77 @@ def _best_packings(
     return islands.groupBy("pool").agg(best.alias("packing"))
 
 
+def _packed_pool(
+    pool: int, places: np.ndarray, lengths: np.ndarray, bins: np.ndarray
+) -> pa.RecordBatch:
+    """One row of `_PACKED`, with its bins numbered from 0 without gaps."""
+    packing = np.unique(bins, return_inverse=True)[1].astype(np.int32)
+    lists = [split_values(each, np.array([0, len(each)])) for each in (places, lengths, packing)]
+    return pa.record_batch([pa.array([pool]), *lists], ["pool", "places", "lengths", "packing"])
+
+
+def _split_off_emptiest(
+    capacity: int, quota: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Split each pool in two. Its emptiest bins, with about `quota` pieces, get `is_loose`."""
+    for batch in batches:
+        for pool in batch.to_struct_array():
+            places, lengths, bins = (
+                pool[name].values.to_numpy() for name in ("places", "lengths", "packing")
+            )
+            loads = np.bincount(bins, lengths)
+            emptiest = np.argsort(loads, kind="stable")[: np.count_nonzero(loads < capacity)]
+            loose = np.isin(bins, emptiest[offsets_of(np.bincount(bins)[emptiest])[:-1] < quota])
+            for is_loose, part in ((True, loose), (False, ~loose)):
+                if part.any():
+                    yield _packed_pool(
+                        pool["pool"].as_py(), places[part], lengths[part], bins[part]
+                    ).append_column("is_loose", pa.array([is_loose]))
+
+
+def _repack(
+    capacity: int, search: Search, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Pack each row's `parts` as one pool. The bins they came in compete, so none is added."""
+    for batch in batches:
+        for row in batch.to_struct_array():
+            pool, parts = row["pool"].as_py(), row["parts"].values
+            places, lengths, packings = (
+                [part[name].values.to_numpy() for part in parts]
+                for name in ("places", "lengths", "packing")
+            )
+            firsts = offsets_of(np.array([packing.max() + 1 for packing in packings]))
+            bins = [packing + first for packing, first in zip(packings, firsts)]
+            order = np.argsort(np.hstack(places))
+            places, lengths, bins = (np.hstack(each)[order] for each in (places, lengths, bins))
+            island = Island(lengths, capacity, [search.seed, pool])
+            parents = [bins, *island.founders(search.population)]
+            best = island.evolve(parents, search.population, search.children * search.epochs)[0]
+            yield _packed_pool(pool, places, lengths, best)
+
+
+def _merge_pools(
+    workspace: Workspace, packed: DataFrame, pool_count: int, capacity: int, search: Search
+) -> DataFrame:
+    """The pieces of the `packed` pools, after the emptiest bins of all of them have met."""
+    if pool_count == 1:
+        return packed
+    split = partial(_split_off_emptiest, capacity, -(-search.pool_size // _POOLS_PER_MERGE))
+    parts = workspace.keep(packed.mapInArrow(split, f"{_PACKED}, is_loose boolean"))
+    merged_count = -(-pool_count // _POOLS_PER_MERGE)
+    cores = packed.sparkSession.sparkContext.defaultParallelism
+    merged = (
+        parts.where("is_loose")
+        .withColumn("pool", F.expr(f"pool DIV {_POOLS_PER_MERGE}"))
+        .repartition(max(merged_count // _ISLANDS_PER_TASK, cores), "pool")
+        .groupBy("pool")
+        .agg(F.sort_array(F.collect_list(F.struct("places", "lengths", "packing"))).alias("parts"))
+        .mapInArrow(partial(_repack, capacity, search), _PACKED)
+    )
+    settled = parts.where("NOT is_loose").drop("is_loose")
+    return settled.unionByName(_merge_pools(workspace, merged, merged_count, capacity, search))
+
+
 def _lay_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Turn bins into sequences, each named after the `place` of its first and longest piece."""
     for batch in batches:
@@ -172,7 +247,8 @@ def _layout(workspace: Workspace, sizes: DataFrame, capacity: int, search: Searc
         .selectExpr("pool", "members.place AS places", "members.size AS lengths")
     )
     packed = pools.join(_best_packings(workspace, pools, pool_count, capacity, search), "pool")
-    shared = packed.mapInArrow(_lay_out, "place long, sequence_id long, offset long")
+    merged = _merge_pools(workspace, packed, pool_count, capacity, search)
+    shared = merged.mapInArrow(_lay_out, "place long, sequence_id long, offset long")
     return ranked.join(shared, "place", "left").selectExpr(
         "key", "nvl(sequence_id, place) AS sequence_id", "nvl(offset, 0) AS offset"
     )
